@@ -53,17 +53,17 @@ def parse_short_date(text: Column, pivot: int = 69) -> Column:
     yy = F.regexp_extract(text, SHORT_DATE_PATTERN, 3)
     year = F.when(yy.cast("int") >= pivot, F.lit(1900) + yy.cast("int")).otherwise(F.lit(2000) + yy.cast("int"))
     iso = F.concat_ws("-", year.cast("string"), m, d)
-    return F.when(text.rlike(SHORT_DATE_PATTERN), F.try_to_date(iso, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(SHORT_DATE_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def parse_compact_date(text: Column) -> Column:
     """Date from yyyyMMdd text, null when malformed or not a real date."""
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """Date from exactly yyyy-MM-dd text, null otherwise."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_number(abbrev: Column) -> Column:

@@ -85,3 +85,8 @@ def clf_local_time(ts_text: Column) -> Column:
         part(8, 4).try_cast("int"), month_number(part(4, 3)), part(1, 2).try_cast("int"),
         part(13, 2).try_cast("int"), part(16, 2).try_cast("int"), part(19, 2).try_cast("decimal(8,6)"),
     )
+
+
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """Date from three integers, null when they do not form a real date."""
+    return F.try_to_date(F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string")), "yyyy-M-d")

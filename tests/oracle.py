@@ -39,12 +39,12 @@ def _norm(v, digits: int):
         return str(v.normalize()) if v == v else None
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k, digits), _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k, digits), _norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), digits)
     if isinstance(v, bool):

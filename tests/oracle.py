@@ -54,21 +54,43 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits: int = 9):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel * 1e-3)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_duck(con, sql: str, digits: int = 9):
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: repr(_coarse(r)))
+
+
+def rows_of_spark(df, digits: int = 12):
+    return _sorted(tuple(_norm(x, digits) for x in r) for r in df.collect())
+
+
+def rows_of_duck(con, sql: str, digits: int = 12):
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    return cols, sorted((tuple(_norm(x, digits) for x in r) for r in res.fetchall()), key=repr)
+    return cols, _sorted(tuple(_norm(x, digits) for x in r) for r in res.fetchall())
 
 
 def assert_same(df, con, sql: str, digits: int = 9) -> None:
-    cols, expected = rows_of_duck(con, sql, digits)
+    """Same columns and the same multiset of rows; floats agree to ``digits`` significant digits."""
+    rel = 10.0 ** (1 - digits)
+    cols, expected = rows_of_duck(con, sql)
     assert list(df.columns) == cols, (df.columns, cols)
-    got = rows_of_spark(df, digits)
+    got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
-    if got != expected:
-        diff = [(g, e) for g, e in zip(got, expected) if g != e][:5]
-        raise AssertionError(f"{len(diff)}+ rows differ, first: {diff}")
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e, rel)]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, first: {bad[:3]}")

@@ -236,3 +236,9 @@ SELECT CAST(time AS DATE) AS day, COUNT(*) AS n_requests, COUNT(DISTINCT host) A
        CAST(SUM(content_size) AS BIGINT) AS bytes, COUNT(*) FILTER (WHERE status >= 400) AS n_errors
 FROM clean WHERE time IS NOT NULL GROUP BY 1
 """
+
+ACCESS_STATUS_STREAM_SQL = _CLEAN_CTE + """
+SELECT CAST(date_trunc('hour', time) AS TIMESTAMP) AS hour, status, COUNT(*) AS n_requests,
+       CAST(SUM(content_size) AS BIGINT) AS bytes
+FROM clean WHERE time IS NOT NULL GROUP BY 1, 2
+"""

@@ -251,3 +251,11 @@ SELECT column_name, n, CASE WHEN m2 > 0 THEN m3 / POWER(m2, 1.5) END AS skewness
        CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis
 FROM c
 """
+
+SALES_COST_IMPUTE_SQL = _VALID_CTE.replace(
+    "AND unit_cost IS NOT NULL AND total IS NOT NULL", "AND total IS NOT NULL") + """
+SELECT file_name, line_no, units, COALESCE(unit_cost, (SELECT AVG(unit_cost) FROM v)) AS unit_cost,
+       CASE WHEN unit_cost IS NULL THEN units * (SELECT AVG(unit_cost) FROM v) ELSE total END AS total,
+       unit_cost IS NULL AS imputed
+FROM v
+"""

@@ -33,11 +33,21 @@ def words(text: Column, lower: bool = False) -> Column:
     return F.coalesce(F.regexp_extract_all(source, F.lit(WORD_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def _ngrams_of(arr: Column, n: int) -> Column:
+    size = F.size(arr)
+    shifted = [F.slice(arr, k + 1, F.greatest(size, F.lit(1))) for k in range(n)]
+    phrases = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[f"{k}"] for k in range(n)]))
+    return F.when(size >= n, F.slice(phrases, 1, F.greatest(size - n + 1, F.lit(1)))).otherwise(
+        F.array().cast("array<string>"))
+
+
 def ngrams(word_array: Column, n: int) -> Column:
-    """Array of the ``n``-word phrases (joined by single spaces) of a word array."""
+    """Array of the ``n``-word phrases (joined by single spaces) of a word array.
+
+    Built from ``n`` shifted slices zipped together.  The word array is bound
+    once as a lambda argument, so it is computed once per row however many
+    times the phrase expression refers to it.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    starts = F.sequence(F.lit(1), F.size(word_array) - n + 1)
-    return F.when(F.size(word_array) >= n, F.transform(
-        starts, lambda i: F.array_join(F.slice(word_array, i, n), " ")
-    )).otherwise(F.array().cast("array<string>"))
+    return F.get(F.transform(F.array(word_array), lambda arr: _ngrams_of(arr, n)), 0)

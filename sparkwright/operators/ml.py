@@ -184,67 +184,72 @@ def adaboost_predict(df: DataFrame, stumps: list[Stump]) -> DataFrame:
 # ---------------------------------------------------------------- exact k nearest neighbours
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str, k: int = 5,
-                grid_features: int = 3, cell_target: int = 64, max_rounds: int = 12) -> DataFrame:
+                grid_features: int = 3, cell_target: int = 160, max_rounds: int = 12) -> DataFrame:
     """Majority label of the ``k`` nearest training rows (Euclidean; ties by lower id) for each test row.
 
-    Exact: a test row is settled only when its k-th candidate is strictly
-    closer than the nearest edge of the searched cell block, so no training
-    row outside the block can be nearer.
+    Exact: the grid uses the features with the largest spread (they dominate
+    the distance), and a test row is settled only when its k-th candidate is
+    strictly closer than the nearest face of the searched cell block, so no
+    training row outside the block can be nearer.  Unsettled rows search a
+    block twice as wide in the next round.
     """
     n_train = train.count()
     g = min(grid_features, len(features))
-    dims = features[:g]
+    spread = train.agg(*[F.var_pop(F.col(f)).alias(f) for f in features]).collect()[0].asDict()
+    dims = sorted(features, key=lambda f: -(spread[f] or 0.0))[:g]
     bins = max(1, int(round((max(n_train, 1) / cell_target) ** (1.0 / g))))
     probs = [i / bins for i in range(1, bins)]
     raw = train.approxQuantile(dims, probs, 0.001) if probs else [[] for _ in dims]
     edges = [sorted(set(e)) for e in raw]
-    # cell index per dimension: number of edges strictly below the value
+
     def cell(c: str, e: list[float]) -> Column:
+        # number of edges strictly below the value
         expr = F.lit(0)
         for v in e:
             expr = expr + F.when(F.col(c) > F.lit(v), 1).otherwise(0)
         return expr
 
-    tr = train.select(F.col(id_col).alias("_tid"), F.col(label).alias("_lab"),
-                      F.array(*[F.col(f).cast("double") for f in features]).alias("_tx"),
+    fx = [f"_x{i}" for i in range(len(features))]
+    tr = train.select(F.col(id_col).alias("_tid"), F.col(label).cast("int").alias("_lab"),
+                      *[F.col(f).cast("double").alias(f"_t{i}") for i, f in enumerate(features)],
                       *[cell(d, e).alias(f"_c{i}") for i, (d, e) in enumerate(zip(dims, edges))])
     tr = cut_lineage(tr)
-    te = test.select(F.col(id_col).alias("_qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("_qx"),
-                     *[cell(d, e).alias(f"_q{i}") for i, (d, e) in enumerate(zip(dims, edges))])
+    te = test.select(F.col(id_col).alias("_qid"), *[F.col(f).cast("double").alias(x) for f, x in zip(features, fx)],
+                     *[cell(d, e).alias(f"_q{i}") for i, (d, e) in enumerate(zip(dims, edges))],
+                     *[F.col(d).cast("double").alias(f"_g{i}") for i, d in enumerate(dims)])
+    te = cut_lineage(te)
     edge_arr = [F.array(*[F.lit(float(v)) for v in e]) if e else F.array().cast("array<double>") for e in edges]
+    sq = None
+    for i in range(len(features)):
+        term = F.pow(F.col(fx[i]) - F.col(f"_t{i}"), 2)
+        sq = term if sq is None else sq + term
     settled = None
     pending = te
     radius = 1
     for _ in range(max_rounds):
-        offsets = F.sequence(F.lit(-radius), F.lit(radius))
         probe = pending
         for i in range(g):
-            probe = probe.withColumn(f"_o{i}", F.explode(offsets)).withColumn(f"_p{i}", F.col(f"_q{i}") + F.col(f"_o{i}"))
-        cond = [probe[f"_p{i}"] == tr[f"_c{i}"] for i in range(g)]
-        pairs = probe.join(tr, cond)
-        dist = F.sqrt(F.aggregate(F.zip_with("_qx", "_tx", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
-        pairs = pairs.select("_qid", *[f"_q{i}" for i in range(g)], "_qx", "_tid", "_lab", dist.alias("_d"))
+            probe = probe.withColumn(f"_p{i}", F.explode(F.sequence(F.col(f"_q{i}") - radius, F.col(f"_q{i}") + radius)))
+        pairs = probe.join(tr, [probe[f"_p{i}"] == tr[f"_c{i}"] for i in range(g)])
+        pairs = pairs.select("_qid", *[f"_q{i}" for i in range(g)], *[f"_g{i}" for i in range(g)],
+                             "_tid", "_lab", F.sqrt(sq).alias("_d"))
         w = Window.partitionBy("_qid").orderBy("_d", "_tid")
         top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-        agg = top.groupBy("_qid", *[f"_q{i}" for i in range(g)], "_qx").agg(
+        agg = top.groupBy("_qid", *[f"_q{i}" for i in range(g)], *[f"_g{i}" for i in range(g)]).agg(
             F.count("*").alias("_m"), F.max("_d").alias("_kth"), F.sum("_lab").alias("_pos"))
-        # guaranteed radius: distance from the test row to the nearest face of its searched block
         safe = F.lit(float("inf"))
+        covers = F.lit(True)
         for i in range(g):
-            ea = edge_arr[i]
             nb = len(edges[i])
-            lo_idx = F.col(f"_q{i}") - radius      # block spans cells [lo_idx, hi_idx]
+            lo_idx = F.col(f"_q{i}") - radius
             hi_idx = F.col(f"_q{i}") + radius
-            x = F.col("_qx")[i]
-            lo_face = F.when(lo_idx >= 1, x - F.get(ea, lo_idx - 1))
-            hi_face = F.when(hi_idx <= nb - 1, F.get(ea, hi_idx) - x)
+            x = F.col(f"_g{i}")
+            lo_face = F.when(lo_idx >= 1, x - F.get(edge_arr[i], lo_idx - 1))
+            hi_face = F.when(hi_idx <= nb - 1, F.get(edge_arr[i], hi_idx) - x)
             safe = F.least(safe, F.coalesce(lo_face, F.lit(float("inf"))), F.coalesce(hi_face, F.lit(float("inf"))))
-        # full coverage: the block spans every cell in every dimension
-        covers = F.lit(True)
-        for i in range(g):
-            covers = covers & (F.col(f"_q{i}") - radius <= 0) & (F.col(f"_q{i}") + radius >= len(edges[i]))
+            covers = covers & (lo_idx <= 0) & (hi_idx >= nb)
         agg = agg.withColumn("_ok", (F.col("_m") >= min(k, n_train)) & ((F.col("_kth") < safe) | covers))
-        agg = cut_lineage(agg)
+        agg = cut_lineage(agg.select("_qid", "_m", "_pos", "_ok"))
         done = agg.where("_ok").select(F.col("_qid").alias(id_col),
                                        F.when(F.col("_pos") * 2 > F.col("_m"), 1).otherwise(0).alias("pred"))
         settled = done if settled is None else settled.unionByName(done)

@@ -30,14 +30,30 @@ def _extract(value: Column, pattern: str, group: int) -> Column:
     return nonempty(F.regexp_extract(value, pattern, group))
 
 
+def _request_parts(value: Column) -> Column:
+    """Struct of method, endpoint and protocol.
+
+    The long line is searched once for the quoted request; the three groups
+    are then read from that short match (bound as a lambda argument so it is
+    computed once).
+    """
+    whole = F.regexp_extract(value, REQUEST_PATTERN, 0)
+    return F.get(F.transform(F.array(whole), lambda r: F.struct(
+        _extract(r, REQUEST_PATTERN, 1).alias("method"),
+        _extract(r, REQUEST_PATTERN, 2).alias("endpoint"),
+        _extract(r, REQUEST_PATTERN, 3).alias("protocol"),
+    )), 0)
+
+
 def log_fields(value: Column) -> list[Column]:
     """The seven parsed fields of a raw log line, as aliased columns."""
+    req = _request_parts(value)
     return [
         _extract(value, HOST_PATTERN, 1).alias("host"),
         _extract(value, TIME_PATTERN, 1).alias("ts_text"),
-        _extract(value, REQUEST_PATTERN, 1).alias("method"),
-        _extract(value, REQUEST_PATTERN, 2).alias("endpoint"),
-        _extract(value, REQUEST_PATTERN, 3).alias("protocol"),
+        req.getField("method").alias("method"),
+        req.getField("endpoint").alias("endpoint"),
+        req.getField("protocol").alias("protocol"),
         _extract(value, STATUS_PATTERN, 1).try_cast("int").alias("status"),
         _extract(value, SIZE_PATTERN, 1).try_cast("bigint").alias("content_size"),
     ]

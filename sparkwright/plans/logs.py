@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions import logs as L
 from sparkwright.functions.sampling import key_uniform
-from sparkwright.session import read_table
+from sparkwright.session import read_table, spread_for_cpu
 from sparkwright.sources import sinks
 from sparkwright.sources.files import read_lines
 
@@ -60,7 +60,7 @@ def null_audit(parsed: DataFrame) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line split into host, time text, request parts, status and size."""
-    return parse_lines(access_lines(spark, root))
+    return parse_lines(spread_for_cpu(access_lines(spark, root)))
 
 
 def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine report: raw lines without a status code or a response size."""
-    return malformed(access_lines(spark, root))
+    return malformed(spread_for_cpu(access_lines(spark, root)))
 
 
 def log_null_audit(spark: SparkSession, root: str) -> DataFrame:

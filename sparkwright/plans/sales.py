@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.parsing import parse_decimal, parse_int, parse_short_date
 from sparkwright.functions.sampling import key_uniform
 from sparkwright.operators import profile
-from sparkwright.session import read_table
+from sparkwright.session import read_table, spread_for_cpu
 from sparkwright.sources import sinks
 from sparkwright.sources.files import read_lines
 
@@ -68,7 +68,7 @@ def with_city(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
-    return valid_orders(read_table(spark, root, "sales_feed"))
+    return valid_orders(spread_for_cpu(read_table(spark, root, "sales_feed")))
 
 
 # ---------------------------------------------------------------- named queries

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import ngrams, tokens, words
-from sparkwright.session import read_table
+from sparkwright.session import read_table, spread_for_cpu
 from sparkwright.sources import sinks
 
 
@@ -28,12 +28,12 @@ def count_lines(counts: DataFrame) -> DataFrame:
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Token counts over every document's text."""
-    return token_counts(read_table(spark, root, "documents"))
+    return token_counts(spread_for_cpu(read_table(spark, root, "documents").select("text")))
 
 
 def top_phrases(spark: SparkSession, root: str, n: int = 3, k: int = 100) -> DataFrame:
     """The ``k`` most frequent ``n``-word phrases (lower-cased words; phrases stay within a document)."""
-    docs = read_table(spark, root, "documents")
+    docs = spread_for_cpu(read_table(spark, root, "documents").select("text"))
     phrases = docs.select(F.explode(ngrams(words(F.col("text"), lower=True), n)).alias("phrase"))
     counts = phrases.groupBy("phrase").agg(F.count("*").alias("n_occurrences"))
     order = [F.col("n_occurrences").desc(), F.col("phrase").asc()]

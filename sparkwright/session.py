@@ -70,3 +70,17 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's task slots when its scan yields fewer partitions.
+
+    CPU-heavy per-row work (regular expressions, tokenising) after reading a
+    few unsplittable inputs (one row group, a gzip file) would otherwise run in
+    a handful of tasks.  Inputs that already have enough splits are returned
+    unchanged, so large scans pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -40,27 +40,31 @@ def _t_ppf_udf(p: Column, dof: Column) -> Column:
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-null, with that count.
 
-    Null when either column is constant over those rows or fewer than two rows exist.
+    Each row is unfolded into its column pairs (a, b) with a <= b, and one
+    grouped aggregate per pair computes count, covariance and deviations, so
+    the plan stays small however many columns there are.  Null when either
+    column is constant over those rows or fewer than two rows exist.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(x).alias(f"n{k}"), F.covar_samp(x, y).alias(f"c{k}"),
-                 F.stddev_samp(x).alias(f"sx{k}"), F.stddev_samp(y).alias(f"sy{k}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & (F.col(f"sx{k}") > 0) & (F.col(f"sy{k}") > 0)
-        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                               F.col(f"c{k}") / (F.col(f"sx{k}") * F.col(f"sy{k}"))))
-        val = F.when(ok, r)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n"), val.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"n{k}").alias("n"), val.alias("corr")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    unfolded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats_ = unfolded.groupBy("a", "b").agg(
+        F.count("*").alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c") / (F.col("sx") * F.col("sy")))))
+    half = stats_.select("a", "b", "n", F.when(ok, r).alias("corr"))
+    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
+    full = half.unionByName(mirrored)
+    # pairs with no complete row at all still get a row (n = 0, corr null)
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
+    out = grid.join(full, ["a", "b"], "left")
+    return out.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"),
+                      F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "corr")
 
 
 def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     given.  ``line_no`` is the 1-based line position within its file.
     """
     raw = (
-        spark.read.text(path)
+        spark.read.option("recursiveFileLookup", "true").text(path)
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),

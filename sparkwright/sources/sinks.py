@@ -79,9 +79,11 @@ def write_parquet(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def write_json(df: DataFrame, root: str, date_format: str = "yyyy-MM-dd",
                compression: str = "gzip", run_id: str | None = None) -> str:
-    """Publish ``df`` as compressed JSON lines with dates in ``date_format``."""
+    """Publish ``df`` as compressed JSON lines with dates in ``date_format`` and microsecond timestamps."""
     def w(writer: DataFrameWriter, path: str) -> None:
-        writer.option("dateFormat", date_format).option("compression", compression).json(path)
+        (writer.option("dateFormat", date_format).option("compression", compression)
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path))
     return publish(w, df, root, run_id)
 
 

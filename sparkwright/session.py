@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,14 +74,20 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's task slots when its scan yields fewer partitions.
+    """Hash-spread ``df`` over the session's task slots when its scan yields fewer partitions.
 
     CPU-heavy per-row work (regular expressions, tokenising) after reading a
     few unsplittable inputs (one row group, a gzip file) would otherwise run in
     a handful of tasks.  Inputs that already have enough splits are returned
-    unchanged, so large scans pay no extra shuffle.
+    unchanged, so large scans pay no extra shuffle.  Rows are placed by a hash
+    of their own values, which is deterministic on retry without the local
+    sort that a round-robin repartition needs.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    spread = df.repartition(slots, *[F.col(f"`{c}`") for c in df.columns])
+    # A partition-id column is not deterministic, so the optimizer cannot push
+    # later filters (which may run the expensive parsers) below the spread.
+    fenced = spread.withColumn("_spread_task", F.spark_partition_id())
+    return fenced.where(F.col("_spread_task") >= 0).drop("_spread_task")

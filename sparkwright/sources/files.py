@@ -63,3 +63,32 @@ def file_manifest(df: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.max("n_bytes").alias("n_bytes"), F.count("*").alias("n_lines"))
     )
+
+
+def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False) -> DataFrame:
+    """CSV with a header line; all strings unless ``infer_schema`` (which costs a second scan)."""
+    return spark.read.option("header", str(header).lower()).option("inferSchema", str(infer_schema).lower()).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: str, columns: list[str] | None = None,
+                   date_format: str = "yyyy-MM-dd", null_values: str = "") -> DataFrame:
+    """Headerless CSV under a supplied schema, keeping ``columns``; unparsable values become null."""
+    df = (spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
+          .option("dateFormat", date_format).option("nullValue", null_values).csv(path))
+    return df.select(*columns) if columns else df
+
+
+def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON lines under a declared schema (maps, arrays and structs allowed)."""
+    return spark.read.schema(schema).json(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\x01", null_token: str = "\\N") -> DataFrame:
+    """Hive-style delimited text: ``sep`` between fields, ``null_token`` for null, no quoting."""
+    return (spark.read.schema(schema).option("sep", sep).option("nullValue", null_token).option("quote", "\u0000")
+            .option("escape", "\u0000").csv(path))
+
+
+def read_partitions(df: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows of the partitions whose ``column`` lies in [start, end] (pruned at planning time)."""
+    return df.where(F.col(column).between(F.lit(start), F.lit(end)))

@@ -146,26 +146,33 @@ def pulsar_linear_regression_score(spark: SparkSession, root: str, folds: int =
     return spark.createDataFrame(rows, "fold string, r2 double")
 
 
+def _fold_accuracies(data: DataFrame, k: int) -> dict[str, float]:
+    train = data.where(F.col("fold") != k)
+    test = data.where(F.col("fold") == k)
+    fitted = {
+        "logistic_regression": ml.scored(ml.fit_logistic(train, LABEL), test),
+        "gaussian_naive_bayes": ml.scored(ml.fit_naive_bayes(train, LABEL), test),
+        "decision_tree": ml.scored(ml.fit_tree(train, LABEL), test),
+        "random_forest": ml.scored(ml.fit_forest(train, LABEL), test),
+        "adaboost_stumps": ml.adaboost_predict(test, ml.adaboost_fit(train, FEATURES, LABEL, 50)),
+        "knn_5": test.select(ID, LABEL).join(ml.knn_predict(train, test, FEATURES, LABEL, ID, 5), ID),
+    }
+    return {name: ml.accuracy(pred, LABEL) for name, pred in fitted.items()}
+
+
 def pulsar_classifier_comparison(spark: SparkSession, root: str, folds: int = 3, seed: int = SEED) -> DataFrame:
-    """Mean stratified 3-fold cross-validated accuracy of six classifiers."""
+    """Mean stratified 3-fold cross-validated accuracy of six classifiers.
+
+    The folds are independent, so their jobs are submitted from parallel
+    threads and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     c = ml.complete_rows(candidates(spark, root), FEATURES, LABEL).withColumn(LABEL, F.col(LABEL).cast("int"))
     data = cut_lineage(ml.assemble(ml.stratified_folds(c, ID, LABEL, folds, seed), FEATURES))
-    scores: dict[str, list[float]] = {}
-    for k in range(folds):
-        train = data.where(F.col("fold") != k)
-        test = data.where(F.col("fold") == k)
-        fitted = {
-            "logistic_regression": ml.scored(ml.fit_logistic(train, LABEL), test),
-            "gaussian_naive_bayes": ml.scored(ml.fit_naive_bayes(train, LABEL), test),
-            "decision_tree": ml.scored(ml.fit_tree(train, LABEL), test),
-            "random_forest": ml.scored(ml.fit_forest(train, LABEL), test),
-            "adaboost_stumps": ml.adaboost_predict(test, ml.adaboost_fit(train, FEATURES, LABEL, 50)),
-        }
-        knn = ml.knn_predict(train, test, FEATURES, LABEL, ID, 5)
-        fitted["knn_5"] = test.select(ID, LABEL).join(knn, ID)
-        for name, pred in fitted.items():
-            scores.setdefault(name, []).append(ml.accuracy(pred, LABEL))
-    rows = [(name, sum(v) / len(v)) for name, v in scores.items()]
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        per_fold = list(pool.map(lambda k: _fold_accuracies(data, k), range(folds)))
+    rows = [(name, sum(f[name] for f in per_fold) / folds) for name in per_fold[0]]
     return spark.createDataFrame(rows, "model string, mean_accuracy double")
 
 

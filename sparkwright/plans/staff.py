@@ -2,8 +2,9 @@
 
 Ranks are computed without a window over the whole unit: salaries are first
 reduced to ``(unit, salary, count)`` with partial aggregation, ranks come
-from running counts on that small table, and only ties are numbered by id.
-A unit holding most documents therefore never lands in a single sort task.
+from running counts on that small table, and ties are numbered by id with
+range-partitioned row numbering.  A unit (or a tie) holding most documents
+therefore never lands in a single sort task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators import documents as D
+from sparkwright.operators.ranking import group_row_number
 from sparkwright.session import read_table
 
 FIELDS = ["doc_id", "name", "salary", "unit", "ages", "person_info"]
@@ -39,9 +41,10 @@ def salary_rank_per_unit(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).cast("int").alias("rnk"),
         F.row_number().over(by_salary).cast("int").alias("dense_rnk"))
     levels = levels.withColumnRenamed("unit", "_u").withColumnRenamed("salary", "_s")
-    joined = s.join(levels, s.unit.eqNullSafe(levels._u) & s.salary.eqNullSafe(levels._s))
-    within_tie = F.row_number().over(Window.partitionBy("unit", "salary").orderBy("doc_id"))
-    return joined.select("doc_id", "unit", "salary", (F.col("rnk") + within_tie - 1).cast("int").alias("row_num"),
+    # position within a tie (same unit and salary) by id, numbered across many tasks
+    tied = group_row_number(s, ["unit", "salary"], ["doc_id"], name="_tie")
+    joined = tied.join(levels, tied.unit.eqNullSafe(levels._u) & tied.salary.eqNullSafe(levels._s))
+    return joined.select("doc_id", "unit", "salary", (F.col("rnk") + F.col("_tie") - 1).cast("int").alias("row_num"),
                          "rnk", "dense_rnk")
 
 

@@ -25,8 +25,11 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     Null and NaN values are left out.  Returns one row per group holding values,
     with ``n`` and one column ``q<i>`` per requested quantile in the order given.
     """
-    keys = list(keys or [])
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
+    user_keys = list(keys or [])
+    # a whole-table quantile uses one constant group (its state table is a few rows, always broadcast)
+    keys = user_keys or ["_all"]
+    source = df if user_keys else df.withColumn("_all", F.lit(0))
+    data = source.select(*keys, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = data.groupBy(*keys).agg(F.count("*").alias("n"))
     targets = counts.select(*keys, "n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("qi", "q"))
@@ -80,6 +83,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     res = (targets.withColumn("r0", F.floor("pos").cast("bigint")).withColumn("r1", F.ceil("pos").cast("bigint"))
            .join(lo_v, keys + ["r0"]).join(hi_v, keys + ["r1"])
            .withColumn("qv", F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))))
-    return res.groupBy(*keys, "n").agg(*[
+    out = res.groupBy(*keys, "n").agg(*[
         F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(f"q{i}") for i in range(len(qs))
     ])
+    return out if user_keys else out.drop("_all")

@@ -172,7 +172,7 @@ def run_access_log_etl(spark: SparkSession, input_path: str, output_root: str) -
     return {"nulls_before": before, "nulls_after": after, "malformed": bad, "requests": good}
 
 
-# Reference SQL (DuckDB) for the checks.  RE2's \d and \s are ASCII as in Java.
+# Checking SQL (DuckDB) stating the same results.  RE2's \d and \s are ASCII as in Java.
 _PARSE_CTE = r"""
 WITH parsed AS (
   SELECT file_name, line_no,

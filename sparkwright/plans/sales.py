@@ -175,7 +175,7 @@ def run_sales_feed_etl(spark: SparkSession, input_path: str, cities_path: str, o
     }
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- checking SQL (DuckDB)
 
 _VALID_CTE = r"""
 WITH f AS (

@@ -50,7 +50,7 @@ def run_word_count(spark: SparkSession, input_path: str, output_root: str, colum
     return sinks.write_text(count_lines(token_counts(texts)), output_root)
 
 
-# Reference SQL (DuckDB).  RE2 has no White_Space property, so the Unicode
+# Checking SQL (DuckDB).  RE2 has no White_Space property, so the Unicode
 # white-space characters are listed: tab to carriage return, space, next line,
 # no-break space, ogham space, en quad to hair space, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic space.

@@ -128,6 +128,7 @@ def test_word_count_cli_lines(spark, tiny, scratch_dir):
 def test_reconcile_cli(spark, scratch_dir):
     import json
     from sparkwright.plans.extracts import run_reconciliation
+    # made-up extract lines, with repeats and a trailing space
     with open(f"{scratch_dir}/p.txt", "w") as fh:
         fh.write("a\na\nb\nb\nc \n")
     with open(f"{scratch_dir}/s.txt", "w") as fh:

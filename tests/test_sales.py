@@ -31,6 +31,7 @@ def _feed(spark, scratch_dir, values):
 
 
 def test_line_validity_rules(spark, scratch_dir):
+    # made-up sales lines, deliberately damaged
     _feed(spark, scratch_dir, [
         "OrderDate,Region,Rep,Item,Units,UnitCost,Total",
         "3/4/21,East,Ann,Pen,10,1.50,15.00\r",

@@ -70,3 +70,11 @@ def has_size(value: Column) -> Column:
 def log_time(ts_text: Column) -> Column:
     """Local time shown in the line, ignoring its offset; null when absent or impossible."""
     return clf_local_time(ts_text)
+
+
+def log_time_utc(ts_text: Column) -> Column:
+    """The same instant in UTC: local time minus the line's numeric offset (e.g. -0400 adds four hours)."""
+    local = log_time(ts_text)
+    sign = F.when(F.substring(ts_text, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (F.substring(ts_text, 23, 2).try_cast("int") * 60 + F.substring(ts_text, 25, 2).try_cast("int"))
+    return local - F.make_dt_interval(F.lit(0), F.lit(0), minutes)

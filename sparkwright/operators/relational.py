@@ -74,3 +74,14 @@ def tail_rows(df: DataFrame, order: list, n: int) -> DataFrame:
     reverse = [c.desc() if hasattr(c, "desc") else F.col(c).desc() for c in order]
     forward = [c if hasattr(c, "desc") else F.col(c) for c in order]
     return df.orderBy(*reverse).limit(n).orderBy(*forward)
+
+
+def date_spine(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "day") -> DataFrame:
+    """One row per day from ``start`` to ``end`` (both included) of each bounds row; none when start > end.
+
+    The number of rows follows the length of the range, never the size of any fact table.
+    """
+    s, e = F.col(start).cast("date"), F.col(end).cast("date")
+    days = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY"))).otherwise(F.array().cast("array<date>"))
+    others = [c for c in bounds.columns if c not in (start, end)]
+    return bounds.select(*others, F.explode(days).alias(name))

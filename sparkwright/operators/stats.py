@@ -180,3 +180,19 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     counts = df.groupBy(label).agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select(label, "n", (F.col("n") / total).alias("share"))
+
+
+def population_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Count, mean, min, max and population deviation and variance per column (one aggregate)."""
+    aggs = []
+    for c in columns:
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.min(v).alias(f"{c}__min"),
+                 F.max(v).alias(f"{c}__max"), F.stddev_pop(v).alias(f"{c}__stddev_pop"),
+                 F.var_pop(v).alias(f"{c}__var_pop")]
+    w = df.agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), *[F.col(f"{c}__{k}").alias(k) for k in
+                                         ("count", "mean", "min", "max", "stddev_pop", "var_pop")])
+        for c in columns]))
+    return w.select(rows.alias("r")).select("r.*")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.dates import is_weekend
+from sparkwright.operators.relational import date_spine
 from sparkwright.session import read_table
 
 MONEY = "decimal(15,2)"
@@ -64,9 +65,7 @@ def daily_payment_counts(spark: SparkSession, root: str, start: str | _dt.date |
     bounds = p.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     lo = F.lit(start).cast("date") if start is not None else F.col("lo")
     hi = F.lit(end).cast("date") if end is not None else F.col("hi")
-    spine = bounds.select(
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))).alias("day")
-    )
+    spine = date_spine(bounds.select(lo.alias("start"), hi.alias("end")))
     return spine.join(daily, "day", "left").select(
         "day",
         F.coalesce("n_payments", F.lit(0).cast("bigint")).alias("n_payments"),

@@ -43,3 +43,25 @@ def test_lookback_cli(spark, small, scratch_dir):
     out = spark.read.parquet(sinks.latest_run(spark, f"{scratch_dir}/w"))
     assert out.count() == shop.lookback_window_read(spark, small, "2024-03-20", 7).count()
     assert out.agg(F.min("key_date"), F.max("key_date")).first()[1].isoformat() <= "2024-03-18"
+
+
+def test_date_spine_guards_reversed_range(spark):
+    from sparkwright.operators.relational import date_spine
+    b = spark.createDataFrame([("a", "2024-02-27", "2024-03-01"), ("b", "2024-03-02", "2024-03-01")],
+                              "k string, start string, end string")
+    got = sorted((r.k, str(r.day)) for r in date_spine(b).collect())
+    assert got == [("a", "2024-02-27"), ("a", "2024-02-28"), ("a", "2024-02-29"), ("a", "2024-03-01")]
+
+
+def test_log_time_with_offset(spark):
+    from sparkwright.functions.logs import log_time, log_time_utc
+    df = spark.createDataFrame([("05/Mar/2024:22:30:00 -0400",), ("05/Mar/2024:01:00:00 +0200",)], "t string")
+    got = [(str(r.a), str(r.b)) for r in df.select(log_time(F.col("t")).alias("a"), log_time_utc(F.col("t")).alias("b")).collect()]
+    assert got == [("2024-03-05 22:30:00", "2024-03-06 02:30:00"), ("2024-03-05 01:00:00", "2024-03-04 23:00:00")]
+
+
+def test_population_stats(spark):
+    from sparkwright.operators.stats import population_stats
+    r = population_stats(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double"), ["x"]).collect()[0]
+    assert (r["count"], r.mean, r["min"], r["max"]) == (3, 2.0, 1.0, 3.0)
+    assert abs(r.var_pop - 2.0 / 3) < 1e-12 and abs(r.stddev_pop - (2.0 / 3) ** 0.5) < 1e-12

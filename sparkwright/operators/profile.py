@@ -144,3 +144,10 @@ def duplicate_rate(df: DataFrame, keys: list[str], value: str, threshold: float
     rate = (F.col("n_repeats") / F.col("n_rows")).cast("double")
     return out.select(*keys, F.col("n_rows").cast("bigint"), F.col("n_repeats").cast("bigint"),
                       rate.alias("dup_rate"), (rate > threshold).alias("needs_action"))
+
+
+def group_nonnull_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the non-null count of every other column; rows with a null key are left out."""
+    others = [c for c in df.columns if c not in keys]
+    keyed = df.dropna(subset=keys)
+    return keyed.groupBy(*[_quote(k) for k in keys]).agg(*[F.count(F.col(_quote(c))).alias(c) for c in others])

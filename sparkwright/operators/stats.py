@@ -125,8 +125,10 @@ def box_stats(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
         "feature", *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    # one row per (feature, group): adaptive execution broadcasts it once measured small
-    j = melted.join(q.select("feature", *keys, "_lo", "_hi"), ["feature", *keys])
+    # one row per (feature, group); broadcast only after counting it
+    q = q.cache()
+    bounds = q.select("feature", *keys, "_lo", "_hi")
+    j = melted.join(F.broadcast(bounds) if q.count() <= 100000 else bounds, ["feature", *keys])
     wh = j.groupBy("feature", *keys).agg(
         F.min(F.when(F.col("x") >= F.col("_lo"), F.col("x"))).alias("whisker_low"),
         F.max(F.when(F.col("x") <= F.col("_hi"), F.col("x"))).alias("whisker_high"))

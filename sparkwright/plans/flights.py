@@ -15,7 +15,7 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flights")
 
 
-def _delay_counts(rows: DataFrame) -> list:
+def _delay_counts() -> list:
     return [F.count("departure_delay").alias("total_flights"),
             F.count_if(F.col("departure_delay") > 0).alias("num_delayed")]
 
@@ -23,7 +23,7 @@ def _delay_counts(rows: DataFrame) -> list:
 def airport_delay_counts(spark: SparkSession, root: str, airport: str = "KVX", day: str = "2023-05-13") -> DataFrame:
     """Flights with a known delay and delayed flights per airline, for one airport and day."""
     rows = flights(spark, root).where((F.col("departure_airport") == airport) & (F.col("date") == day))
-    return rows.groupBy("airline").agg(*_delay_counts(rows))
+    return rows.groupBy("airline").agg(*_delay_counts())
 
 
 def rainy_day_delay_rate(spark: SparkSession, root: str, airport: str = "KVX", station: int = 990001,
@@ -39,7 +39,7 @@ def rainy_day_delay_rate(spark: SparkSession, root: str, airport: str = "KVX", s
     rainy = w.select(date_from_parts(F.col("year"), F.col("month"), F.col("day")).alias("day")).where(F.col("day").isNotNull()).distinct()
     f = flights(spark, root).where(F.col("departure_airport") == airport).withColumn("day", parse_iso_date(F.col("date")))
     rows = f.join(rainy, "day", "left_semi")
-    out = rows.groupBy("airline").agg(*_delay_counts(rows))
+    out = rows.groupBy("airline").agg(*_delay_counts())
     return out.select("airline", "num_delayed", "total_flights",
                       F.try_divide(F.col("num_delayed").cast("double"), F.col("total_flights").cast("double")).alias("frac_delayed"))
 

@@ -2,26 +2,22 @@
 
 A job never writes into the folder readers use.  Each run writes a new
 ``run=<id>`` folder under the output root; only after Spark's committer has
-finished is an empty marker added under ``_commits/`` naming that run.  Readers
-take the newest marker.  A failed
-or killed run therefore leaves no partial output visible, and a rerun neither
-doubles nor mixes rows.  Older runs stay until an operator prunes them.
+finished is an empty marker added under ``_commits/`` naming that run.
+Readers take the newest marker.  A failed or killed run therefore leaves no
+partial output visible, and a rerun neither doubles nor mixes rows.  Older
+runs stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMITS = "_commits"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,8 +51,9 @@ def latest_run(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{names[-1].split('-', 1)[1]}"
 
 
-def publish(writer_of: "callable", df: DataFrame, root: str, run_id: str | None = None) -> str:
-    """Write ``df`` with ``writer_of(df.write, path)`` into a new run folder, then flip the pointer.
+def publish(writer_of: Callable[[DataFrameWriter, str], None], df: DataFrame, root: str,
+            run_id: str | None = None) -> str:
+    """Write ``df`` with ``writer_of(df.write, path)`` into a new run folder, then record the commit.
 
     Returns the folder the run wrote.
     """
@@ -120,8 +117,3 @@ def save_table(df: DataFrame, name: str, location_root: str, fmt: str = "parquet
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING {fmt} LOCATION '{path}'")
     return path
 
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder (no-op for remote URIs)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)

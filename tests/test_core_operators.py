@@ -65,3 +65,11 @@ def test_population_stats(spark):
     r = population_stats(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double"), ["x"]).collect()[0]
     assert (r["count"], r.mean, r["min"], r["max"]) == (3, 2.0, 1.0, 3.0)
     assert abs(r.var_pop - 2.0 / 3) < 1e-12 and abs(r.stddev_pop - (2.0 / 3) ** 0.5) < 1e-12
+
+
+def test_group_nonnull_counts(spark):
+    from sparkwright.operators.profile import group_nonnull_counts
+    df = spark.createDataFrame([("a", 1, None), ("a", None, "x"), ("b", 2, "y"), (None, 3, "z")],
+                               "k string, v int, s string")
+    got = {r.k: (r.v, r.s) for r in group_nonnull_counts(df, ["k"]).collect()}
+    assert got == {"a": (1, 1), "b": (1, 1)}

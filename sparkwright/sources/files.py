@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, relative_to: str | None = None,
+               max_broadcast_splits: int = 2_000_000) -> DataFrame:
     """Read text files as ``(file_name, line_no, value)`` rows.
 
     ``file_name`` is the file's path, made relative to ``relative_to`` when
@@ -35,7 +36,11 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
+    offsets = splits.select("_path", "_block", "_first", "_offset").cache()
+    # one row per input split (about 800k for 100 TB of 128 MB splits): broadcast it once counted,
+    # so the raw lines are numbered where they were read instead of being shuffled
+    side = F.broadcast(offsets) if offsets.count() <= max_broadcast_splits else offsets
+    numbered = raw.join(side, ["_path", "_block"])
     name = F.col("_path")
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"

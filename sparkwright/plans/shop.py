@@ -100,11 +100,22 @@ def snapshot_monitor(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("change_pct", pct.cast("double")).withColumn("band", change_band(F.col("change_pct")))
 
 
-def keyed_by_date(spark: SparkSession, root: str) -> DataFrame:
-    """shop_sessions with ``key_date`` parsed from its yyyyMMdd text (unparsable rows dropped)."""
+def keyed_by_date(spark: SparkSession, root: str, start: _dt.date | None = None,
+                  end: _dt.date | None = None) -> DataFrame:
+    """shop_sessions with ``key_date`` parsed from its yyyyMMdd text (unparsable rows dropped).
+
+    With bounds, a plain string range on the raw text is added as well: for
+    eight-digit text, string order is date order, so this filter reaches the
+    Parquet scan and skips row groups; the parsed-date filter stays exact.
+    """
     s = sessions(spark, root)
-    return s.select(parse_compact_date(F.col("date")).alias("key_date"), *s.columns).where(
+    if start is not None and end is not None:
+        s = s.where(F.col("date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d")))
+    out = s.select(parse_compact_date(F.col("date")).alias("key_date"), *s.columns).where(
         F.col("key_date").isNotNull())
+    if start is not None and end is not None:
+        out = out.where(F.col("key_date").between(F.lit(start), F.lit(end)))
+    return out
 
 
 def lookback_window(process_date: str | _dt.date, lookback: int) -> tuple[_dt.date, _dt.date]:
@@ -118,7 +129,7 @@ def lookback_window_read(spark: SparkSession, root: str, process_date: str = "20
                          lookback: int = -7) -> DataFrame:
     """Rows whose date falls in the look-back window ending two days before ``process_date``."""
     start, end = lookback_window(process_date, lookback)
-    return keyed_by_date(spark, root).where(F.col("key_date").between(F.lit(start), F.lit(end)))
+    return keyed_by_date(spark, root, start, end)
 
 
 def purge_window(today: str | _dt.date, lookback: int) -> tuple[_dt.date, _dt.date]:
@@ -132,8 +143,7 @@ def purge_window(today: str | _dt.date, lookback: int) -> tuple[_dt.date, _dt.da
 def purge_latest_days(spark: SparkSession, root: str, today: str = "2024-03-31", lookback: int = 3) -> DataFrame:
     """The date partitions (with their row counts) inside the latest ``lookback + 1`` days; a dry run."""
     start, end = purge_window(today, lookback)
-    return keyed_by_date(spark, root).where(F.col("key_date").between(F.lit(start), F.lit(end))).groupBy(
-        "key_date").agg(F.count("*").alias("n_rows"))
+    return keyed_by_date(spark, root, start, end).groupBy("key_date").agg(F.count("*").alias("n_rows"))
 
 
 VISITORS_BY_CHANNEL_SQL = """

@@ -38,3 +38,8 @@ def test_partial_aggregation_before_shuffle(spark, small):
     assert "partial_min_by" in p or "partial_" in p
     p = _plan(text.word_count_job(spark, small))
     assert "partial_count" in p
+
+
+def test_date_window_reaches_the_scan(spark, small):
+    p = _plan(shop.lookback_window_read(spark, small, "2024-03-20", 7))
+    assert "GreaterThanOrEqual(date,20240311)" in p and "LessThanOrEqual(date,20240318)" in p

@@ -158,6 +158,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = keyed.withColumn("_rank", F.row_number().over(within) - 1).join(shifts, ["length", "_bucket"]) \
         .select(*pieces.columns, (F.col("_rank") + F.col("_shift")).cast("bigint").alias("_rank"))
 
+    names = [*pieces.columns, "sequence_id", "offset"]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = slots.value
         key = table[:, 0] << 48 | table[:, 1]
@@ -167,7 +169,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             bins = table[at, 2] + rank - table[at, 1]
             kept = [c for n, c in zip(batch.schema.names, batch.columns) if n != "_rank"]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(bins), pa.array(table[at, 3])],
-                                             names=[*pieces.columns, "sequence_id", "offset"])
+                                             names=names)
 
     schema = ranked.drop("_rank").schema.add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(deal, schema)

@@ -19,7 +19,7 @@ from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
 TOPIC_BITS = 12
-MARGINALS = ("source", "lang", "topic")
+MARGINALS = ("source", "lang", "_topic")
 
 
 def topic_vector(hashes: np.ndarray) -> np.ndarray:
@@ -51,14 +51,14 @@ def topic_centres(docs: DataFrame, topics: int, max_docs: int = 2000, rounds: in
 
 
 def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add each document's ``topic`` (its nearest cluster) and ``tokens`` (its number of words)."""
+    """Add each document's ``_topic`` (its nearest cluster) and ``_tokens`` (its number of words)."""
     centres = docs.sparkSession.sparkContext.broadcast(topic_centres(docs, topics))
 
     def compute(texts: list[bytes]) -> list:
         found = [textbytes.words(t)[0] for t in texts]
         return [[int((centres.value @ topic_vector(h)).argmax()) for h in found], [len(h) for h in found]]
 
-    return arrow.with_columns(docs, compute, "topic int, tokens bigint")
+    return arrow.with_columns(docs, compute, "_topic int, _tokens bigint")
 
 
 def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
@@ -123,30 +123,31 @@ def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
 
 def mix(docs: DataFrame, keep: float = 0.5, powers: tuple[float, float, float] = (0.5, 0.7, 0.3), topics: int = 8,
         seed: int = 11) -> DataFrame:
-    """Sample probabilities of documents: doc_id, source, lang, topic, tokens, probability, kept.
+    """Add a sampling decision to documents: ``_topic``, ``_tokens``, ``_probability`` and ``_kept``.
 
     The target shares temper the present ones by ``powers`` (1 keeps them, 0
     makes all equal) for source, language and topic, and about ``keep`` of all tokens
     stay.  Documents without words carry no tokens and are kept with
-    probability ``keep``.
+    probability ``keep``.  A null source or language is a value of its own.
     """
-    described = staged(with_topics(docs.select("doc_id", "text", "source", "lang"), topics).drop("text"), "topics")
-    cells = staged(described.where("tokens > 0").groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")), "cells")
+    described = with_topics(docs, topics)
+    cells = staged(described.where("_tokens > 0").groupBy(*MARGINALS).agg(F.sum("_tokens").alias("tokens")), "cells")
     targets = {c: staged(tempered_targets(cells, c, p), "targets") for c, p in zip(MARGINALS, powers)}
     fitted = keep_probabilities(rake(cells, targets), keep).select(
-        *[F.col(c).alias(f"_{c}") for c in MARGINALS], "probability")
-    same = [described[c].eqNullSafe(fitted[f"_{c}"]) for c in MARGINALS]
-    weighed = described.join(fitted, same[0] & same[1] & same[2], "left").drop(*[f"_{c}" for c in MARGINALS]) \
-        .withColumn("probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(keep))
-    return weighed.withColumn("kept", key_uniform(seed, "doc_id") < F.col("probability"))
+        *[F.col(c).alias(f"_cell_{c}") for c in MARGINALS], F.col("probability").alias("_fitted"))
+    same = [described[c].eqNullSafe(fitted[f"_cell_{c}"]) for c in MARGINALS]
+    probability = F.when(F.col("_tokens") > 0, F.col("_fitted")).otherwise(keep)
+    return described.join(fitted, same[0] & same[1] & same[2], "left") \
+        .withColumn("_probability", probability).withColumn("_kept", key_uniform(seed, "doc_id") < F.col("_probability")) \
+        .drop("_fitted", *[f"_cell_{c}" for c in MARGINALS])
 
 
 def mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling decision for every document of the corpus."""
-    return mix(read_table(spark, root, "documents"))
+    """Sampling decision for every document: doc_id, source, lang, topic, tokens, probability, kept."""
+    mixed = mix(read_table(spark, root, "documents").select("doc_id", "text", "source", "lang"))
+    return mixed.select("doc_id", "source", "lang", *[F.col(f"_{c}").alias(c) for c in ("topic", "tokens", "probability", "kept")])
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
     """The sampled documents, with all their columns."""
-    kept = mix(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return mix(docs).where("_kept").select(*docs.columns)

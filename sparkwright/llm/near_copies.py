@@ -138,7 +138,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 75, min_dep
         .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id"))
     pairs = staged(neighbours(sets.select("doc_id", "signature"), min_depth, reach), "candidates")
     listed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = staged(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "candidate-texts")
+    # Sorted and merged at every size: the candidates grow with the corpus and can't be counted on to fit a broadcast.
+    texts = staged(docs.select("doc_id", "text").join(listed.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
 
     sides = pairs.select("a", "b", "trees", "depth").union(pairs.select("b", "a", "trees", "depth"))
     best = sides.groupBy("a").agg(F.max_by("b", F.struct("trees", "depth", -F.col("b"))).alias("b")) \
@@ -166,4 +167,4 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each near-copy group, with all its columns: the one with the smallest doc_id."""
     kept = near_copy_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")

@@ -46,6 +46,13 @@ def anchored_spans(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return np.concatenate(anchors), np.concatenate(firsts), np.concatenate(sizes)
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def common_prefix(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """How many of the next ``width`` bytes agree at positions ``a`` and ``b``: binary search over prefix hashes."""
     scale = textbytes.powers(textbytes.INVERSE, len(prefix))
@@ -92,13 +99,6 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, group:
     return order
 
 
-def anchor_places(text: bytes, anchor: np.uint64, width: int) -> np.ndarray:
-    """For each window of a text, where in the window its anchor first stands."""
-    found = np.flatnonzero(textbytes.window_hashes(np.frombuffer(text, np.uint8), ANCHOR) == anchor)
-    window = np.arange(len(text) - width + 1)
-    return found[np.searchsorted(found, window)] - window
-
-
 def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, width: int) -> list[np.ndarray]:
     """For each window of each text, the smallest ``doc`` that has the same window.
 
@@ -111,7 +111,9 @@ def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, wid
     base = np.repeat(np.cumsum(length) - length, windows)
     inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     owner = np.repeat(np.arange(len(texts)), windows)
-    place = np.concatenate([anchor_places(t, a, width) for t, a in zip(texts, anchor)])
+    grams = textbytes.window_hashes(data, ANCHOR)
+    found = np.flatnonzero(grams == np.repeat(anchor, length)[:len(grams)])
+    place = found[np.searchsorted(found, base + inner)] - base - inner
     key = textbytes.mix(anchor[owner] + place.astype(np.uint64))
     by_key = np.argsort(key, kind="stable")
     group, start = key[by_key], (base + inner)[by_key]
@@ -165,7 +167,7 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         lists = [np.frombuffer(a, np.uint64) for a in rows["anchors"]]
         every, count = np.unique(np.concatenate(lists), return_counts=True)
         common = every[count > 1]
-        kept = [a[np.isin(a, common, assume_unique=True) | np.unpackbits(np.frombuffer(s, np.uint8), count=len(a)).astype(bool)]
+        kept = [a[among(a, common) | np.unpackbits(np.frombuffer(s, np.uint8), count=len(a)).astype(bool)]
                 for a, s in zip(lists, rows["several"])]
         return pd.DataFrame({"block": rows["block"], "anchors": [k.tobytes() for k in kept]})
 
@@ -175,7 +177,7 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         places: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
         for k, text in enumerate(rows["text"]):
             anchor, first, many = anchored_spans(text, width)
-            for i in np.flatnonzero(np.isin(anchor, known)):
+            for i in np.flatnonzero(among(anchor, known)):
                 a, n = int(first[i]), int(many[i])
                 stretch = text[a:a + n + width - 1]
                 places.setdefault((int(anchor[i]), stretch), []).append((k, a))
@@ -190,9 +192,11 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """First documents of all windows of each stretch, for its block."""
-        texts = list(rows["stretch"])
-        found = first_documents(texts, rows["anchor"].to_numpy().view(np.uint64), rows["doc"].to_numpy(), width)
-        return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [f.tobytes() for f in found]})
+        distinct = rows.groupby(["anchor", "stretch"], sort=False)
+        member = distinct.ngroup().to_numpy()
+        least = distinct["doc"].min().reset_index()
+        found = first_documents(list(least["stretch"]), least["anchor"].to_numpy().view(np.uint64), least["doc"].to_numpy(), width)
+        return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [found[i].tobytes() for i in member]})
 
     def strip(key: tuple, rows: pd.DataFrame, wanted: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:
         keys, places = pieces(rows, wanted)
@@ -203,8 +207,8 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
             least = np.frombuffer(found[number], np.int64)
             for k, a in places[piece]:
                 hit = np.flatnonzero(least < ids[k]) + a
-                np.add.at(edges[k], hit, 1)
-                np.add.at(edges[k], hit + width, -1)
+                edges[k][hit] += 1
+                edges[k][hit + width] -= 1
         spans, kept = [], []
         for text, edge in zip(rows["text"], edges):
             gone = np.cumsum(edge[:-1]) > 0

@@ -184,14 +184,16 @@ def adaboost_predict(df: DataFrame, stumps: list[Stump]) -> DataFrame:
 # ---------------------------------------------------------------- exact k nearest neighbours
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str, k: int = 5,
-                grid_features: int = 3, cell_target: int = 160, max_rounds: int = 12) -> DataFrame:
+                grid_features: int = 3, cell_target: int = 160) -> DataFrame:
     """Majority label of the ``k`` nearest training rows (Euclidean; ties by lower id) for each test row.
 
     Exact: the grid uses the features with the largest spread (they dominate
     the distance), and a test row is settled only when its k-th candidate is
     strictly closer than the nearest face of the searched cell block, so no
-    training row outside the block can be nearer.  Unsettled rows search a
-    block twice as wide in the next round.
+    training row outside the block can be nearer.  All other rows, also those
+    whose block holds no training row at all, search a block twice as wide in the
+    next round; the last block is the whole grid, so every test row is settled
+    unless there are no training rows.
     """
     n_train = train.count()
     g = min(grid_features, len(features))
@@ -226,10 +228,11 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     settled = None
     pending = te
     radius = 1
-    for _ in range(max_rounds):
+    while True:
         probe = pending
         for i in range(g):
-            probe = probe.withColumn(f"_p{i}", F.explode(F.sequence(F.col(f"_q{i}") - radius, F.col(f"_q{i}") + radius)))
+            probe = probe.withColumn(f"_p{i}", F.explode(F.sequence(
+                F.greatest(F.lit(0), F.col(f"_q{i}") - radius), F.least(F.lit(len(edges[i])), F.col(f"_q{i}") + radius))))
         pairs = probe.join(tr, [probe[f"_p{i}"] == tr[f"_c{i}"] for i in range(g)])
         pairs = pairs.select("_qid", *[f"_q{i}" for i in range(g)], *[f"_g{i}" for i in range(g)],
                              "_tid", "_lab", F.sqrt(sq).alias("_d"))
@@ -253,10 +256,9 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
         done = agg.where("_ok").select(F.col("_qid").alias(id_col),
                                        F.when(F.col("_pos") * 2 > F.col("_m"), 1).otherwise(0).alias("pred"))
         settled = done if settled is None else settled.unionByName(done)
-        left = agg.where(~F.col("_ok")).select("_qid")
-        if left.isEmpty():
+        pending = cut_lineage(pending.join(agg.where("_ok").select("_qid"), "_qid", "left_anti"))
+        if pending.isEmpty() or not n_train:
             break
-        pending = te.join(left, "_qid", "left_semi")
         radius *= 2
     return settled
 

@@ -1,89 +1,51 @@
-"""Exact quantiles without holding a whole column in one task.
+"""Exact quantiles from running counts over distinct values.
 
-Spark's ``percentile`` keeps a value-count map per group, which grows with the
-number of distinct values, and a sorted window puts a whole group in one task.
-This operator narrows in on each wanted rank instead: a mergeable
-``percentile_approx`` sketch brackets the rank, the values under the bracket
-are counted, and the bracket is tightened until few enough values remain to be
-ranked exactly.  Every step is a grouped aggregate with partial aggregation, so
-a large group is combined on the map side, and the final exact ranking only
-ever sees at most ``max_candidates`` values per wanted rank.
+Every value is first counted (with partial aggregation, so a value shared by
+most rows is one row from then on).  The distinct values are then placed in
+ranges, and running counts inside each range plus the totals of the ranges before it tell which
+value holds any wanted rank.  No group has to fit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FAN = 128  # bracket resolution per round: each round shrinks candidates ~100x
+from sparkwright.session import cut_lineage
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None,
-                    accuracy: int = 10000, max_candidates: int = 200000, max_rounds: int = 8) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None) -> DataFrame:
     """Linearly interpolated quantiles at position ``q (n - 1)`` of each group's sorted values.
 
-    Null and NaN values are left out.  Returns one row per group holding values,
-    with ``n`` and one column ``q<i>`` per requested quantile in the order given.
+    Null and NaN values are left out; a null key is a group of its own.  Returns
+    one row per group holding values, with ``n`` and one column ``q<i>`` per
+    requested quantile in the order given.
     """
-    user_keys = list(keys or [])
-    # a whole-table quantile uses one constant group (its state table is a few rows, always broadcast)
-    keys = user_keys or ["_all"]
-    source = df if user_keys else df.withColumn("_all", F.lit(0))
-    data = source.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = data.groupBy(*keys).agg(F.count("*").alias("n"))
-    targets = counts.select(*keys, "n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("qi", "q"))
-    targets = targets.withColumn("pos", F.col("q") * (F.col("n") - 1)).cache()
-    ranks = targets.select(*keys, F.explode(F.array_distinct(F.array(
-        F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint")))).alias("r")).distinct()
-    state = ranks.select(*keys, "r", F.lit(None).cast("double").alias("lo"),
-                         F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below")).cache()
-    n_state = state.count()
-    wanted = n_state
-    picked: DataFrame | None = None
-    in_bracket = ((F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
-                  & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))))
-    for _ in range(max_rounds):
-        side = F.broadcast(state) if n_state <= 100000 else state
-        cand = data.join(side, keys).where(in_bracket)
-        sizes = cand.groupBy(*keys, "r").agg(F.count("*").alias("m")).cache()
-        few = sizes.where(F.col("m") <= max_candidates).select(*keys, "r")
-        w = Window.partitionBy(*keys, "r").orderBy("_v")
-        got = (cand.join(few, keys + ["r"])
-               .withColumn("_k", F.row_number().over(w) - 1)
-               .where(F.col("_k") == F.col("r") - F.col("below"))
-               .select(*keys, "r", F.col("_v").alias("v")))
-        picked = got if picked is None else picked.unionByName(got)
-        many = sizes.where(F.col("m") > max_candidates)
-        if many.isEmpty():
-            break
-        big = cand.join(many, keys + ["r"])
-        fan = [i / _FAN for i in range(_FAN + 1)]
-        local = F.col("r") - F.col("below")
-        margin = F.greatest(F.lit(2.0), F.col("m") * (2.0 / accuracy))
-        sketch = big.groupBy(*keys, "r", "below", "m").agg(F.percentile_approx("_v", fan, accuracy).alias("fan"))
-        lo_i = F.greatest(F.lit(1), F.floor((local - margin) / F.col("m") * _FAN).cast("int") + 1)
-        hi_i = F.least(F.lit(_FAN + 1), F.ceil((local + margin) / F.col("m") * _FAN).cast("int") + 1)
-        bounds = sketch.select(*keys, "r", "below", F.element_at("fan", lo_i).alias("nlo"),
-                               F.element_at("fan", hi_i).alias("nhi"))
-        under = big.join(bounds.select(*keys, "r", "nlo"), keys + ["r"]).groupBy(*keys, "r").agg(
-            F.count_if(F.col("_v") < F.col("nlo")).alias("add"))
-        new_state = bounds.join(under, keys + ["r"]).select(
-            *keys, "r", F.col("nlo").alias("lo"), F.col("nhi").alias("hi"),
-            (F.col("below") + F.col("add")).alias("below")).cache()
-        n_state = new_state.count()
-        state.unpersist()
-        sizes.unpersist()
-        state = new_state
-    values = picked.cache()
-    if values.count() != wanted:
-        raise RuntimeError("exact quantile search did not converge; raise max_rounds")
-    lo_v = values.select(*keys, F.col("r").alias("r0"), F.col("v").alias("v0"))
-    hi_v = values.select(*keys, F.col("r").alias("r1"), F.col("v").alias("v1"))
-    res = (targets.withColumn("r0", F.floor("pos").cast("bigint")).withColumn("r1", F.ceil("pos").cast("bigint"))
-           .join(lo_v, keys + ["r0"]).join(hi_v, keys + ["r1"])
-           .withColumn("qv", F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))))
-    out = res.groupBy(*keys, "n").agg(*[
-        F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(f"q{i}") for i in range(len(qs))
-    ])
-    return out if user_keys else out.drop("_all")
+    keys = list(keys or [])
+    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    levels = data.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges come from a sample, so they are fixed before two steps rely on them.
+    placed = cut_lineage(levels.repartitionByRange(parts, *keys, "_v").withColumn("_p", F.spark_partition_id()))
+
+    by_range = Window.partitionBy(*keys).orderBy("_p")
+    totals = placed.groupBy(*keys, "_p").agg(F.sum("_c").alias("_s"))
+    ranges = totals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_p").alias("_q"),
+                           F.coalesce(F.sum("_s").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                           F.sum("_s").over(Window.partitionBy(*keys)).alias("n"))
+    same = reduce(Column.__and__, [placed[k].eqNullSafe(ranges[f"_k{i}"]) for i, k in enumerate(keys)], placed["_p"] == ranges["_q"])
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_p").orderBy("_v")) + F.col("_before")
+    ranked = placed.join(ranges, same).withColumn("_upto", upto).withColumn("_from", F.col("_upto") - F.col("_c"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    out = []
+    for i, q in enumerate(qs):
+        place = F.lit(float(q)) * (F.col("n") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        out.append((low + (F.lit(float(q)) * (F.max("n") - 1) - F.floor(F.lit(float(q)) * (F.max("n") - 1))) * (high - low)).alias(f"q{i}"))
+    found = ranked.groupBy(*keys).agg(F.max("n").alias("n"), *out)
+    return found.where("n is not null")

@@ -1,4 +1,4 @@
-"""Relational helpers: SQL over named frames, partition sizing, per-key records and extremes."""
+"""Relational helpers: SQL over named frames, bucketed order, per-key records and extremes."""
 
 from __future__ import annotations
 
@@ -16,20 +16,10 @@ def sql_query(spark: SparkSession, frames: dict[str, DataFrame], query: str, arg
     return spark.sql(query, args=args or {})
 
 
-def bound_partitions(df: DataFrame, min_partitions: int, max_partitions: int) -> DataFrame:
-    """Repartition up to ``min_partitions`` or coalesce down to ``max_partitions``; rows unchanged."""
-    n = df.rdd.getNumPartitions()
-    if n < min_partitions:
-        return df.repartition(min_partitions)
-    if n > max_partitions:
-        return df.coalesce(max_partitions)
-    return df
-
-
 def sort_within_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Place rows in ``key mod buckets`` partitions and sort each partition by the key."""
+    """Place rows in ``key mod buckets`` partitions and sort each partition by bucket and key."""
     b = F.pmod(F.col(key), F.lit(buckets))
-    return df.withColumn("_bucket", b).repartition(buckets, "_bucket").sortWithinPartitions(key).drop("_bucket")
+    return df.withColumn("_bucket", b).repartition(buckets, "_bucket").sortWithinPartitions("_bucket", key).drop("_bucket")
 
 
 def arg_max(df: DataFrame, keys: list[str], value: str, tie: str) -> DataFrame:

@@ -71,26 +71,33 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Spearman rank correlation of every ordered pair, ties ranked by their average.
 
     Ranks come from MLlib's distributed sort; rows with any null are left out.
+    A constant feature has no correlation, not even with itself.
     """
     spark = df.sparkSession
-    clean = df.dropna(subset=columns).select(
+    whole = df.dropna(subset=columns)
+    spread = whole.agg(*[(F.min(c) < F.max(c)).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    clean = whole.select(
         array_to_vector(F.array(*[F.col(c).cast("double") for c in columns])).alias("features"))
     m = Correlation.corr(clean, "features", "spearman").head()[0].toArray()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             v = float(m[i, j])
-            rows.append((a, b, None if math.isnan(v) else (1.0 if i == j else v)))
+            varied = spread[i] and spread[j] and not math.isnan(v)
+            rows.append((a, b, (1.0 if i == j else v) if varied else None))
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def chi_square_uniform(df: DataFrame, category: str) -> DataFrame:
     """Goodness of fit of category counts to a uniform law: statistic, degrees of freedom, p-value."""
-    counts = df.groupBy(category).agg(F.count("*").alias("o"))
-    s = counts.agg(F.count("*").alias("k"), F.sum("o").alias("total"), F.sum(F.col("o") * F.col("o")).alias("sq"))
-    e = F.col("total") / F.col("k")
-    stat = (F.col("sq") / e) - F.col("total")  # sum (o - e)^2 / e = sum o^2 / e - total
-    out = s.select(F.col("k").cast("int").alias("n_categories"), stat.alias("statistic"),
+    return chi_square_counts(df.groupBy(category).agg(F.count("*").alias("o")))
+
+
+def chi_square_counts(counts: DataFrame) -> DataFrame:
+    """The same test for counts ``o`` that are already there, one row per category."""
+    expected = counts.agg(F.sum("o").cast("double") / F.count("*")).scalar()
+    s = counts.agg(F.count("*").alias("k"), F.sum(F.pow(F.col("o") - expected, 2) / expected).alias("statistic"))
+    out = s.select(F.col("k").cast("int").alias("n_categories"), "statistic",
                    (F.col("k") - 1).cast("int").alias("dof"))
     return out.withColumn("p_value", F.when(F.col("dof") > 0, _chi2_sf_udf(F.col("statistic"), F.col("dof"))))
 

@@ -68,6 +68,17 @@ def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
     return clean(parse_access_log(spark, root))
 
 
+def log_line_search(spark: SparkSession, root: str, text: str = ".gif") -> DataFrame:
+    """Raw lines that contain ``text`` literally, with their file and line number."""
+    return access_lines(spark, root).where(F.contains(F.col("value"), F.lit(text))).select("file_name", "line_no", "value")
+
+
+def incomplete_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines with at least one missing field, and the names of the missing ones."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in L.FIELDS]))
+    return parse_access_log(spark, root).withColumn("missing_fields", missing).where(F.size("missing_fields") > 0)
+
+
 def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine report: raw lines without a status code or a response size."""
     return malformed(spread_for_cpu(access_lines(spark, root)))

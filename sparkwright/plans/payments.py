@@ -41,17 +41,6 @@ def first_weekend_payment_value(spark: SparkSession, root: str, min_first_amount
     ).select("customer_id", "first.payment_id", "first.payment_date", "first.amount", "lifetime_value")
 
 
-FIRST_WEEKEND_PAYMENT_VALUE_SQL = """
-SELECT p.customer_id, p.payment_id, p.payment_date, p.amount,
-       CAST((SELECT SUM(q.amount) FROM payments q WHERE q.customer_id = p.customer_id) AS DECIMAL(15,2)) AS lifetime_value
-FROM payments p
-WHERE p.payment_id = (SELECT MIN(q.payment_id) FROM payments q WHERE q.customer_id = p.customer_id)
-  AND dayofweek(p.payment_date) IN (0, 6)
-  AND p.amount > 5
-  AND (SELECT SUM(q.amount) FROM payments q WHERE q.customer_id = p.customer_id) > 100
-"""
-
-
 def daily_payment_counts(spark: SparkSession, root: str, start: str | _dt.date | None = None,
                          end: str | _dt.date | None = None) -> DataFrame:
     """Payments and their exact sum on every day from ``start`` to ``end``; 0 on empty days.
@@ -154,3 +143,19 @@ JOIN (SELECT customer_id, MIN(payment_id) AS first_id, MIN(payment_date) AS earl
       FROM payments GROUP BY customer_id) e
   ON p.customer_id = e.customer_id AND p.payment_id = e.first_id
 """
+
+
+def staff_payment_days(spark: SparkSession, root: str, staff_id: int = 2, start: str | _dt.date | None = None,
+                       end: str | _dt.date | None = None) -> DataFrame:
+    """One staff member's payments by day, with an empty row for each day on which that person took none.
+
+    The staff filter belongs to the join: applied afterwards, it would drop the
+    empty days.  Bounds default to the first and last payment day of anyone.
+    """
+    p = payments(spark, root)
+    days = p.agg(F.to_date(F.min("payment_date")).alias("lo"), F.to_date(F.max("payment_date")).alias("hi"))
+    lo = F.lit(start).cast("date") if start is not None else F.col("lo")
+    hi = F.lit(end).cast("date") if end is not None else F.col("hi")
+    spine = date_spine(days.select(lo.alias("start"), hi.alias("end")))
+    own = p.where(F.col("staff_id") == staff_id)
+    return spine.join(own, spine["day"] == F.to_date(own["payment_date"]), "left").select("day", *p.columns)

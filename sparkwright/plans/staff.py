@@ -70,6 +70,20 @@ def nth_salary_per_unit(spark: SparkSession, root: str, n: int = 3) -> DataFrame
     return out.select("unit", "nth_row_doc_id", "nth_row_salary", "nth_distinct_salary")
 
 
+def nth_salary_beside_staff(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Every document with the ``n``-th highest salary of its unit, tied salaries each taking a place.
+
+    Salaries are counted per level first; the level whose running count reaches
+    ``n`` is joined back, so no window holds a whole unit.
+    """
+    s = staff(spark, root).select("doc_id", "name", "unit", "salary")
+    levels = s.where("salary is not null").groupBy("unit", "salary").agg(F.count("*").alias("c"))
+    upto = F.sum("c").over(Window.partitionBy("unit").orderBy(F.col("salary").desc()))
+    nth = levels.withColumn("upto", upto).where(f"upto >= {int(n)}").groupBy(F.col("unit").alias("_u")) \
+        .agg(F.max("salary").alias("nth_salary"))
+    return s.join(nth, s["unit"].eqNullSafe(nth["_u"]), "left").select("doc_id", "name", "unit", "salary", "nth_salary")
+
+
 def doc_find_by_unit(spark: SparkSession, root: str, unit: str = "legal") -> DataFrame:
     """Documents whose unit equals ``unit`` exactly, projected to id, name and salary."""
     return D.find(staff(spark, root), F.col("unit") == unit, ["doc_id", "name", "salary"])

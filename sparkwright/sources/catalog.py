@@ -23,14 +23,20 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
                             schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Create the database if absent and declare ``table`` over files already at ``location``.
 
-    The schema is stated explicitly; no data is moved, copied or deleted, and
-    registering again is harmless.
+    The schema is stated explicitly, and no data is moved, copied or deleted.
+    Registering again replaces an earlier external declaration, so the table
+    always shows the given location.  A table that owns its data is left alone
+    and reported as an error.
     """
     db = identifier(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     loc = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{identifier(table)} ({ddl}) USING {fmt} LOCATION '{loc}'")
+    if spark.catalog.tableExists(f"{db}.{identifier(table)}"):
+        if spark.catalog.getTable(f"{db}.{identifier(table)}").tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{table} exists and is not an external table")
+        spark.sql(f"DROP TABLE {db}.{identifier(table)}")
+    spark.sql(f"CREATE TABLE {db}.{identifier(table)} ({ddl}) USING {fmt} LOCATION '{loc}'")
     return spark.table(f"{db}.{identifier(table)}")
 
 

@@ -5,15 +5,14 @@ from sparkwright.operators.quantiles import exact_quantiles
 from sparkwright.session import spread_for_cpu
 
 
-def test_exact_quantiles_narrowing_matches_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     n = 40000
     vals = np.round(rng.standard_exponential(n) * 100, 2)
     groups = rng.integers(0, 2, n)
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g int, v double")
     qs = [0.0, 0.1, 0.5, 0.9, 1.0]
-    # a tiny candidate budget forces several narrowing rounds
-    got = exact_quantiles(df, "v", qs, ["g"], max_candidates=500).collect()
+    got = exact_quantiles(df, "v", qs, ["g"]).collect()
     for r in got:
         expect = np.quantile(vals[groups == r.g], qs)
         assert r.n == int((groups == r.g).sum())

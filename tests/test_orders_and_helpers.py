@@ -101,5 +101,3 @@ def test_sql_view_binds_parameters(spark, small):
     o = spark.read.parquet(f"{small}/orders.parquet")
     n = R.sql_query(spark, {"o": o}, "SELECT COUNT(*) AS n FROM o WHERE o_totalprice > :t", {"t": 1000.0}).first().n
     assert n == o.where("o_totalprice > 1000").count()
-    assert R.bound_partitions(o, 6, 10).rdd.getNumPartitions() >= 6
-    assert R.bound_partitions(o.repartition(20), 1, 4).rdd.getNumPartitions() == 4

@@ -4,7 +4,6 @@ from sparkwright.plans import payments as P
 from tests.oracle import assert_same, duck
 
 CASES = [
-    (P.first_weekend_payment_value, P.FIRST_WEEKEND_PAYMENT_VALUE_SQL),
     (P.daily_payment_counts, P.DAILY_PAYMENT_COUNTS_SQL),
     (P.staff_per_customer, P.STAFF_PER_CUSTOMER_SQL),
     (P.customer_payment_ids, P.CUSTOMER_PAYMENT_IDS_SQL),

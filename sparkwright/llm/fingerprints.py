@@ -76,11 +76,10 @@ def with_followers(docs: DataFrame, per_block: int = 4096) -> DataFrame:
     least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = max(1, ((most or 0) - (least or 0) + 1) * per_block // max(n, 1))
     blocks = docs.select("doc_id", "text", F.floor((F.col("doc_id") - F.lit(least or 0)) / F.lit(width)).cast("bigint").alias("block"))
-    order = Window.orderBy("block")
-    firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("doc_id"))
-    last = firsts.agg(F.max("block")).first()[0]
-    hosts = firsts.select("doc_id", F.coalesce(F.lag("block").over(order), F.lit(last)).alias("block"))
-    guests = docs.select("doc_id", "text").join(hosts, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "block")
+    last = blocks.agg(F.max("block")).first()[0]
+    firsts = blocks.groupBy("block").agg(F.min_by(F.struct("doc_id", "text"), F.struct("doc_id", F.xxhash64("text"))).alias("first"))
+    guests = firsts.select("first.doc_id", "first.text",
+                           F.coalesce(F.lag("block").over(Window.orderBy("block")), F.lit(last)).alias("block"))
     return blocks.withColumn("guest", F.lit(False)).union(guests.withColumn("guest", F.lit(True)))
 
 
@@ -91,8 +90,8 @@ def document_fingerprints(docs: DataFrame, terms: DataFrame) -> DataFrame:
     as many characters or all it has.  Null counts as empty; documents that
     share a doc_id follow one another.
     """
-    by_block = Window.partitionBy("block").orderBy("guest", "doc_id", F.xxhash64("text"))
-    blocks = with_followers(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    by_block = Window.partitionBy("block").orderBy("guest", "doc_id", "tie")
+    blocks = with_followers(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).withColumn("tie", F.xxhash64("text"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring("next", F.lit(1), quarter))
     texts = blocks.withColumn("next", F.lead("text", 1, "").over(by_block)).withColumn("place", F.row_number().over(by_block)) \

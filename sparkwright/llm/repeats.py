@@ -140,7 +140,8 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
     crosses documents.  Null counts as empty; documents sharing a doc_id don't
     count as earlier than one another.
 
-    Documents are dealt into blocks of about ``block_bytes``.  A block sends each anchor and each
+    Whole copies of an earlier document are found by digest and left out of the search.
+    The others are dealt into blocks of about ``block_bytes``.  A block sends each anchor and each
     piece of text once, however many of its documents hold it, so a passage that a third of
     the corpus shares costs one row per block.
     """
@@ -151,10 +152,15 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id",
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
-    def anchors(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    digests = dealt.select("block", "doc_id", F.sha2("text", 256).alias("digest"))
+    first_copies = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = digests.join(first_copies, "digest").where("doc_id > first") \
+        .select(F.col("block").alias("block"), F.col("doc_id").alias("copy"))
+
+    def anchors(key: tuple, rows: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Distinct anchors of a block by share, and whether two of its documents hold them."""
-        found = [np.unique(anchored_spans(t, width)[0]) for t in rows["text"]]
-        every, count = np.unique(np.concatenate(found), return_counts=True)
+        found = [np.unique(anchored_spans(t, width)[0]) for t in rows["text"][~rows["doc_id"].isin(marks["copy"])]]
+        every, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         share = every % np.uint64(shares)
         order = np.argsort(share, kind="stable")
         cuts = np.searchsorted(share[order], np.arange(shares + 1, dtype=np.uint64))
@@ -173,15 +179,19 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
 
     def pieces(rows: pd.DataFrame, wanted: pd.DataFrame) -> tuple[list, dict]:
         """Distinct stretches of a block's text around shared anchors, and where they stand: (document row, first window)."""
-        known = np.unique(np.frombuffer(b"".join(wanted["anchors"]), np.uint64))
+        known = np.unique(np.frombuffer(b"".join(wanted["anchors"].dropna()), np.uint64))
+        whole = rows["doc_id"].isin(wanted["copy"]).to_numpy()
         places: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
         for k, text in enumerate(rows["text"]):
+            if whole[k]:
+                continue
             anchor, first, many = anchored_spans(text, width)
             for i in np.flatnonzero(among(anchor, known)):
                 a, n = int(first[i]), int(many[i])
                 stretch = text[a:a + n + width - 1]
                 places.setdefault((int(anchor[i]), stretch), []).append((k, a))
-        return list(places), places
+        # Rows reach each task in any order; sorted stretches get the same numbers every time.
+        return sorted(places), places
 
     def stretches(key: tuple, rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         keys, places = pieces(rows, wanted)
@@ -203,6 +213,8 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         ids = rows["doc_id"].to_numpy()
         found = dict(zip(firsts["number"], firsts["firsts"]))
         edges = [np.zeros(len(t) + 1, np.int64) for t in rows["text"]]
+        for k in np.flatnonzero(rows["doc_id"].isin(wanted["copy"])):
+            edges[k][0] += len(edges[k]) > width
         for number, piece in enumerate(keys):
             least = np.frombuffer(found[number], np.int64)
             for k, a in places[piece]:
@@ -218,17 +230,18 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         return pd.DataFrame({"doc_id": ids, "n_bytes": [len(t) for t in rows["text"]], "spans": spans, "kept": kept})
 
     by_block = dealt.groupBy("block")
-    listed = by_block.applyInPandas(anchors, "share bigint, block bigint, anchors binary, several binary")
-    wanted = listed.groupBy("share").applyInPandas(shared, "block bigint, anchors binary")
+    listed = by_block.cogroup(copies.groupBy("block")).applyInPandas(
+        anchors, "share bigint, block bigint, anchors binary, several binary")
+    wanted = listed.groupBy("share").applyInPandas(shared, "block bigint, anchors binary") \
+        .unionByName(copies, allowMissingColumns=True)
     texts = by_block.cogroup(wanted.groupBy("block")).applyInPandas(
         stretches, "share bigint, block bigint, number bigint, anchor bigint, stretch binary, doc bigint")
     firsts = texts.groupBy("share").applyInPandas(compare, "block bigint, number bigint, firsts binary")
-    replies = wanted.select("block", "anchors", F.lit(None).cast("bigint").alias("number"), F.lit(None).cast("binary").alias("firsts")) \
-        .union(firsts.select("block", F.lit(None).cast("binary"), "number", "firsts"))
+    replies = wanted.unionByName(firsts, allowMissingColumns=True)
 
     def finish(key: tuple, rows: pd.DataFrame, reply: pd.DataFrame) -> pd.DataFrame:
-        lists = reply["anchors"].notna()
-        return strip(key, rows, reply[lists], reply[~lists].astype({"number": "int64"}))
+        answers = reply["number"].notna()
+        return strip(key, rows, reply[~answers], reply[answers].astype({"number": "int64"}))
 
     return by_block.cogroup(replies.groupBy("block")).applyInPandas(
         finish, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm import arrow
 from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 

@@ -54,15 +54,23 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def common_prefix(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """How many of the next ``width`` bytes agree at positions ``a`` and ``b``: binary search over prefix hashes."""
+    """How many of the next ``width`` bytes agree at positions ``a`` and ``b``: binary search over prefix hashes.
+
+    Most suffixes compared here agree throughout, so that is tried first.
+    """
     scale = textbytes.powers(textbytes.INVERSE, len(prefix))
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), width)
-    while (open_ := low < high).any():
+    from_a, from_b, scale_a, scale_b = prefix[a], prefix[b], scale[a], scale[b]
+    agree = np.full(len(a), width)
+    open_ = np.flatnonzero((prefix[a + width] - from_a) * scale_a != (prefix[b + width] - from_b) * scale_b)
+    a, b, from_a, from_b, scale_a, scale_b = (x[open_] for x in (a, b, from_a, from_b, scale_a, scale_b))
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), width - 1)
+    for _ in range(int(width - 1).bit_length()):
         half = (low + high + 1) // 2
-        same = (prefix[a + half] - prefix[a]) * scale[a] == (prefix[b + half] - prefix[b]) * scale[b]
-        low = np.where(open_ & same, half, low)
-        high = np.where(open_ & ~same, half - 1, high)
-    return low
+        same = (prefix[a + half] - from_a) * scale_a == (prefix[b + half] - from_b) * scale_b
+        low = np.where(same, half, low)
+        high = np.where(same, high, np.maximum(half - 1, low))
+    agree[open_] = low
+    return agree
 
 
 def suffix_order(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
@@ -99,8 +107,8 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, group:
     return order
 
 
-def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, width: int) -> list[np.ndarray]:
-    """For each window of each text, the smallest ``doc`` that has the same window.
+def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, width: int) -> np.ndarray:
+    """For each window of each text, text after text, the smallest ``doc`` that has the same window.
 
     ``anchor`` is the one anchor of all windows of a text.  Only windows with equal
     anchors at equal places need comparing.
@@ -122,14 +130,14 @@ def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, wid
     start, ids = start[order], doc[owner[by_key[order]]]
     fresh = np.ones(len(start), bool)
     near = np.flatnonzero(group[1:] == group[:-1]) + 1
+    strings = np.lib.stride_tricks.sliding_window_view(data, width)
     for at in range(0, len(near), 1 << 18):
         part = near[at:at + (1 << 18)]
-        step = np.arange(width)
-        fresh[part] = (data[start[part][:, None] + step] != data[start[part - 1][:, None] + step]).any(axis=1)
+        fresh[part] = (strings[start[part]] != strings[start[part - 1]]).any(axis=1)
     least = np.minimum.reduceat(ids, np.flatnonzero(fresh))[np.cumsum(fresh) - 1] if len(ids) else ids
     out = np.empty(len(least), np.int64)
     out[by_key[order]] = least
-    return np.split(out, np.cumsum(windows)[:-1])
+    return out
 
 
 def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
@@ -178,18 +186,21 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         return pd.DataFrame({"block": rows["block"], "anchors": [k.tobytes() for k in kept]})
 
     def pieces(rows: pd.DataFrame, wanted: pd.DataFrame) -> tuple[list, dict]:
-        """Distinct stretches of a block's text around shared anchors, and where they stand: (document row, first window)."""
+        """Distinct stretches (anchor, text) of a block around shared anchors, and where they stand: (document row, first window)."""
         known = np.unique(np.frombuffer(b"".join(wanted["anchors"].dropna()), np.uint64))
         whole = rows["doc_id"].isin(wanted["copy"]).to_numpy()
-        places: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
-        for k, text in enumerate(rows["text"]):
+        texts = rows["text"].tolist()
+        places: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+        # In the order of doc_id, so that the first place of a stretch is in its first document.
+        for k in np.argsort(rows["doc_id"].to_numpy(), kind="stable").tolist():
             if whole[k]:
                 continue
+            text = texts[k]
             anchor, first, many = anchored_spans(text, width)
-            for i in np.flatnonzero(among(anchor, known)):
-                a, n = int(first[i]), int(many[i])
-                stretch = text[a:a + n + width - 1]
-                places.setdefault((int(anchor[i]), stretch), []).append((k, a))
+            wanted_here = among(anchor, known)
+            first, end = first[wanted_here], (first + many)[wanted_here] + width - 1
+            for gram, a, b in zip(anchor[wanted_here].tolist(), first.tolist(), end.tolist()):
+                places.setdefault((gram, text[a:b]), []).append((k, a))
         # Rows reach each task in any order; sorted stretches get the same numbers every time.
         return sorted(places), places
 
@@ -198,32 +209,42 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"share": [a % shares for a, _ in keys], "block": key[0], "number": range(len(keys)),
                              "anchor": np.array([a for a, _ in keys], np.uint64).view(np.int64),
-                             "stretch": [s for _, s in keys], "doc": [int(ids[[k for k, _ in places[p]]].min()) for p in keys]})
+                             "stretch": [s for _, s in keys], "doc": ids[[places[p][0][0] for p in keys]]})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """First documents of all windows of each stretch, for its block."""
         distinct = rows.groupby(["anchor", "stretch"], sort=False)
         member = distinct.ngroup().to_numpy()
         least = distinct["doc"].min().reset_index()
-        found = first_documents(list(least["stretch"]), least["anchor"].to_numpy().view(np.uint64), least["doc"].to_numpy(), width)
-        return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [found[i].tobytes() for i in member]})
+        texts = list(least["stretch"])
+        found = first_documents(texts, least["anchor"].to_numpy().view(np.uint64), least["doc"].to_numpy(), width)
+        ends = np.cumsum([8 * (len(t) - width + 1) for t in texts]).tolist()
+        listed = found.tobytes()
+        firsts = [listed[a:b] for a, b in zip([0, *ends], ends)]
+        return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [firsts[i] for i in member.tolist()]})
 
     def strip(key: tuple, rows: pd.DataFrame, wanted: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:
         keys, places = pieces(rows, wanted)
         ids = rows["doc_id"].to_numpy()
         found = dict(zip(firsts["number"], firsts["firsts"]))
-        edges = [np.zeros(len(t) + 1, np.int64) for t in rows["text"]]
-        for k in np.flatnonzero(rows["doc_id"].isin(wanted["copy"])):
-            edges[k][0] += len(edges[k]) > width
+        # Of each document: the stretches in it, as (first window, first documents of its windows).
+        inside: list[list[tuple[int, bytes]]] = [[] for _ in ids]
         for number, piece in enumerate(keys):
-            least = np.frombuffer(found[number], np.int64)
             for k, a in places[piece]:
-                hit = np.flatnonzero(least < ids[k]) + a
-                edges[k][hit] += 1
-                edges[k][hit + width] -= 1
+                inside[k].append((a, found[number]))
+        whole = rows["doc_id"].isin(wanted["copy"]).to_numpy()
         spans, kept = [], []
-        for text, edge in zip(rows["text"], edges):
-            gone = np.cumsum(edge[:-1]) > 0
+        for k, text in enumerate(rows["text"]):
+            gone = np.full(len(text), whole[k] and len(text) >= width)
+            if inside[k]:
+                size = np.array([len(f) // 8 for _, f in inside[k]])
+                skipped = np.array([a for a, _ in inside[k]]) - np.cumsum(size) + size
+                earlier = np.frombuffer(b"".join(f for _, f in inside[k]), np.int64) < ids[k]
+                hit = (np.arange(len(earlier)) + np.repeat(skipped, size))[earlier]
+                edge = np.zeros(len(text) + 1, np.int64)
+                edge[hit] += 1
+                edge[hit + width] -= 1
+                gone = np.cumsum(edge[:-1]) > 0
             turn = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
             spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turn[::2], turn[1::2])])
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())

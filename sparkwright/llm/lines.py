@@ -22,6 +22,7 @@ from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
 MIN_CHARS, LIMIT = 20, 2
+FIRST = -(1 << 63)
 
 
 def line_key(line: str) -> int:
@@ -84,11 +85,11 @@ def _long_lines(text: str | None, least: int) -> list[tuple[int, str]]:
 
 
 def segment_rows(batch_lines: list[str], limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segment hashes of lines and of the substrings that may match them: (line number, hash, is a probe)."""
+    """Hashes of the substrings with which lines may match: (line number, hash, whether it is a segment of the line itself)."""
     sizes = np.array([len(t) for t in batch_lines], np.int64)
     symbols = np.frombuffer("".join(batch_lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     prefix, base = textbytes.prefix_hashes(symbols), np.cumsum(sizes) - sizes
-    owner, found, probe = [], [], []
+    owner, found, own = [], [], []
     every = np.arange(len(sizes))
     parts = limit + 1
     for gap in range(limit + 1):
@@ -106,35 +107,37 @@ def segment_rows(batch_lines: list[str], limit: int) -> tuple[np.ndarray, np.nda
                 tagged = textbytes.mix(spans ^ (length[fits].astype(np.uint64) * np.uint64(2 * parts) + np.uint64(i)))
                 owner.append(every[fits])
                 found.append(tagged)
-                probe.append(np.ones(len(tagged), bool))
-                if not gap and not shift:
-                    owner.append(every[fits])
-                    found.append(tagged)
-                    probe.append(np.zeros(len(tagged), bool))
-    return np.concatenate(owner), np.concatenate(found), np.concatenate(probe)
+                own.append(np.full(len(tagged), not gap and not shift))
+    return np.concatenate(owner), np.concatenate(found), np.concatenate(own)
 
 
 def _segments(docs: DataFrame, least: int, limit: int) -> DataFrame:
+    """Substring hashes of every distinct line, with the smallest doc_id that has the line (a null comes first)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept: dict[int, str] = {}
+            kept: dict[int, tuple[str, int]] = {}
             size = 0
-            for text in batch.column("text").to_pylist():
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                doc = FIRST if doc is None else doc
                 for _, line in _long_lines(text, least):
-                    size += len(line) * (kept.setdefault(line_key(line), line) is line)
+                    key = line_key(line)
+                    size += len(line) * (key not in kept)
+                    kept[key] = (line, min(doc, kept[key][1]) if key in kept else doc)
                 if size > textbytes.PIECE:
                     yield rows(kept)
                     kept, size = {}, 0
             if kept:
                 yield rows(kept)
 
-    def rows(kept: dict[int, str]) -> pa.RecordBatch:
-        owner, found, probe = segment_rows(list(kept.values()), limit)
+    def rows(kept: dict[int, tuple[str, int]]) -> pa.RecordBatch:
+        owner, found, own = segment_rows([line for line, _ in kept.values()], limit)
         keys = np.fromiter(kept, np.int64, len(kept))
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys[owner]), pa.array(probe)],
-                                          names=["segment", "line", "probe"])
+        first = np.array([doc for _, doc in kept.values()], np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys[owner]), pa.array(own), pa.array(first[owner])],
+                                          names=["segment", "line", "own", "doc"])
 
-    return docs.select("text").mapInArrow(run, "segment bigint, line bigint, probe boolean")
+    return docs.select("doc_id", "text").mapInArrow(run, "segment bigint, line bigint, own boolean, doc bigint") \
+        .groupBy("segment", "line", "own").agg(F.min("doc").alias("doc"))
 
 
 def _line_table(docs: DataFrame, least: int, with_text: bool) -> DataFrame:
@@ -152,13 +155,9 @@ def _line_table(docs: DataFrame, least: int, with_text: bool) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, line bigint, content string")
 
 
-def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
-    """Pairs of different lines (keys a < b) that are at most ``limit`` edits apart."""
-    segments = _segments(docs, least, limit).distinct()
-    index, probes = segments.where("not probe"), segments.where("probe")
-    pairs = staged(index.select("segment", F.col("line").alias("a")).join(
-        probes.select("segment", F.col("line").alias("b")), "segment").where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+def _checked(pairs: DataFrame, docs: DataFrame, least: int, limit: int) -> DataFrame:
+    """The pairs (a, b, doc_a, doc_b) whose lines are at most ``limit`` edits apart."""
+    pairs = staged(pairs.where("a != b").distinct(), "line-pairs")
     listed = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = staged(_line_table(docs, least, True).join(listed, "line", "left_semi")
                    .groupBy("line").agg(F.min("content").alias("content")), "line-texts")
@@ -166,10 +165,37 @@ def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) ->
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = [within(x, y, limit) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(close, pa.bool_()))
+
+    return staged(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+                  .select("a", "b", "doc_a", "doc_b", "x", "y")
+                  .mapInArrow(check, "a bigint, b bigint, doc_a bigint, doc_b bigint"), "close-lines")
+
 
-    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b") \
-        .select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
+def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
+    """Pairs (a, b) of different lines at most ``limit`` edits apart, enough to find every line that has an earlier close one.
+
+    Lines that share a segment are first compared with the earliest of them
+    only.  A line close to one from an earlier document is settled; just the
+    others are compared with all earlier lines of the segment.  So thousands of
+    variants of one line don't make all their pairs.
+    """
+    segments = _segments(docs, least, limit).repartition("segment")
+    earliest = segments.groupBy("segment").agg(
+        F.min("line").alias("low"), F.max("line").alias("high"), F.min_by("line", "doc").alias("lead"), F.min("doc").alias("lead_doc"),
+        F.min_by("line", F.when(F.col("own"), F.col("doc"))).alias("own_lead"), F.min(F.when(F.col("own"), F.col("doc"))).alias("own_doc")) \
+        .where("low != high and own_doc is not null").drop("low", "high")
+    met = staged(segments.join(earliest, "segment"), "shared-segments")
+
+    leads = met.selectExpr("own_lead as a", "line as b", "own_doc as doc_a", "doc as doc_b") \
+        .union(met.where("own").selectExpr("lead", "line", "lead_doc", "doc"))
+    close = _checked(leads, docs, least, limit)
+    settled = close.where("doc_a < doc_b").select(F.col("b").alias("line")) \
+        .union(close.where("doc_b < doc_a").select("a")).distinct()
+    later = met.join(settled, "line", "left_anti").select("segment", F.col("line").alias("b"), F.col("doc").alias("doc_b"), F.col("own").alias("own_b"))
+    earlier = met.select("segment", F.col("line").alias("a"), F.col("doc").alias("doc_a"), "own")
+    rest = later.join(earlier, "segment").where("a != b and doc_a <= doc_b and (own or own_b)").select("a", "b", "doc_a", "doc_b")
+    return close.union(_checked(rest.join(close, ["a", "b"], "left_anti"), docs, least, limit)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
@@ -179,7 +205,7 @@ def repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT)
     """
     lines = staged(_line_table(docs, least, False).drop("content"), "lines")
     first = staged(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
-    close = staged(close_lines(docs, least, limit), "close-lines")
+    close = close_lines(docs, least, limit)
     both = close.union(close.select("b", "a")).toDF("line", "other")
     earlier = both.join(first.toDF("other", "first"), "other").groupBy("line").agg(F.min("first").alias("close"))
     known = first.join(earlier, "line", "left").select("line", F.least("first", "close").alias("first"))
@@ -206,7 +232,8 @@ def drop_repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LI
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its repeated lines removed: doc_id, n_lines, n_removed, text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    marked = drop_repeated_lines(docs.withColumn("before", F.size(F.split("text", "\n"))))
-    # A text that loses every line still splits into one empty line.
-    after = F.when(F.col("text") == "", F.when(F.col("before") == 1, F.lit(1)).otherwise(0)).otherwise(F.size(F.split("text", "\n")))
-    return marked.select("doc_id", F.col("before").alias("n_lines"), (F.col("before") - after).alias("n_removed"), "text")
+    lines = F.split("text", "\n")
+    # Only long enough lines can go, so their number before and after tells how many went.
+    long_lines = F.size(F.filter(lines, lambda line: F.char_length(line) >= MIN_CHARS))
+    marked = drop_repeated_lines(docs.withColumn("n_lines", F.size(lines)).withColumn("before", long_lines))
+    return marked.select("doc_id", "n_lines", (F.col("before") - long_lines).alias("n_removed"), "text")

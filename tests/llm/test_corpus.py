@@ -90,6 +90,19 @@ def test_edit_distance_and_repeated_lines(spark):
     assert kept[2] == ("short", 5, "own") and kept[1][0] is None and kept[3][0] == line[1:].upper() and kept[0][0].count("\n") == 2
 
 
+def test_every_close_line_is_found_among_many_variants(spark, tmp_path):
+    rng = random.Random(8)
+    base = "a line of words that many documents share"
+    made = ["".join(rng.choice("xyz") if rng.random() < 0.04 else c for c in base) for _ in range(60)]
+    table(spark, made).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def close(a, b):
+        return sum(x != y for x, y in zip(a, b)) <= 2 or lines.within(a, b, 2)
+
+    got = {r.doc_id: r.n_removed for r in lines.deduplicated_lines(spark, str(tmp_path)).collect()}
+    assert got == {k: int(any(close(m, made[i]) for i in range(k))) for k, m in enumerate(made)}
+
+
 def test_packing_is_gapless_and_tight(spark, texts):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = packing.pack_documents(table(spark, texts), vocabulary, 256, with_ids=True).collect()

@@ -55,7 +55,7 @@ def purge_latest_partitions(spark: SparkSession, table: str, today: str | _dt.da
     end = _dt.date.fromisoformat(str(today))
     start = end - _dt.timedelta(days=lookback)
     values = [v for v in catalog.partition_values(spark, table, "key_date")
-              if start <= _dt.date.fromisoformat(v) <= end]
+              if v is not None and start <= _dt.date.fromisoformat(v) <= end]
     rows = (spark.table(table).where(F.col("key_date").cast("date").between(F.lit(start), F.lit(end)))
             .groupBy(F.col("key_date").cast("date").alias("key_date")).agg(F.count("*").alias("n_rows")).collect())
     listed = spark.createDataFrame(rows, "key_date date, n_rows bigint")

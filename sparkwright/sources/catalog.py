@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How the Hive catalog and the in-memory one write a null partition value.
+NULL_PARTITION = ("__HIVE_DEFAULT_PARTITION__", "null")
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -67,14 +69,14 @@ def read_shards(spark: SparkSession, database: str, pattern: str, suffix_column:
     return out
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
-    """Values of one partition column of a partitioned catalog table (metadata only)."""
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str | None]:
+    """Values of one partition column of a partitioned catalog table (metadata only); None for the null partition."""
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         for part in row[0].split("/"):
             k, _, v = part.partition("=")
             if k == column:
-                out.append(v)
+                out.append(None if v in NULL_PARTITION else v)
     return out
 
 

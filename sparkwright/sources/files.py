@@ -12,10 +12,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def plain_path(path: Column) -> Column:
+    """A file's path as it is on storage; Spark's file metadata gives it URL-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str, relative_to: str | None = None,
                max_broadcast_splits: int = 2_000_000) -> DataFrame:
     """Read text files as ``(file_name, line_no, value)`` rows.
@@ -41,7 +46,7 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None,
     # so the raw lines are numbered where they were read instead of being shuffled
     side = F.broadcast(offsets) if offsets.count() <= max_broadcast_splits else offsets
     numbered = raw.join(side, ["_path", "_block"])
-    name = F.col("_path")
+    name = plain_path(F.col("_path"))
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"
         name = F.regexp_replace(name, r"^file:", "")

@@ -38,7 +38,9 @@ def _record_commit(spark: SparkSession, root: str, run: str) -> None:
     """Add an empty marker ``<seq>-<run>`` after the run's data is committed."""
     fs, _ = _hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    seq = len(_commit_names(spark, root))
+    names = _commit_names(spark, root)
+    # One more than the last number, not the number of markers: old markers may have been pruned.
+    seq = int(names[-1].split("-", 1)[0]) + 1 if names else 0
     marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{seq:010d}-{run}")
     fs.create(marker, False).close()
 

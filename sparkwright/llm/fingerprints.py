@@ -28,15 +28,19 @@ def term_hashes(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least: float = 0.001, most: float = 0.2) -> DataFrame:
-    """Hashes (``term``) of the terms that occur in a share of ``least`` to ``most`` of all documents.
+    """Hashes (``term``) of the terms that occur in a share of ``least`` to ``most`` of all distinct texts.
 
-    Every document adds its distinct terms once, so there can be no more than
+    Copies count once, or the terms of a text that much of the corpus repeats
+    would all pass for everyday words.  Every text adds its distinct terms once, so there can be no more than
     their mean number divided by ``least``: the lexicon doesn't grow with the
     corpus and may be broadcast.
     """
-    documents = docs.count()
-    counts = docs.select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n").between(least * documents, most * documents)).select("term")
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(F.sha2(text, 256).alias("digest"), text.alias("text"))
+    texts = keyed.select("digest").distinct().count()
+    counts = keyed.dropDuplicates(["digest"]).select(F.explode(term_hashes(F.col("text"))).alias("term")) \
+        .groupBy("term").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n").between(least * texts, most * texts)).select("term")
 
 
 def fingerprint(terms: Column, every: Column) -> Column:

@@ -171,6 +171,13 @@ def test_fingerprints_of_edits(spark, texts):
     assert got[6].fingerprint == got[25].fingerprint and 0 <= got[6].near_next <= got[6].near_edited <= 1
 
 
+def test_fingerprints_of_a_text_that_much_of_the_corpus_repeats(spark):
+    hot = " ".join(f"common{k}" for k in range(80))
+    docs = table(spark, [hot] * 20 + [" ".join(f"own{i}x{k}" for k in range(30)) for i in range(30)])
+    got = fingerprints.document_fingerprints(docs, fingerprints.lexicon(docs)).where("doc_id < 20").collect()
+    assert len(got) == 20 and all(r.near_edited > 0 for r in got)
+
+
 def test_classifiers_on_held_out_rows(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
     for scores, label, share in ((quality.quality_scores, "quality", 0.95), (toxicity.toxicity_scores, "toxic", 0.85)):

@@ -10,7 +10,6 @@ within their length.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,19 +23,15 @@ from pyspark.sql import functions as F
 from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
-#: How the byte-level vocabulary splits text before merging: contractions, words, numbers, marks, white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str):
-    """Byte-pair encoder for a file of base64 tokens and ranks, loaded once per process."""
-    import tiktoken
+    """Tokenizer of a vocabulary file, with its added tokens; loaded once per process."""
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer.from_file(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, with_ids: bool = False) -> DataFrame:
@@ -50,11 +45,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, with_ids: bool
               ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode = encoder(vocabulary).encode
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
+                ids = np.array([*encode(text or "", add_special_tokens=False).ids, SEPARATOR], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b])[:len(fields)])
@@ -178,10 +173,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
                    with_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack documents: one row per piece with its sequence and offset.
 
-    ``vocabulary`` is a file of base64 tokens and ranks; by default the
+    ``vocabulary`` is a tokenizer file in JSON; by default the
     50,000-token byte-level one in the folder that TOKENIZER_DIR names.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(staged(token_pieces(docs, path, capacity, with_ids), "pieces"), capacity)
 
 

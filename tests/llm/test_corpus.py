@@ -104,7 +104,7 @@ def test_every_close_line_is_found_among_many_variants(spark, tmp_path):
 
 
 def test_packing_is_gapless_and_tight(spark, texts):
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_documents(table(spark, texts), vocabulary, 256, with_ids=True).collect()
     used = collections.defaultdict(list)
     for r in rows:
@@ -124,6 +124,15 @@ def test_packing_is_gapless_and_tight(spark, texts):
         assert encode.decode(ids[:-1]) == (t or "") and ids[-1] == 0
 
 
+def test_added_tokens_and_very_long_white_space(spark):
+    # Both texts are made up for the test.
+    rows = packing.pack_documents(table(spark, ["one<|endoftext|>two", " " * 1_000_000 + "end"]), with_ids=True).collect()
+    ids = {i: [x for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece) for x in r.ids] for i in (0, 1)}
+    assert ids[0][1:-2] == [50256] and len(ids[0]) == 4
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert packing.encoder(path).decode(ids[1][:-1]) == " " * 1_000_000 + "end"
+
+
 def test_plan_packs_every_piece():
     rng = np.random.default_rng(1)
     counts = np.bincount(rng.integers(1, 101, 3000), minlength=101)

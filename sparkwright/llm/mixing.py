@@ -2,7 +2,7 @@
 
 Token counts per (source, language, topic) cell are raked: the weights are
 scaled to each set of target totals in turn, over and over, until all fit
-(iterative proportional fitting).  The weights then become keep probabilities,
+(iterative proportional fitting), with no cell above the tokens it has.  The weights then become keep probabilities,
 and documents are sampled by a hash of their key, so a retry keeps the same ones.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sparkwright.functions.sampling import key_uniform
 from sparkwright.llm import arrow, textbytes
@@ -69,56 +71,78 @@ def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
     return shares.select(column, (F.col("_n") / F.lit(total)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 30) -> DataFrame:
-    """Fit cell weights to target shares: ``cells`` (one row per cell, with ``tokens``) gains ``share``.
+def scale_to(tokens: np.ndarray, weights: np.ndarray, value: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Scale the weights of the cells of each value by one factor, so that they sum to ``wanted``.
 
-    ``targets`` maps a column of ``cells`` to a table of its values and their
-    ``target`` shares, which sum to one.  Rounds end when every share is within ``tolerance`` of its
-    target, relatively.  Targets that contradict the empty cells can't all be
-    met; rounds then end once the largest error stops falling, or after
-    ``max_rounds``.  Null counts as a value of its own.
+    A cell counts with its tokens at most: those that reach them are held there, and
+    the others make up for it.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = staged(cells.withColumn("share", F.col("tokens") / F.lit(float(total))), "cells")
-    before = float("inf")
-    for _ in range(max_rounds):
-        errors = []
-        for column, target in targets.items():
-            goal = target.select(F.col(column).alias("_value"), "target")
-            now = fitted.groupBy(column).agg(F.sum("share").alias("_now")).withColumnRenamed(column, "_key")
-            factor = now.join(goal, F.col("_key").eqNullSafe(F.col("_value"))).where("_now > 0") \
-                .select("_key", (F.col("target") / F.col("_now")).alias("_factor"))
-            fitted = fitted.join(factor, fitted[column].eqNullSafe(factor["_key"]), "left") \
-                .withColumn("share", F.col("share") * F.coalesce("_factor", F.lit(0.0))) \
-                .withColumn(f"_error_{column}", F.abs(F.coalesce("_factor", F.lit(1.0)) - 1)).drop("_key", "_factor")
-            errors.append(f"_error_{column}")
-        fitted = staged(fitted, "cells")
-        worst = fitted.agg(F.max(F.greatest(*errors) if len(errors) > 1 else F.col(errors[0]))).first()[0] or 0.0
-        fitted = fitted.drop(*errors)
-        if worst <= tolerance or worst > 0.9 * before:
+    full_at = tokens / weights
+    order = np.lexsort((full_at, value))
+    v, t, w, full_at = value[order], tokens[order], weights[order], full_at[order]
+    first = np.searchsorted(v, np.arange(len(wanted)))
+    held, passed = np.cumsum(t) - t, np.cumsum(w) - w
+    held, passed = held - held[first][v], passed - passed[first][v]
+    free = np.maximum(np.bincount(v, w, len(wanted))[v] - passed, w)
+    short = np.bincount(v, held + full_at * free < wanted[v] * (1 - 1e-12), len(wanted)).astype(np.int64)
+    at = first + np.minimum(short, np.bincount(v, minlength=len(wanted)) - 1)
+    factor = np.minimum((wanted - held[at]) / free[at], full_at[at])
+    return weights * factor[value]
+
+
+def fit(tokens: np.ndarray, values: list[np.ndarray], goals: list[np.ndarray], total: float,
+        tolerance: float, max_rounds: int) -> tuple[np.ndarray, float]:
+    """Tokens to keep of each cell, ``total`` in all, and the largest relative error of a share."""
+    weights, best, least = tokens * (total / tokens.sum()), tokens, np.inf
+    for done in range(max_rounds):
+        for value, goal in zip(values, goals):
+            weights = np.clip(scale_to(tokens, weights, value, goal * total), tokens * 1e-100, tokens * 1e100)
+        kept = np.minimum(weights, tokens)
+        error = max(np.abs(np.bincount(v, kept, len(g)) / (g * total) - 1).max() for v, g in zip(values, goals))
+        if error < least:
+            best, least = kept, error
+        if error <= tolerance:
             break
-        before = worst
-    return fitted
+    return best, float(least)
 
 
-def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
-    """Turn fitted shares into keep probabilities that retain ``keep`` of all tokens.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 300,
+         keep: float = 0.0) -> DataFrame:
+    """Fit cells to target shares: ``cells`` (one row per cell, with ``tokens`` above 0) gains ``share`` and ``probability``.
 
-    A cell can't give more tokens than it has, so probabilities end at one; the
-    common factor is searched so that the expected total still fits.
+    ``targets`` maps a column of ``cells`` to a table of its values and their
+    ``target`` shares, which sum to one.  The probabilities keep the share ``keep`` of all
+    tokens.  No cell can give more tokens than it has: full cells are held at probability
+    one while the others are fitted again, and if the targets can't be met that way, fewer
+    tokens are kept, as many as the targets allow.  Targets that contradict the empty cells can't all be
+    met at any size; the fit with the smallest error counts then.  Null counts as a value of its own.
+    The cells, one for each combination of values, are fitted in the driver's memory.
     """
-    ratio = F.when(F.col("tokens") > 0, F.col("share") / F.col("tokens")).otherwise(0.0)
-    cells = cells.withColumn("_ratio", ratio)
-    total, largest, least = cells.agg(F.sum("tokens"), F.max("_ratio"), F.min(F.when(F.col("_ratio") > 0, F.col("_ratio")))).first()
-    if not total or not largest:
-        return cells.withColumn("probability", F.lit(keep)).drop("_ratio")
-    low, high = keep / largest * 1e-3, 1.0 / least
-    for _ in range(4):
-        grid = np.geomspace(low, high, 24)
-        sums = cells.agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("_ratio") * float(g))) for g in grid]).first()
-        above = next((i for i, s in enumerate(sums) if s >= keep * total), len(grid) - 1)
-        low, high = grid[max(above - 1, 0)], grid[above]
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("_ratio") * float(high))).drop("_ratio")
+    table = cells.toArrow()
+    tokens = table["tokens"].to_numpy().astype(float)
+    values, goals = [], []
+    for column, target in targets.items():
+        coded = table[column].combine_chunks().dictionary_encode(null_encoding="encode")
+        shares = {r[0]: r[1] for r in target.select(column, "target").collect()}
+        values.append(coded.indices.to_numpy())
+        goals.append(np.array([shares[v] for v in coded.dictionary.to_pylist()]))
+    share = probability = tokens
+    if len(tokens):
+        every = tokens.sum()
+        # So few tokens that no cell is ever full: the error that the targets themselves leave.
+        kept, error = fit(tokens, values, goals, every * 1e-9, tolerance, max_rounds)
+        allowed, low, high = max(tolerance, 1.05 * error), 1e-9, keep
+        while high > low * 1.005:
+            now = high if high == keep else (low * high) ** 0.5
+            found, error = fit(tokens, values, goals, every * now, allowed, max_rounds)
+            if error <= allowed:
+                kept, low = found, now
+            else:
+                high = min(now, high * (1 - 1e-12))
+        share, probability = kept / kept.sum(), kept / tokens
+    fitted = table.append_column("share", pa.array(share)).append_column("probability", pa.array(probability))
+    schema = StructType([*cells.schema.fields, StructField("share", DoubleType()), StructField("probability", DoubleType())])
+    return staged(cells.sparkSession.createDataFrame(fitted, schema), "cells")
 
 
 def mix(docs: DataFrame, keep: float = 0.5, powers: tuple[float, float, float] = (0.5, 0.7, 0.3), topics: int = 8,
@@ -126,14 +150,14 @@ def mix(docs: DataFrame, keep: float = 0.5, powers: tuple[float, float, float] =
     """Add a sampling decision to documents: ``_topic``, ``_tokens``, ``_probability`` and ``_kept``.
 
     The target shares temper the present ones by ``powers`` (1 keeps them, 0
-    makes all equal) for source, language and topic, and about ``keep`` of all tokens
-    stay.  Documents without words carry no tokens and are kept with
+    makes all equal) for source, language and topic, and ``keep`` of all tokens
+    stay, or fewer if some value has too few for its target.  Documents without words carry no tokens and are kept with
     probability ``keep``.  A null source or language is a value of its own.
     """
     described = with_topics(docs, topics)
     cells = staged(described.where("_tokens > 0").groupBy(*MARGINALS).agg(F.sum("_tokens").alias("tokens")), "cells")
     targets = {c: staged(tempered_targets(cells, c, p), "targets") for c, p in zip(MARGINALS, powers)}
-    fitted = keep_probabilities(rake(cells, targets), keep).select(
+    fitted = rake(cells, targets, keep=keep).select(
         *[F.col(c).alias(f"_cell_{c}") for c in MARGINALS], F.col("probability").alias("_fitted"))
     same = [described[c].eqNullSafe(fitted[f"_cell_{c}"]) for c in MARGINALS]
     probability = F.when(F.col("_tokens") > 0, F.col("_fitted")).otherwise(keep)

@@ -207,6 +207,18 @@ def test_mixture_meets_its_targets(spark):
     assert fitted.groupby("s").share.sum().to_dict() == pytest.approx({"a": .5, "b": .4}, rel=2e-3)
 
 
+def test_sample_meets_its_targets_where_cells_run_out(spark):
+    cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 300), ("b", "x", 30), ("b", "y", 200)], "s string, l string, tokens bigint")
+    targets = {"s": spark.createDataFrame([("a", .6), ("b", .4)], "s string, target double"),
+               "l": spark.createDataFrame([("x", .6), ("y", .4)], "l string, target double")}
+    for keep, expected in ((0.2, 0.2), (0.5, 230 / 0.4 / 1430)):
+        got = mixing.rake(cells, targets, keep=keep).toPandas()
+        got["kept"] = got.tokens * got.probability
+        assert got.probability.max() <= 1 and got.kept.sum() / 1430 == pytest.approx(expected, rel=0.02)
+        for column, first in (("s", "a"), ("l", "x")):
+            assert got[got[column] == first].kept.sum() / got.kept.sum() == pytest.approx(0.6, rel=0.011)
+
+
 @pytest.mark.parametrize("rows", [[], [None, "", "x", "x"]])
 def test_empty_tables_and_texts(spark, rows):
     """Nothing fails, every document gets its row, and clashing columns stay as they were."""

@@ -8,6 +8,8 @@ and documents are sampled by a hash of their key, so a retry keeps the same ones
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +23,101 @@ from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
 TOPIC_BITS = 12
+#: Steps that a weight of one is counted in.
+STEPS = (1 << 16) - 1
 MARGINALS = ("source", "lang", "_topic")
 
 
-def topic_vector(hashes: np.ndarray) -> np.ndarray:
-    """Unit vector of damped word counts, words hashed to ``2**TOPIC_BITS`` places."""
-    counts = np.bincount((hashes >> np.uint64(64 - TOPIC_BITS)).astype(np.int64), minlength=1 << TOPIC_BITS)
-    vector = np.log1p(counts).astype(np.float32)
-    return vector / max(float(np.linalg.norm(vector)), 1e-9)
-
-
-def topic_centres(docs: DataFrame, topics: int, max_docs: int = 2000, rounds: int = 15) -> np.ndarray:
-    """Cluster at most ``max_docs`` documents (smallest key hashes) into topics by spherical k-means."""
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct() \
-        .orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(max_docs)
-    sample = arrow.with_columns(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
-        lambda texts: [[topic_vector(textbytes.words(t)[0]).astype(np.float16).tobytes() for t in texts]], "vector binary")
-    rows = [r.vector for r in sample.select("doc_id", "vector").orderBy("doc_id").toLocalIterator()]
-    if not rows:
-        return np.zeros((1, 1 << TOPIC_BITS), np.float32)
-    vectors = np.stack([np.frombuffer(r, np.float16) for r in rows]).astype(np.float32)
-    centres = vectors[:: max(1, len(vectors) // topics)][:topics].copy()
+def topic_words(text: bytes) -> tuple[bytes, bytes, int]:
+    """Unit vector of damped word counts, and the number of words.
+
+    Words are hashed to ``2**TOPIC_BITS`` places.  Only places that occur are listed, and
+    then their weights in whole steps, so that sums of vectors don't depend on their order.
+    """
+    hashes, _ = textbytes.words(text)
+    places, counts = np.unique(hashes >> np.uint64(64 - TOPIC_BITS), return_counts=True)
+    weights = np.log1p(counts)
+    weights = np.rint(weights / max(float(np.linalg.norm(weights)), 1e-9) * STEPS)
+    return places.astype("<u2").tobytes(), weights.astype("<u2").tobytes(), len(hashes)
+
+
+def likeness(centres: np.ndarray, places: list[bytes], weights: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cosine of each vector (none empty) with each centre; also owner, place and weight of all listed places."""
+    size = np.array([len(p) // 2 for p in places])
+    place, weight = (np.frombuffer(b"".join(x), "<u2").astype(np.int64) for x in (places, weights))
+    start = np.cumsum(size) - size
+    share = weight / STEPS
+    cosines = np.stack([np.add.reduceat(c[place] * share, start) for c in centres], axis=1)
+    return cosines, np.repeat(np.arange(len(size)), size), place, weight
+
+
+def first_centres(vectors: DataFrame, topics: int) -> np.ndarray:
+    """Up to ``topics`` different vectors, each drawn with a chance that grows with its distance from those before it."""
+    centres = np.zeros((0, 1 << TOPIC_BITS))
+    for _ in range(topics):
+        known = centres
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                digests, places, weights = (c.to_pylist() for c in batch.columns)
+                if not digests:
+                    continue
+                far = np.ones(len(digests))
+                if len(known):
+                    far = 1 - likeness(known, places, weights)[0].max(axis=1)
+                luck = np.array([int.from_bytes(d[:6], "big") + 1 for d in digests]) / (2 ** 48 + 1)
+                # Vectors equal to a centre differ from it by rounding alone.
+                turn = np.where(far > 1e-3, -np.log(luck) / np.maximum(far, 1e-3), np.inf)
+                k = int(turn.argmin())
+                if turn[k] < np.inf:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([turn[k]]), *(pa.array([x[k]], pa.binary()) for x in (digests, places, weights))],
+                        names=["turn", "digest", "places", "weights"])
+
+        drawn = vectors.mapInArrow(draw, "turn double, digest binary, places binary, weights binary") \
+            .orderBy("turn", "digest").limit(1).collect()
+        if not drawn:
+            break
+        centre = np.zeros((1, 1 << TOPIC_BITS))
+        centre[0, np.frombuffer(drawn[0].places, "<u2")] = np.frombuffer(drawn[0].weights, "<u2")
+        centres = np.concatenate([centres, centre / np.linalg.norm(centre)])
+    return centres
+
+
+def topic_centres(docs: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
+    """Cluster all distinct texts into topics by spherical k-means; each round sums the vectors of every cluster."""
+    def compute(texts: list[bytes]) -> list:
+        return [[hashlib.blake2b(t, digest_size=16).digest() for t in texts], *list(zip(*map(topic_words, texts)))[:2]] \
+            if texts else [[], [], []]
+
+    vectors = staged(arrow.with_columns(docs.select("text"), compute, "digest binary, places binary, weights binary")
+                     .where("octet_length(places) > 0").groupBy("digest")
+                     .agg(F.min(F.struct("places", "weights")).alias("v")).select("digest", "v.*"), "topic-vectors")
+    centres = first_centres(vectors, topics)
+    if not len(centres):
+        return np.zeros((1, 1 << TOPIC_BITS))
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        for k in range(len(centres)):
-            if (nearest == k).any():
-                total = vectors[nearest == k].sum(axis=0)
-                centres[k] = total / max(float(np.linalg.norm(total)), 1e-9)
+        known = centres
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(known.size, np.int64)
+            for batch in batches:
+                if batch.num_rows:
+                    cosines, owner, place, weight = likeness(known, *(c.to_pylist() for c in batch.columns))
+                    at = cosines.argmax(axis=1)[owner] << TOPIC_BITS | place
+                    total += np.bincount(at, weight, known.size).astype(np.int64)
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "total"])
+
+        found = vectors.select("places", "weights").mapInArrow(sums, "at bigint, total bigint") \
+            .groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+        summed = np.zeros(known.size)
+        summed[found["at"].to_numpy()] = found["total"].to_numpy()
+        summed = summed.reshape(known.shape)
+        length = np.linalg.norm(summed, axis=1, keepdims=True)
+        centres = np.where(length > 0, summed / np.maximum(length, 1), known)
+        if np.array_equal(centres, known):
+            break
     return centres
 
 
@@ -57,8 +126,11 @@ def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     centres = docs.sparkSession.sparkContext.broadcast(topic_centres(docs, topics))
 
     def compute(texts: list[bytes]) -> list:
-        found = [textbytes.words(t)[0] for t in texts]
-        return [[int((centres.value @ topic_vector(h)).argmax()) for h in found], [len(h) for h in found]]
+        found = [topic_words(t) for t in texts]
+        topic = np.zeros(len(texts), np.int64)
+        if filled := [k for k, (_, _, n) in enumerate(found) if n]:
+            topic[filled] = likeness(centres.value, *([found[k][i] for k in filled] for i in (0, 1)))[0].argmax(axis=1)
+        return [topic, [n for _, _, n in found]]
 
     return arrow.with_columns(docs, compute, "_topic int, _tokens bigint")
 

@@ -207,6 +207,15 @@ def test_mixture_meets_its_targets(spark):
     assert fitted.groupby("s").share.sum().to_dict() == pytest.approx({"a": .5, "b": .4}, rel=2e-3)
 
 
+def test_topics_are_learned_from_distinct_texts(spark):
+    """A text on a third of the rows takes one topic, and each group of texts with words of its own another."""
+    groups = [[" ".join(f"g{g}w{(i + k) % 12}" for k in range(9)) for i in range(12)] for g in range(7)]
+    docs = table(spark, ["the one text that very many rows repeat"] * 42 + [t for g in groups for t in g])
+    assert len(mixing.topic_centres(docs, 8)) == 8
+    topics = [r._topic for r in mixing.with_topics(docs).orderBy("doc_id").collect()]
+    assert len(set(topics[:42])) == 1 and len(set(topics)) == 8
+
+
 def test_sample_meets_its_targets_where_cells_run_out(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 300), ("b", "x", 30), ("b", "y", 200)], "s string, l string, tokens bigint")
     targets = {"s": spark.createDataFrame([("a", .6), ("b", .4)], "s string, target double"),

@@ -131,12 +131,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 75, min_dep
     most promising candidate; of the other candidates only those that
     would still join two groups are looked at.  Null or empty texts are linked
     with nothing.  ``component_id`` is the smallest doc_id of the group, and
-    that document is the one ``kept``.
+    that document is the one ``kept``.  Rows with a null doc_id are all kept, since nothing tells them apart.
     """
     signed = staged(signatures(docs, words), "signatures")
     sets = signed.where("digest is not null").groupBy("digest") \
         .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id"))
-    pairs = staged(neighbours(sets.select("doc_id", "signature"), min_depth, reach), "candidates")
+    pairs = staged(neighbours(sets.where("doc_id is not null").select("doc_id", "signature"), min_depth, reach), "candidates")
     listed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     # Sorted and merged at every size: the candidates grow with the corpus and can't be counted on to fit a broadcast.
     texts = staged(docs.select("doc_id", "text").join(listed.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
@@ -156,7 +156,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 75, min_dep
         .select("digest", F.coalesce("component", "node").alias("component_id"))
     joined = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +165,9 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each near-copy group, with all its columns: the one with the smallest doc_id."""
+    """One document of each near-copy group, with all its columns: the one with the smallest doc_id.
+
+    Rows with a null doc_id all stay.
+    """
     kept = near_copy_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

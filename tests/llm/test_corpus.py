@@ -53,6 +53,14 @@ def test_near_copies_against_all_pairs(spark, texts):
     assert left.columns == table(spark, []).columns and left.count() == len(set(group))
 
 
+def test_documents_without_an_id_stay(spark):
+    text = "a text of some words that stands in the table more than once"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "words of its own"), (None, "words of its own")],
+                                 "doc_id bigint, text string")
+    assert sorted(r.doc_id or 0 for r in near_copies.drop_near_copies(docs).collect()) == [0, 0, 0, 1]
+    assert near_copies.near_copy_groups(docs).where("kept").count() == 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 2), (2, 2)], "a bigint, b bigint")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 10 for i in range(10, 61)}, 2: 2, 3: 2}

@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents, each with its sequence and its place there."""
-    return packing.pack_documents(docs)
+    """Token pieces of the documents, each with its token ids, its sequence and its place there."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparkwright.llm import (boilerplate, fingerprints, labelled, language, lines, mixing, near_copies, packing, quality,
                              repeats, textbytes, toxicity)
 from sparkwright.llm.components import components
@@ -132,6 +133,11 @@ def test_packing_is_gapless_and_tight(spark, texts):
         assert encode.decode(ids[:-1]) == (t or "") and ids[-1] == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark, texts):
+    rows = corpus_pipeline.pack(spark, table(spark, texts), "").collect()
+    assert rows and all(len(r.ids) == r.length for r in rows)
+
+
 def test_added_tokens_and_very_long_white_space(spark):
     # Both texts are made up for the test.
     rows = packing.pack_documents(table(spark, ["one<|endoftext|>two", " " * 1_000_000 + "end"]), with_ids=True).collect()

@@ -10,6 +10,7 @@ equal is checked byte by byte.
 
 from __future__ import annotations
 
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -163,11 +164,17 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
     digests = dealt.select("block", "doc_id", F.sha2("text", 256).alias("digest"))
     first_copies = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(first_copies, "digest").where("doc_id > first") \
-        .select(F.col("block").alias("block"), F.col("doc_id").alias("copy"))
+        .select(F.col("block").alias("block"), F.concat_ws(":", "doc_id", "digest").alias("copy"))
+
+    def copied(rows: pd.DataFrame, marks: pd.DataFrame) -> np.ndarray:
+        """Which rows are whole copies: known by doc_id and digest together, since texts may share a doc_id."""
+        known = set(marks["copy"].dropna())
+        return np.array([bool(known) and f"{i}:{hashlib.sha256(t).hexdigest()}" in known
+                         for i, t in zip(rows["doc_id"], rows["text"])], bool)
 
     def anchors(key: tuple, rows: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Distinct anchors of a block by share, and whether two of its documents hold them."""
-        found = [np.unique(anchored_spans(t, width)[0]) for t in rows["text"][~rows["doc_id"].isin(marks["copy"])]]
+        found = [np.unique(anchored_spans(t, width)[0]) for t in rows["text"][~copied(rows, marks)]]
         every, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         share = every % np.uint64(shares)
         order = np.argsort(share, kind="stable")
@@ -188,7 +195,7 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
     def pieces(rows: pd.DataFrame, wanted: pd.DataFrame) -> tuple[list, dict]:
         """Distinct stretches (anchor, text) of a block around shared anchors, and where they stand: (document row, first window)."""
         known = np.unique(np.frombuffer(b"".join(wanted["anchors"].dropna()), np.uint64))
-        whole = rows["doc_id"].isin(wanted["copy"]).to_numpy()
+        whole = copied(rows, wanted)
         texts = rows["text"].tolist()
         places: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
         # In the order of doc_id, so that the first place of a stretch is in its first document.
@@ -232,7 +239,7 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
         for number, piece in enumerate(keys):
             for k, a in places[piece]:
                 inside[k].append((a, found[number]))
-        whole = rows["doc_id"].isin(wanted["copy"]).to_numpy()
+        whole = copied(rows, wanted)
         spans, kept = [], []
         for k, text in enumerate(rows["text"]):
             gone = np.full(len(text), whole[k] and len(text) >= width)

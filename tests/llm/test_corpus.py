@@ -82,6 +82,13 @@ def test_repeated_passages_against_brute_force(spark, texts):
     assert got == expected
 
 
+def test_a_copy_that_shares_its_doc_id_with_another_text(spark):
+    one, other = ("".join(f"{w} {k} " for k in range(30)) for w in ("first", "second"))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, other)], "doc_id bigint, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.strip_repeats(docs).collect())
+    assert got == [(1, one), (2, ""), (2, other)]
+
+
 def test_edit_distance_and_repeated_lines(spark):
     rng = random.Random(5)
     for _ in range(2000):

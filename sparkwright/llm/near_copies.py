@@ -3,10 +3,13 @@
 Every distinct set of word shingles gets a signature of several trees, each a
 sequence of min-hashes.  Each tree is one sorted order of all signatures;
 documents that stand close together there and share a long enough common prefix
-are candidates.  In crowded regions the neighbours share deeper prefixes, in
-sparse ones shallow prefixes are enough, so the depth adapts by itself and no
-group is ever expanded into all its pairs.  Candidates are confirmed on their
-full shingle sets, and confirmed links are joined into components.
+are candidates.  Candidates are confirmed on their full shingle sets, and
+confirmed links are joined into components.
+
+Where more documents share a prefix than stand close together, and they are not
+yet one group, all of them outside the largest group are compared with all
+others.  So every two documents with a common prefix in any tree are either
+compared or already in one group.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from sparkwright.session import read_table
 
 TREES, DEPTH = 16, 8
 LABEL_BYTES = 2 * DEPTH
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
+SALTS = 16
 _MULTIPLIERS = textbytes.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -122,20 +127,104 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share.
+
+    Shingles are numbered by the first set that holds them, so those of one
+    slice stand in few sets unless they are common, and the products stay small.
+    """
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, first, column, count = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    rank = np.empty(len(first), np.int64)
+    rank[np.argsort(first)] = np.arange(len(first))
+    several = count[column] > 1
+    owner, column = owner[several], rank[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    width = 1024
+    cuts = np.searchsorted(column, np.arange(0, column[-1] + 1 + width, width)) if len(column) else [0]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        rows, at = np.unique(owner[start:end], return_inverse=True)
+        held = np.zeros((len(rows), width), np.float32)
+        held[at, column[start:end] % width] = 1
+        shared[np.ix_(rows, rows)] += held @ held.T
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the same rows as all true cells of a symmetric matrix, fewer than it has rows."""
+    links: list[tuple[int, int]] = []
+    unseen = np.ones(len(alike), bool)
+    for root in range(len(alike)):
+        front = [root] if unseen[root] else []
+        unseen[root] = False
+        while front:
+            at = front.pop()
+            reached = np.flatnonzero(alike[at] & unseen).tolist()
+            unseen[reached] = False
+            links += [(at, r) for r in reached]
+            front += reached
+    return links
+
+
+def crowd_links(sets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, min_depth: int,
+                reach: int) -> DataFrame:
+    """Confirmed links (a, b) among documents that share a prefix with more others than ``neighbours`` compares.
+
+    ``sets`` has doc_id, n_shingles and signature, ``groups`` the groups known so
+    far.  The documents of a prefix are dealt into blocks, those of its largest
+    group apart from the others; every two blocks meet in one task, except two of the largest group.
+    """
+    prefixes = F.array(*[F.substring("signature", 1 + t * LABEL_BYTES, 2 * min_depth) for t in range(TREES)])
+    rows = staged(sets.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
+        F.posexplode(prefixes).alias("tree", "prefix")), "prefixes")
+
+    def blocks(n_rows, n_shingles):
+        return F.ceil(F.greatest(n_rows / BLOCK_ROWS, n_shingles / BLOCK_SHINGLES)).cast("int")
+
+    crowds = rows.groupBy("tree", "prefix", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")) \
+        .groupBy("tree", "prefix").agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")) \
+        .where((F.col("n") > reach + 1) & (F.col("n") > F.col("main.n"))) \
+        .select("tree", "prefix", F.col("main.component").alias("main"), blocks(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
+                blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("other_blocks"))
+    # A prefix may hold a large share of all rows, so its rows are joined in several parts.
+    crowds = staged(crowds, "crowds").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    members = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(crowds, ["tree", "prefix", "salt"])
+    dealt = F.xxhash64("doc_id")
+    in_main = F.col("component") == F.col("main")
+    block = F.when(in_main, F.col("other_blocks") + F.pmod(dealt, "main_blocks")).otherwise(F.pmod(dealt, "other_blocks"))
+    last = F.col("other_blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    met = members.select("doc_id", "tree", "prefix", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")) \
+        .where("block != other") \
+        .select("doc_id", "tree", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_pylist()
+        found = [textbytes.shingles(lower_ascii(t), words) for t in arrow.utf8(table.column("text"))]
+        shared, n = overlaps(found), np.array([len(s) for s in found])
+        links = spanning_links(100 * shared.astype(np.int64) >= percent * (n[:, None] + n - shared.astype(np.int64)))
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    return met.join(texts.hint("merge"), "doc_id").groupBy("tree", "prefix", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 75, min_depth: int = 3,
                      reach: int = 4) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets overlap: doc_id, n_shingles, component_id, kept.
 
     Documents with equal shingle sets are one from the start, so thousands of
     copies cost no more than one.  Each document is first confirmed against its
-    most promising candidate; of the other candidates only those that
-    would still join two groups are looked at.  Null or empty texts are linked
+    most promising candidate; of the other candidates, and of the documents in
+    crowded regions, only those that would still join two groups are looked at.  Null or empty texts are linked
     with nothing.  ``component_id`` is the smallest doc_id of the group, and
     that document is the one ``kept``.  Rows with a null doc_id are all kept, since nothing tells them apart.
     """
     signed = staged(signatures(docs, words), "signatures")
     sets = signed.where("digest is not null").groupBy("digest") \
-        .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id"))
+        .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
     pairs = staged(neighbours(sets.where("doc_id is not null").select("doc_id", "signature"), min_depth, reach), "candidates")
     listed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     # Sorted and merged at every size: the candidates grow with the corpus and can't be counted on to fit a broadcast.
@@ -151,6 +240,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 75, min_dep
         .where("not coalesce(group_a, a) <=> coalesce(group_b, b)")
     more = staged(confirmed(open_pairs, texts, words, percent), "confirmed")
     groups = components(links.union(more))
+    crowded = crowd_links(sets.where("doc_id is not null"), groups, texts, words, percent, min_depth, reach)
+    groups = components(groups.toDF("a", "b").union(staged(crowded, "confirmed")))
 
     named = sets.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("component_id"))

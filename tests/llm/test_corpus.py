@@ -54,6 +54,28 @@ def test_near_copies_against_all_pairs(spark, texts):
     assert left.columns == table(spark, []).columns and left.count() == len(set(group))
 
 
+def test_near_copies_in_a_crowd_of_texts_just_below_the_threshold(spark):
+    """All texts share 71 % of their shingles; every twentieth shares 76 % with the one before it."""
+    shared = " ".join(f"c{k}" for k in range(400))
+    own = [[f"w{i}x{k}" for k in range(81)] for i in range(1200)]
+    for i in range(19, 1200, 20):
+        own[i][:16] = own[i - 1][:16]
+    docs = table(spark, [f"{shared} {' '.join(w)}" for w in own])
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == {i: i - (i % 20 == 19) for i in range(1200)}
+
+
+def test_overlaps_and_spanning_links():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 6000, n)).astype(np.uint64) for n in (1, 50, 3000, 2500, 4000)]
+    assert near_copies.overlaps(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert near_copies.overlaps([np.array([k], np.uint64) for k in (1, 2)]).tolist() == [[1, 0], [0, 1]]
+    alike = np.eye(6, dtype=bool)
+    for i, j in ((0, 3), (3, 5), (0, 5), (1, 2)):
+        alike[i, j] = alike[j, i] = True
+    assert sorted(map(sorted, near_copies.spanning_links(alike))) in ([[0, 3], [0, 5], [1, 2]], [[0, 3], [1, 2], [3, 5]])
+
+
 def test_documents_without_an_id_stay(spark):
     text = "a text of some words that stands in the table more than once"
     docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "words of its own"), (None, "words of its own")],

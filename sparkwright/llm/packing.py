@@ -10,10 +10,8 @@ within their length.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.staging import staged
+from sparkwright.llm.tokens import byte_level, runs, vocabulary_file
 from sparkwright.session import read_table
 
 SEPARATOR = 0
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str):
-    """Tokenizer of a vocabulary file, with its added tokens; loaded once per process."""
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """Tokenise documents and cut those longer than ``capacity``.
 
@@ -45,17 +36,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, with_ids: bool
               ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = byte_level(vocabulary)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or "", add_special_tokens=False).ids, SEPARATOR], "<u4")
-                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b])[:len(fields)])
-            columns = list(zip(*rows)) or [()] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)],
-                                             names=[n for n, _ in fields])
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            docs = batch.column("doc_id").to_pylist()
+            for run in runs(texts):
+                rows = []
+                found, sizes = encode(texts[run])
+                for doc, ids in zip(docs[run], np.split(found, np.cumsum(sizes)[:-1])):
+                    ids = np.append(ids, SEPARATOR).astype("<u4")
+                    cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        rows.append((doc, k, a, b - a, zlib.crc32(ids[a:b]), ids[a:b])[:len(fields)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)],
+                                                 names=[n for n, _ in fields])
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -176,7 +170,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     ``vocabulary`` is a tokenizer file in JSON; by default the
     50,000-token byte-level one in the folder that TOKENIZER_DIR names.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary or vocabulary_file("byte_bpe_50k.json")
     return pack(staged(token_pieces(docs, path, capacity, with_ids), "pieces"), capacity)
 
 

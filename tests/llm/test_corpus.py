@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sparkwright.llm import (boilerplate, fingerprints, labelled, language, lines, mixing, near_copies, packing, quality,
@@ -156,7 +157,7 @@ def test_packing_is_gapless_and_tight(spark, texts):
         at = next((k for k, full in enumerate(first_fit) if full + n <= 256), len(first_fit))
         first_fit[at:at + 1] = [n + (first_fit[at] if at < len(first_fit) else 0)]
     assert len(used) <= len(first_fit)
-    encode = packing.encoder(vocabulary)
+    encode = Tokenizer.from_file(vocabulary)
     for i, t in enumerate(texts):
         ids = [x for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece) for x in r.ids]
         assert encode.decode(ids[:-1]) == (t or "") and ids[-1] == 0
@@ -173,7 +174,7 @@ def test_added_tokens_and_very_long_white_space(spark):
     ids = {i: [x for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece) for x in r.ids] for i in (0, 1)}
     assert ids[0][1:-2] == [50256] and len(ids[0]) == 4
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    assert packing.encoder(path).decode(ids[1][:-1]) == " " * 1_000_000 + "end"
+    assert Tokenizer.from_file(path).decode(ids[1][:-1]) == " " * 1_000_000 + "end"
 
 
 def test_plan_packs_every_piece():

@@ -17,8 +17,11 @@ import numpy as np
 
 #: Characters with the Unicode property White_Space, as a regular-expression class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the space before it; white space before a word that brings its own space; other white space.
-BYTE_LEVEL_PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A word of Latin letters, with the space before it.
+WORD = r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++"
+#: Such a word up to white space or a mark that ends it; other characters with the space before them;
+#: white space before a word that brings its own space; other white space.
+BYTE_LEVEL_PIECE = re.compile(rf"{WORD}(?![^{SPACE}.,;:!?])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: A word with all spaces before it, or a line break with the word after it.
 PIECE_WITH_SPACES = re.compile(r" +[^ \n]*|\n[^ \n]*")
 
@@ -68,6 +71,17 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> list[str]:
+    """The printable letter that byte-level vocabularies write for each byte.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the
+    letters from U+0100 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 @lru_cache(maxsize=4)
 def byte_level(path: str, added_tokens: bool = True) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Encoder of a byte-level vocabulary in JSON; loaded once per process.
@@ -79,7 +93,15 @@ def byte_level(path: str, added_tokens: bool = True) -> Callable[[list[str]], tu
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = not added_tokens
-    encoder = Encoder(BYTE_LEVEL_PIECE, lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    one_word, model = re.compile(WORD).fullmatch, tokenizer.model
+    letters = dict(enumerate(byte_letters()))
+
+    def encode_piece(piece: str) -> list[int]:
+        if one_word(piece):
+            return [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    encoder = Encoder(BYTE_LEVEL_PIECE, encode_piece)
     names = [t.content for t in tokenizer.get_added_tokens_decoder().values()] if added_tokens else []
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

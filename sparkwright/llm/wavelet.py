@@ -27,12 +27,16 @@ class WaveletMatrix:
         """Build the planes of an array of numbers that are not negative."""
         top = int(numbers.max()).bit_length() if len(numbers) else 0
         rest = numbers.astype(np.uint16 if top <= 16 else np.uint32)
+        split = np.empty_like(rest)
         planes = np.zeros((max(top, 1), len(rest) // 64 + 1), np.uint64)
         for row, bit in enumerate(range(len(planes) - 1, -1, -1)):
-            ones = (rest >> bit & 1).astype(bool)
+            ones = rest & rest.dtype.type(1 << bit) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[row].view(np.uint8)[:len(packed)] = packed
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            zeros = len(rest) - np.count_nonzero(ones)
+            np.compress(~ones, rest, out=split[:zeros])
+            np.compress(ones, rest, out=split[zeros:])
+            rest, split = split, rest
         return cls(len(rest), planes)
 
     @classmethod
@@ -65,8 +69,8 @@ class WaveletMatrix:
         for row in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[row].view(np.uint8), count=self.length, bitorder="little").astype(bool)
             merged, zeros = np.empty_like(out), self.zeros[row]
-            merged[~ones] = out[:zeros]
-            merged[ones] = out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - row))
+            np.place(merged, ~ones, out[:zeros])
+            np.place(merged, ones, out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - row)))
             out = merged
         return out
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 
 from sparkwright.cli import session
-from sparkwright.plans.exports import purge_latest_partitions
+from sparkwright.sources.partitions import purge_latest_days
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--no-dry-run", dest="dry_run", action="store_false")
     a = p.parse_args(argv)
     spark = session("purge")
-    for row in purge_latest_partitions(spark, a.table, a.today, a.lookback, a.dry_run).collect():
+    for row in purge_latest_days(spark, a.table, "key_date", a.today, a.lookback, a.dry_run).collect():
         print(row.key_date, row.n_rows, "dropped" if not a.dry_run else "would drop")
     return 0
 

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkwright.session import fresh_dir, read_table, table_path
 from sparkwright.sources import catalog, sinks
@@ -38,32 +35,6 @@ def external_table_registration(spark: SparkSession, root: str, database: str =
     return catalog.register_external_table(spark, database, table, table_path(root, "staff_docs"), schema)
 
 
-def write_by_key_date(spark: SparkSession, df: DataFrame, table: str, location: str) -> None:
-    """Store rows partitioned by ``key_date`` as a catalog table (used for purge-able feeds)."""
-    df.write.partitionBy("key_date").mode("errorifexists").option("path", location).saveAsTable(table)
-
-
-def purge_latest_partitions(spark: SparkSession, table: str, today: str | _dt.date, lookback: int,
-                            dry_run: bool = True) -> DataFrame:
-    """Partitions of ``table`` (by ``key_date``) in the latest ``lookback + 1`` days, with row counts.
-
-    Unless ``dry_run``, exactly those partitions are dropped afterwards.  The
-    returned frame is materialised first, so it still lists what was dropped.
-    """
-    if lookback < 0:
-        raise ValueError("lookback must be non-negative")
-    end = _dt.date.fromisoformat(str(today))
-    start = end - _dt.timedelta(days=lookback)
-    values = [v for v in catalog.partition_values(spark, table, "key_date")
-              if v is not None and start <= _dt.date.fromisoformat(v) <= end]
-    rows = (spark.table(table).where(F.col("key_date").cast("date").between(F.lit(start), F.lit(end)))
-            .groupBy(F.col("key_date").cast("date").alias("key_date")).agg(F.count("*").alias("n_rows")).collect())
-    listed = spark.createDataFrame(rows, "key_date date, n_rows bigint")
-    if not dry_run:
-        catalog.drop_partitions(spark, table, "key_date", values)
-    return listed
-
-
 # The exported table read back equals its source, row for row.
 TABLE_EXPORT_JOB_SQL = "SELECT * FROM payments"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.session import fresh_dir, read_table
+from sparkwright.sources import partitions
 
 
 def pageview_totals(spark: SparkSession, root: str, months: Iterable[int] | None = None, project: str = "wp",
@@ -38,6 +40,26 @@ def trips_per_year(spark: SparkSession, root: str, years: Iterable[int] = (2015,
         .agg(F.count("*").alias("trip_count"))
 
 
+def trips(spark: SparkSession, root: str, years: Iterable[int] = (2015, 2016)) -> DataFrame:
+    """All trips of the yearly tables with ``pickup_date``, the calendar day of their pickup time as stored."""
+    tables = [read_table(spark, root, f"trips_{int(y)}") for y in years]
+    return reduce(DataFrame.unionByName, tables).withColumn("pickup_date", F.to_date("pickup_datetime"))
+
+
+def trip_partition_load(spark: SparkSession, root: str, table: str | None = None, day: str | None = None) -> DataFrame:
+    """Load the yearly trip tables into one table by pickup date, and list its days with their trips.
+
+    With ``day`` only that day of an existing ``table`` is loaded again.  Without a
+    ``table`` a new one is made in the shared working folder.
+    """
+    name = table or f"trips_by_day_{uuid.uuid4().hex[:12]}"
+    if day is None:
+        partitions.load_days(trips(spark, root), name, "pickup_date", None if table else fresh_dir(spark, "trips-by-day"))
+    else:
+        partitions.replace_day(trips(spark, root), name, "pickup_date", day)
+    return partitions.rows_per_day(spark, name, "pickup_date", "n_trips")
+
+
 def commits_by_language(spark: SparkSession, root: str, year: int = 2016, min_count: int = 100) -> DataFrame:
     """Changed files per file ending, on weekdays and at weekends, in one year of commits.
 
@@ -51,3 +73,9 @@ def commits_by_language(spark: SparkSession, root: str, year: int = 2016, min_co
     named = paths.select(F.lower(F.substring_index("path", ".", -1)).alias("lang"), "is_weekday")
     return named.where(~F.col("lang").rlike(r"[/(~_\-# ]") & F.col("lang").rlike("[a-z]") & (F.char_length("lang") < 8)) \
         .groupBy("lang", "is_weekday").agg(F.count("*").alias("numcommits")).where(F.col("numcommits") > min_count)
+
+
+TRIP_PARTITION_LOAD_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS n_trips
+FROM (SELECT * FROM trips_2015 UNION ALL SELECT * FROM trips_2016) GROUP BY 1
+"""

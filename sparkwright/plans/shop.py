@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.parsing import parse_compact_date
 from sparkwright.operators import profile
 from sparkwright.session import read_table
+from sparkwright.sources import partitions
 
 CHANGE_BANDS = ("green", "blue", "red", "alert")
 
@@ -140,8 +141,18 @@ def purge_window(today: str | _dt.date, lookback: int) -> tuple[_dt.date, _dt.da
     return d - _dt.timedelta(days=int(lookback)), d
 
 
-def purge_latest_days(spark: SparkSession, root: str, today: str = "2024-03-31", lookback: int = 3) -> DataFrame:
-    """The date partitions (with their row counts) inside the latest ``lookback + 1`` days; a dry run."""
+def purge_latest_days(spark: SparkSession, root: str, today: str = "2024-03-31", lookback: int = 3, dry_run: bool = True,
+                      table: str | None = None) -> DataFrame:
+    """The date partitions inside the latest ``lookback + 1`` days, with their row counts.
+
+    ``table`` names the stored feed, partitioned by ``key_date``; unless
+    ``dry_run``, exactly the listed partitions are dropped from it, files
+    included.  Without a table the days of the raw feed are listed.
+    """
+    if table is not None:
+        return partitions.purge_latest_days(spark, table, "key_date", today, lookback, dry_run)
+    if not dry_run:
+        raise ValueError("name the table whose partitions are to be dropped")
     start, end = purge_window(today, lookback)
     return keyed_by_date(spark, root, start, end).groupBy("key_date").agg(F.count("*").alias("n_rows"))
 

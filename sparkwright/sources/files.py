@@ -97,8 +97,3 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\x01
     """Hive-style delimited text: ``sep`` between fields, ``null_token`` for null, no quoting."""
     return (spark.read.schema(schema).option("sep", sep).option("nullValue", null_token).option("quote", "\u0000")
             .option("escape", "\u0000").csv(path))
-
-
-def read_partitions(df: DataFrame, column: str, start, end) -> DataFrame:
-    """Rows of the partitions whose ``column`` lies in [start, end] (pruned at planning time)."""
-    return df.where(F.col(column).between(F.lit(start), F.lit(end)))

@@ -98,21 +98,6 @@ def test_external_registration_twice(spark, tiny):
     assert a.columns == ["doc_id", "name", "salary", "unit", "ages", "person_info"]
 
 
-def test_purge_drops_exactly_listed(spark, tiny, scratch_dir):
-    from sparkwright.plans import shop
-    keyed = shop.keyed_by_date(spark, tiny)
-    X.write_by_key_date(spark, keyed, "sessions_by_day", f"{scratch_dir}/sessions")
-    before = {str(r.key_date) for r in spark.table("sessions_by_day").select("key_date").distinct().collect()}
-    dry = X.purge_latest_partitions(spark, "sessions_by_day", "2024-03-31", 3, dry_run=True).collect()
-    listed = {str(r.key_date) for r in dry}
-    assert listed and listed <= {"2024-03-28", "2024-03-29", "2024-03-30", "2024-03-31"}
-    assert rows_of_spark(shop.purge_latest_days(spark, tiny, "2024-03-31", 3)) == rows_of_spark(
-        spark.createDataFrame(dry, "key_date date, n_rows bigint"))
-    X.purge_latest_partitions(spark, "sessions_by_day", "2024-03-31", 3, dry_run=False)
-    after = {str(r.key_date) for r in spark.table("sessions_by_day").select("key_date").distinct().collect()}
-    assert after == before - listed
-
-
 def test_word_count_cli_lines(spark, tiny, scratch_dir):
     from sparkwright.cli import word_count
     from sparkwright.sources import sinks

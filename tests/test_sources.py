@@ -1,7 +1,6 @@
 """Commit order, file names and null partitions of sources and sinks."""
 
-from sparkwright.plans import exports
-from sparkwright.sources import catalog, files, sinks
+from sparkwright.sources import catalog, files, partitions, sinks
 
 
 def test_latest_run_after_old_markers_are_pruned(spark, tmp_path):
@@ -19,11 +18,11 @@ def test_file_names_are_not_encoded(spark, tmp_path):
     assert {(r.file_name, r.line_no) for r in lines} == {(n, k) for n in ("a b.log", "c+d%20.log") for k in (1, 2)}
 
 
-def test_purge_leaves_the_null_partition(spark, tmp_path):
+def test_purge_leaves_the_null_partition(spark):
     rows = spark.createDataFrame([(1, "2024-03-30"), (2, "2024-03-31"), (3, None)], "id int, key_date string")
-    exports.write_by_key_date(spark, rows, "dated_feed", str(tmp_path / "feed"))
-    listed = exports.purge_latest_partitions(spark, "dated_feed", "2024-03-31", 0, dry_run=False)
+    partitions.load_days(rows, "text_dated_feed", "key_date")
+    listed = partitions.purge_latest_days(spark, "text_dated_feed", "key_date", "2024-03-31", 0, dry_run=False)
     assert [r.n_rows for r in listed.collect()] == [1]
-    left = catalog.partition_values(spark, "dated_feed", "key_date")
+    left = catalog.partition_values(spark, "text_dated_feed", "key_date")
     assert len(left) == 2 and "2024-03-31" not in left and set(left) == {None, "2024-03-30"}
-    spark.sql("DROP TABLE dated_feed")
+    spark.sql("DROP TABLE text_dated_feed")

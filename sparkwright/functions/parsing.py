@@ -43,6 +43,17 @@ def parse_decimal(text: Column, type_: str = "double", trim: bool = True) -> Col
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one valid JSON object; false for null.
+
+    The parser stops after the first value, so the text is put inside a list
+    and inside an object: only a single whole value fits into both.  An object
+    that repeats a name is not accepted.
+    """
+    wrapped = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"value":', "}"))]
+    return F.json_object_keys(text).isNotNull() & wrapped[0].isNotNull() & wrapped[1].isNotNull()
+
+
 def parse_short_date(text: Column, pivot: int = 69) -> Column:
     """Date from M/D/YY text; years at or above ``pivot`` are 19xx, below it 20xx.
 

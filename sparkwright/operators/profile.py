@@ -7,10 +7,11 @@ exploding a small array of structs; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, strip_space
 from sparkwright.operators.quantiles import exact_quantiles
 
 
@@ -151,3 +152,31 @@ def group_nonnull_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     keyed = df.dropna(subset=keys)
     return keyed.groupBy(*[_quote(k) for k in keys]).agg(*[F.count(F.col(_quote(c))).alias(c) for c in others])
+
+
+def infer_types(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Type of every column in each file of comma-separated lines, from one pass over the text.
+
+    ``lines`` has file_name and value.  Types are ordered int, double, string:
+    a column takes the first that holds all its values, and string if it has
+    none.  Only counts per type are kept, so every task counts its own lines and
+    the counts of a file are added up, however many tasks read it.  Blank lines and
+    repeats of the header are no data, white space around fields is ignored,
+    missing fields are empty and surplus ones are not read.
+    """
+    text = strip_space(F.col("value"))
+    fields = F.transform(F.split(text, ",", len(columns) + 1), strip_space)
+    kind = F.transform(fields, lambda f: F.when(f == "", 0).when(f.rlike(INTEGER_PATTERN), 1).when(f.rlike(DECIMAL_PATTERN), 2).otherwise(3))
+    data = (text != "") & (text != ",".join(columns))
+    kinds = lines.select("file_name", F.when(data, kind).alias("kinds"))
+
+    def count(i: int, *wanted: int) -> Column:
+        return F.count_if(F.get("kinds", F.lit(i)).isin(*wanted))
+
+    counted = kinds.groupBy("file_name").agg(*[F.struct(
+        F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), count(i, 1, 2, 3).alias("n_values"),
+        count(i, 1, 2).alias("n_numeric"), count(i, 1).alias("n_int")).alias(f"c{i}") for i, name in enumerate(columns)])
+    each = counted.select("file_name", F.explode(F.array(*[f"c{i}" for i in range(len(columns))])).alias("c")).select("file_name", "c.*")
+    inferred = F.when(F.col("n_values") == 0, "string").when(F.col("n_int") == F.col("n_values"), "int") \
+        .when(F.col("n_numeric") == F.col("n_values"), "double").otherwise("string")
+    return each.select("file_name", "position", "column_name", inferred.alias("inferred_type"), "n_values", "n_numeric")

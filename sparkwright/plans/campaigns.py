@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.functions.parsing import parse_compact_date
-from sparkwright.session import read_table
+from sparkwright.functions.parsing import is_json_object, parse_compact_date
+from sparkwright.session import fresh_dir, read_table
+from sparkwright.sources import sinks
 
 USER_SCHEMA = "username string, name string, gender string, email string, age int, address string"
 
@@ -62,6 +63,43 @@ def campaign_top_budget(spark: SparkSession, root: str, k: int = 3) -> DataFrame
                       "cmp_spent", "user")
 
 
+# ---------------------------------------------------------------- one document per user
+
+CAMPAIGN_FIELDS = ["cmp_name", "cmp_bgt", "cmp_spent", "cmp_clicks", "cmp_impr"]
+USER_FIELDS = [f.split()[0] for f in USER_SCHEMA.split(", ")]
+USER_DOCUMENT = f"{USER_SCHEMA}, n_campaigns bigint, campaigns array<struct<cmp_name: string, " \
+                "cmp_bgt: bigint, cmp_spent: bigint, cmp_clicks: bigint, cmp_impr: bigint>>"
+
+
+def user_documents(rows: DataFrame) -> DataFrame:
+    """One row per user with the profile and all of that user's campaigns, in order of their fields.
+
+    A user is told by all six profile fields together, null matching null.
+    Rows whose user is not one valid JSON object are left out.
+    """
+    profiled = rows.where(is_json_object(F.col("user"))).select(F.from_json("user", USER_SCHEMA).alias("u"), *CAMPAIGN_FIELDS)
+    return profiled.select("u.*", F.struct(*CAMPAIGN_FIELDS).alias("campaign")).groupBy(*USER_FIELDS) \
+        .agg(F.count("*").alias("n_campaigns"), F.sort_array(F.collect_list("campaign")).alias("campaigns"))
+
+
+def write_user_documents(rows: DataFrame, output_root: str) -> dict[str, str]:
+    """Publish one JSON document per user and line, and the rows without a valid user as a quarantine.
+
+    Every row ends up in exactly one of the two.  Fields that are null are left out of a document.
+    """
+    documents = user_documents(rows)
+    return {
+        "documents": sinks.write_text(documents.select(F.to_json(F.struct(*documents.columns)).alias("value")), f"{output_root}/documents"),
+        "quarantine": sinks.write_parquet(rows.where(~F.coalesce(is_json_object(F.col("user")), F.lit(False))), f"{output_root}/quarantine"),
+    }
+
+
+def user_campaign_documents(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the document of every user, and read the documents back."""
+    written = write_user_documents(campaigns(spark, root), output_root or fresh_dir(spark, "user-documents"))
+    return spark.read.schema(USER_DOCUMENT).json(written["documents"])
+
+
 _PARTS = """
   CASE WHEN len(string_split(cmp_name, '_')) = 6 THEN string_split(cmp_name, '_')[1] END AS cmp_type,
   CASE WHEN len(string_split(cmp_name, '_')) = 6 AND regexp_matches(string_split(cmp_name, '_')[2], '^[0-9]{8}$')
@@ -92,3 +130,13 @@ CAMPAIGN_TOP_BUDGET_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY cmp_bgt DESC, cmp_name, "user") AS INTEGER) AS rank, cmp_name, cmp_bgt, cmp_spent, "user"
 FROM campaigns ORDER BY cmp_bgt DESC, cmp_name, "user" LIMIT 3
 """
+
+USER_CAMPAIGN_DOCUMENTS_SQL = """
+SELECT json_extract_string("user", '$.username') AS username, json_extract_string("user", '$.name') AS name,
+       json_extract_string("user", '$.gender') AS gender, json_extract_string("user", '$.email') AS email,
+       TRY_CAST(json_extract("user", '$.age') AS INTEGER) AS age, json_extract_string("user", '$.address') AS address,
+       COUNT(*) AS n_campaigns,
+       list({'cmp_name': cmp_name, 'cmp_bgt': cmp_bgt, 'cmp_spent': cmp_spent, 'cmp_clicks': cmp_clicks, 'cmp_impr': cmp_impr}
+            ORDER BY cmp_name, cmp_bgt, cmp_spent, cmp_clicks, cmp_impr) AS campaigns
+FROM campaigns WHERE json_valid("user") AND json_type("user") = 'OBJECT' GROUP BY ALL
+"""

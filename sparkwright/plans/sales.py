@@ -154,6 +154,11 @@ def sales_sample_n(spark: SparkSession, root: str, n: int = 1000, seed: int = 42
         "file_name", "line_no", "order_date", "region", "total")
 
 
+def csv_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Type of each column in every file of the feed, to find the files whose values break the expected schema."""
+    return profile.infer_types(spread_for_cpu(read_table(spark, root, "sales_feed").select("file_name", "value")), HEADER)
+
+
 # ---------------------------------------------------------------- batch job
 
 def run_sales_feed_etl(spark: SparkSession, input_path: str, cities_path: str, output_root: str) -> dict:
@@ -259,3 +264,21 @@ SELECT file_name, line_no, units, COALESCE(unit_cost, (SELECT AVG(unit_cost) FRO
        unit_cost IS NULL AS imputed
 FROM v
 """
+
+CSV_SCHEMA_INFERENCE_SQL = r"""
+WITH t AS (SELECT file_name, trim(value, E' \t\r\n\f\x0B') AS v FROM sales_feed),
+f AS (SELECT DISTINCT file_name FROM t),
+c AS (SELECT f.file_name, n.i AS position, n.name AS column_name FROM f,
+      (SELECT unnest(range(1, 8)) AS i, unnest(['OrderDate', 'Region', 'Rep', 'Item', 'Units', 'UnitCost', 'Total']) AS name) n),
+x AS (SELECT t.file_name, i.position, trim(coalesce(string_split(v, ',')[i.position], ''), E' \t\r\n\f\x0B') AS field
+      FROM t, (SELECT unnest(range(1, 8)) AS position) i WHERE v <> '' AND v <> 'OrderDate,Region,Rep,Item,Units,UnitCost,Total'),
+n AS (SELECT file_name, position, COUNT(*) FILTER (WHERE field <> '') AS n_values,
+             COUNT(*) FILTER (WHERE regexp_full_match(field, '[+-]?[0-9]+(\.[0-9]+)?')) AS n_numeric,
+             COUNT(*) FILTER (WHERE regexp_full_match(field, '[+-]?[0-9]+')) AS n_int
+      FROM x GROUP BY file_name, position)
+SELECT c.file_name, CAST(c.position AS INTEGER) AS position, c.column_name,
+       CASE WHEN coalesce(n_values, 0) = 0 THEN 'string' WHEN n_int = n_values THEN 'int'
+            WHEN n_numeric = n_values THEN 'double' ELSE 'string' END AS inferred_type,
+       coalesce(n_values, 0) AS n_values, coalesce(n_numeric, 0) AS n_numeric
+FROM c LEFT JOIN n USING (file_name, position)
+"""

@@ -1,15 +1,17 @@
 """Streaming jobs: running word counts, hourly status counts and daily payment totals.
 
-Each job pre-aggregates every micro-batch (so a batch writes one row per key,
-not per input row) into an exactly-once batch log; the running result is the
-same aggregate folded over the log.  Counts and sums fold by addition;
-distinct customers fold by keeping the per-batch (day, customer) pairs, so the
-result equals the batch computation over the whole input however the input
-was split into micro-batches and however often the job restarted.
+Each job aggregates every micro-batch into a batch log, one row per key, and
+adds the log up for its running result.  Distinct customers are counted from
+the (day, customer) pairs in the log.  The result equals that of a batch job
+over the whole input, however the input was split and however often the job
+was stopped.  A job started again with the same ``work`` folder goes on where
+it stopped; without one it starts afresh.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from sparkwright.functions import logs as L
 from sparkwright.functions.text import tokens
 from sparkwright.session import fresh_dir, table_path
 from sparkwright.sources.files import exact_file_glob
-from sparkwright.streaming import batchlog
+from sparkwright.streaming.batchlog import BatchLog, all_batches
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -31,51 +33,47 @@ def file_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(exact_file_glob(path))
 
 
-# ---------------------------------------------------------------- word counts
+def to_completion(spark: SparkSession, log: BatchLog, source: str, work: str | None, purpose: str) -> str:
+    """Process everything in ``source`` that the job in ``work`` has not seen yet; returns the folder of its log."""
+    work = work or fresh_dir(spark, purpose)
+    log.start(file_stream(spark, source), f"{work}/batches", f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return f"{work}/batches"
 
-WORD_LOG_SCHEMA = "token string, n bigint"
 
+# ---------------------------------------------------------------- word counts
 
 def word_batch_counts(batch: DataFrame) -> DataFrame:
     return batch.select(F.explode(tokens(F.col("text"))).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
 
 
+WORDS = BatchLog("token string, n bigint", word_batch_counts, lambda parts: parts.groupBy("token").agg(F.sum("n").alias("n")))
+
+
 def start_word_stream(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None = None,
                       max_files: int | None = None):
     """Start counting tokens of arriving rows (column ``text``); per-batch counts go to ``log``."""
-    return batchlog.run(file_stream(spark, source, max_files), log, checkpoint, word_batch_counts, trigger)
+    return WORDS.start(file_stream(spark, source, max_files), log, checkpoint, trigger)
 
 
 def word_totals(spark: SparkSession, log: str) -> DataFrame:
-    """Running totals: per-batch counts summed per token."""
-    return batchlog.read_log(spark, log, WORD_LOG_SCHEMA).groupBy("token").agg(F.sum("n").cast("bigint").alias("n"))
+    """Running totals per token."""
+    return WORDS.merge(WORDS.read(spark, log))
 
 
 def word_batches(spark: SparkSession, log: str) -> DataFrame:
     """Side output: the counts of each micro-batch, with its id."""
-    paths = batchlog.completed_attempts(spark, log)
-    frames = [spark.read.schema(WORD_LOG_SCHEMA).parquet(p).withColumn("batch_id", F.lit(b)) for b, p in paths.items()]
-    if not frames:
-        return spark.createDataFrame([], WORD_LOG_SCHEMA + ", batch_id int")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    frames = [spark.read.schema(WORDS.schema).parquet(p).withColumn("batch_id", F.lit(b))
+              for b, p in all_batches(spark, log).items()]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], WORDS.schema + ", batch_id int")
 
 
-def line_word_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the word stream over the documents table to completion and return the running totals."""
-    work = fresh_dir(spark, "line-word-stream")
-    q = start_word_stream(spark, table_path(root, "documents"), f"{work}/batches", f"{work}/checkpoint", AVAILABLE_NOW)
-    q.awaitTermination()
-    return word_totals(spark, f"{work}/batches")
+def line_word_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Count the tokens of the documents that have arrived, and return the running totals."""
+    return word_totals(spark, to_completion(spark, WORDS, table_path(root, "documents"), work, "line-word-stream"))
 
 
 # ---------------------------------------------------------------- hourly status counts
 
-STATUS_LOG_SCHEMA = "hour timestamp_ntz, status int, n_requests bigint, bytes bigint"
-
-
 def status_batch_counts(batch: DataFrame) -> DataFrame:
     parsed = batch.select(*L.log_fields(F.col("value")))
     rows = parsed.where(F.col("status").isNotNull()).withColumn("time", L.log_time(F.col("ts_text"))).where(
@@ -85,56 +83,53 @@ def status_batch_counts(batch: DataFrame) -> DataFrame:
         F.sum(F.coalesce("content_size", F.lit(0).cast("bigint"))).alias("bytes"))
 
 
+STATUSES = BatchLog(
+    "hour timestamp_ntz, status int, n_requests bigint, bytes bigint", status_batch_counts,
+    lambda parts: parts.groupBy("hour", "status").agg(F.sum("n_requests").alias("n_requests"), F.sum("bytes").alias("bytes")))
+
+
 def start_status_stream(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None = None,
                         max_files: int | None = None):
     """Start counting requests and bytes per (hour shown in the line, status)."""
-    return batchlog.run(file_stream(spark, source, max_files), log, checkpoint, status_batch_counts, trigger)
+    return STATUSES.start(file_stream(spark, source, max_files), log, checkpoint, trigger)
 
 
 def status_totals(spark: SparkSession, log: str) -> DataFrame:
-    return batchlog.read_log(spark, log, STATUS_LOG_SCHEMA).groupBy("hour", "status").agg(
-        F.sum("n_requests").cast("bigint").alias("n_requests"), F.sum("bytes").cast("bigint").alias("bytes"))
+    return STATUSES.merge(STATUSES.read(spark, log))
 
 
-def access_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the status stream over the access log to completion and return per-hour counts."""
-    work = fresh_dir(spark, "access-status-stream")
-    q = start_status_stream(spark, table_path(root, "access_log"), f"{work}/batches", f"{work}/checkpoint",
-                            AVAILABLE_NOW)
-    q.awaitTermination()
-    return status_totals(spark, f"{work}/batches")
+def access_status_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Count the log lines that have arrived by hour and status, and return the running counts."""
+    return status_totals(spark, to_completion(spark, STATUSES, table_path(root, "access_log"), work, "access-status-stream"))
 
 
 # ---------------------------------------------------------------- daily payment totals
 
-PAYMENT_LOG_SCHEMA = "day date, customer_id bigint, n bigint, amount decimal(25,2)"
-
-
 def payment_batch_parts(batch: DataFrame) -> DataFrame:
     return batch.groupBy(F.to_date("payment_date").alias("day"), "customer_id").agg(
         F.count("*").alias("n"), F.sum("amount").cast("decimal(25,2)").alias("amount"))
 
 
+PAYMENTS = BatchLog(
+    "day date, customer_id bigint, n bigint, amount decimal(25,2)", payment_batch_parts,
+    lambda parts: parts.groupBy("day", "customer_id").agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(25,2)").alias("amount")))
+
+
 def start_payment_stream(spark: SparkSession, source: str, log: str, checkpoint: str, trigger: dict | None = None,
                          max_files: int | None = None):
-    """Start folding payments into per-(day, customer) parts; late payments land in their own day."""
-    return batchlog.run(file_stream(spark, source, max_files), log, checkpoint, payment_batch_parts, trigger)
+    """Start adding up payments per day and customer; late payments land in their own day."""
+    return PAYMENTS.start(file_stream(spark, source, max_files), log, checkpoint, trigger)
 
 
 def payment_totals(spark: SparkSession, log: str) -> DataFrame:
-    parts = batchlog.read_log(spark, log, PAYMENT_LOG_SCHEMA)
-    return parts.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_payments"),
-                                    F.sum("amount").cast("decimal(15,2)").alias("amount"),
-                                    F.count_distinct("customer_id").alias("n_customers"))
-
-
-def payment_stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Run the payment stream over the payments table to completion and return daily totals."""
-    work = fresh_dir(spark, "payment-stream")
-    q = start_payment_stream(spark, table_path(root, "payments"), f"{work}/batches", f"{work}/checkpoint",
-                             AVAILABLE_NOW)
-    q.awaitTermination()
-    return payment_totals(spark, f"{work}/batches")
+    return PAYMENTS.read(spark, log).groupBy("day").agg(
+        F.sum("n").alias("n_payments"), F.sum("amount").cast("decimal(15,2)").alias("amount"),
+        F.count_distinct("customer_id").alias("n_customers"))
+
+
+def payment_stream_daily_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Add up the payments that have arrived, and return the totals of every day."""
+    return payment_totals(spark, to_completion(spark, PAYMENTS, table_path(root, "payments"), work, "payment-stream"))
 
 
 PAYMENT_STREAM_DAILY_TOTALS_SQL = """

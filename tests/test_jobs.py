@@ -1,3 +1,4 @@
+import dataclasses
 import glob
 import os
 
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans import exports as X
 from sparkwright.plans import text as TX
-from sparkwright.streaming import batchlog, jobs
+from sparkwright.streaming import jobs
 from tests.oracle import rows_of_spark
 
 
@@ -42,12 +43,42 @@ def test_word_stream_batches_and_restart(spark, tiny, scratch_dir):
 def test_batch_replay_is_not_counted_twice(spark, scratch_dir):
     log = f"{scratch_dir}/log"
     batch = spark.createDataFrame([("a b a",)], "text string")
-    write = batchlog.writer(log, jobs.word_batch_counts)
-    write(batch, 0)
-    write(batch, 0)
+    jobs.WORDS.write(batch, 0, log)
+    jobs.WORDS.write(batch, 0, log)
     assert {r.token: r.n for r in jobs.word_totals(spark, log).collect()} == {"a": 2, "b": 1}
 
 
+def test_old_batches_are_merged_once(spark, scratch_dir):
+    """Totals stay right and few folders are read, even if a merge or a batch was cut short."""
+    log, words = f"{scratch_dir}/log", dataclasses.replace(jobs.WORDS, epoch=3)
+    for n in range(11):
+        batch = spark.createDataFrame([(f"all b{n}",)], "text string")
+        if n in (6, 7):  # left by a run that was killed
+            name = "before" if n == 6 else f"batch_id={n}"
+            jobs.word_batch_counts(batch).write.parquet(f"{log}/epoch=2/{name}/attempt=0")
+            os.remove(f"{log}/epoch=2/{name}/attempt=0/_SUCCESS")
+            assert {r.token: r.n for r in words.merge(words.read(spark, log)).collect()}["all"] == n
+        words.write(batch, n, log)
+        words.write(batch, n, log)
+        assert {r.token: r.n for r in words.merge(words.read(spark, log)).collect()} == {"all": n + 1, **{f"b{k}": 1 for k in range(n + 1)}}
+        assert len(words.paths(spark, log)) <= 4
+    assert jobs.word_batches(spark, log).where("token = 'all'").count() == 11
+
+
+def test_stopped_stream_goes_on(spark, tiny, scratch_dir):
+    files = _split_table(spark, f"{tiny}/documents.parquet", f"{scratch_dir}/split", 4, "doc_id")
+    root, work = f"{scratch_dir}/root", f"{scratch_dir}/work"
+    _stage(files, f"{root}/documents.parquet", 2)
+    query = jobs.start_word_stream(spark, f"{root}/documents.parquet", f"{work}/batches", f"{work}/checkpoint", max_files=1)
+    query.processAllAvailable()
+    query.stop()
+    seen = {r.batch_id for r in jobs.word_batches(spark, f"{work}/batches").select("batch_id").distinct().collect()}
+    _stage(files, f"{root}/documents.parquet", 4)
+    got = rows_of_spark(jobs.line_word_stream(spark, root, work))
+    assert got == rows_of_spark(TX.word_count_job(spark, tiny)) == rows_of_spark(jobs.line_word_stream(spark, root, work))
+    assert jobs.word_batches(spark, f"{work}/batches").select("batch_id").distinct().count() == len(seen) + 1
+
+
 def test_payment_stream_equals_batch(spark, tiny, scratch_dir):
     files = _split_table(spark, f"{tiny}/payments.parquet", f"{scratch_dir}/split", 3, "payment_id")
     src = f"{scratch_dir}/in"

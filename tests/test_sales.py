@@ -12,6 +12,7 @@ CASES = [
     (S.sales_describe, S.SALES_DESCRIBE_SQL, 9),
     (S.sales_total_histogram, S.SALES_TOTAL_HISTOGRAM_SQL, 9),
     (S.sales_skew_kurtosis, S.SALES_SKEW_KURTOSIS_SQL, 7),
+    (S.csv_schema_inference, S.CSV_SCHEMA_INFERENCE_SQL, 9),
 ]
 
 
@@ -77,3 +78,18 @@ def test_histogram_known_case(spark):
     assert [r.n for r in histogram(df, "x", 2).orderBy("bin").collect()] == [1, 2]
     flat = histogram(spark.createDataFrame([(3.0,), (3.0,)], "x double"), "x", 3).orderBy("bin").collect()
     assert [(r.n, r.lo, r.hi) for r in flat] == [(2, 3.0, 3.0), (0, 3.0, 3.0), (0, 3.0, 3.0)]
+
+
+def test_column_types_of_files(spark):
+    """Each file's types follow from all of its lines, whichever task reads them."""
+    from sparkwright.operators.profile import infer_types
+    files = {"whole": ["a,b,c", "1,2,x", " -3 ,+4.5,", "", "  ", "5"], "none": ["a,b,c", "\r"], "short": ["1.,.5,1e3", "007,1.0,١"],
+             "more": [",,,9", "1,2,3,4,5\r"]}
+    lines = spark.createDataFrame([(f, v) for f, rows in files.items() for v in rows], "file_name string, value string")
+    got = {(r.file_name, r.column_name): (r.position, r.inferred_type, r.n_values, r.n_numeric)
+           for r in infer_types(lines.repartition(7), ["a", "b", "c"]).collect()}
+    assert got == {
+        ("whole", "a"): (1, "int", 3, 3), ("whole", "b"): (2, "double", 2, 2), ("whole", "c"): (3, "string", 1, 0),
+        ("none", "a"): (1, "string", 0, 0), ("none", "b"): (2, "string", 0, 0), ("none", "c"): (3, "string", 0, 0),
+        ("short", "a"): (1, "string", 2, 1), ("short", "b"): (2, "string", 2, 1), ("short", "c"): (3, "string", 2, 0),
+        ("more", "a"): (1, "int", 1, 1), ("more", "b"): (2, "int", 1, 1), ("more", "c"): (3, "int", 1, 1)}

@@ -1,5 +1,5 @@
 """The user-defined function surface: vectorised Python UDFs, SQL temporary functions,
-mergeable user folds and flat maps.
+SQL table functions and mergeable user folds.
 
 Library operators use native expressions; these helpers are for callers who
 bring their own logic.  Python runs on Arrow batches, never row by row.
@@ -22,7 +22,9 @@ def vectorized(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callab
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
     """Create a SQL temporary function, e.g. ``add_charges(a DOUBLE, b DOUBLE) RETURNS DOUBLE RETURN a + b``.
 
-    The body is a SQL expression, so calls stay inside generated code.
+    The body is a SQL expression, so calls stay inside generated code.  With a
+    query as its body and ``TABLE (...)`` as what it returns, a function gives any
+    number of rows for each row that it is joined to with ``LATERAL``.
     """
     if not name.replace("_", "").isalnum():
         raise ValueError(f"bad function name {name!r}")
@@ -60,13 +62,3 @@ def fold_by_key(df: DataFrame, keys: list[str], value: str, zero: tuple[float, .
     out_schema = key_types + ", result double"
     parts = df.select(*keys, value).mapInPandas(partial, state_schema)
     return parts.groupBy(*keys).applyInPandas(merge, out_schema)
-
-
-def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
-    """Apply a caller's generator to each row, emitting zero or more rows (batched through Arrow)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [f.split()[0] for f in schema.split(",")]
-        for b in batches:
-            rows = [out for rec in b.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame(rows, columns=names)
-    return df.mapInPandas(run, schema)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.session import stored
+
 
 def group_row_number(df: DataFrame, keys: list[str], order: list[str], name: str = "row_num",
                      partitions: int | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def group_row_number(df: DataFrame, keys: list[str], order: list[str], name: str
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     spread = spread.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    spread = spread.cache()
+    # numbers belong to the stored order, so a lost executor cannot shift them
+    spread = stored(spread, "row-numbers")
     per_task = spread.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per_task = per_task.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

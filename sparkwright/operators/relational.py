@@ -1,4 +1,4 @@
-"""Relational helpers: SQL over named frames, bucketed order, per-key records and extremes."""
+"""Relational helpers: SQL over named frames, per-key records and extremes."""
 
 from __future__ import annotations
 
@@ -16,12 +16,6 @@ def sql_query(spark: SparkSession, frames: dict[str, DataFrame], query: str, arg
     return spark.sql(query, args=args or {})
 
 
-def sort_within_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Place rows in ``key mod buckets`` partitions and sort each partition by bucket and key."""
-    b = F.pmod(F.col(key), F.lit(buckets))
-    return df.withColumn("_bucket", b).repartition(buckets, "_bucket").sortWithinPartitions("_bucket", key).drop("_bucket")
-
-
 def arg_max(df: DataFrame, keys: list[str], value: str, tie: str) -> DataFrame:
     """The whole record with the largest ``value`` per key (ties: largest ``tie``), one partial aggregate."""
     rec = F.struct(*[F.col(c) for c in df.columns])
@@ -54,18 +48,6 @@ def sort_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in sorted(df.columns)])
 
 
-def slice_rows(df: DataFrame, order: list, start: int, stop: int) -> DataFrame:
-    """Rows ``start`` to ``stop`` (exclusive) of the total order ``order`` (end it with a unique column)."""
-    return df.orderBy(*order).offset(start).limit(max(0, stop - start))
-
-
-def tail_rows(df: DataFrame, order: list, n: int) -> DataFrame:
-    """The last ``n`` rows of the total order ``order``, returned in that order."""
-    reverse = [c.desc() if hasattr(c, "desc") else F.col(c).desc() for c in order]
-    forward = [c if hasattr(c, "desc") else F.col(c) for c in order]
-    return df.orderBy(*reverse).limit(n).orderBy(*forward)
-
-
 def date_spine(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "day") -> DataFrame:
     """One row per day from ``start`` to ``end`` (both included) of each bounds row; none when start > end.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.parsing import is_json_object, parse_compact_date
+from sparkwright.functions.udfs import register_sql_function
+from sparkwright.operators.relational import sql_query
 from sparkwright.session import fresh_dir, read_table
 from sparkwright.sources import sinks
 
@@ -63,6 +65,21 @@ def campaign_top_budget(spark: SparkSession, root: str, k: int = 3) -> DataFrame
                       "cmp_spent", "user")
 
 
+def campaign_daily_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Budget and spend per day and currency, each campaign's spread evenly over the days it runs.
+
+    Campaigns without two real dates, or that end before they start, give no days.
+    """
+    register_sql_function(spark, "campaign_days", "first DATE, last DATE", "TABLE (day DATE)",
+                          "SELECT d FROM explode(CASE WHEN first <= last THEN sequence(first, last) END) AS t (d)")
+    named = campaigns(spark, root).select(*name_parts(F.col("cmp_name")), "cmp_bgt", "cmp_spent")
+    return sql_query(spark, {"dated_campaigns": named}, """
+        SELECT day, upper(currency) AS currency, COUNT(*) AS n_campaigns,
+               SUM(cmp_bgt / (datediff(end_date, start_date) + 1)) AS budget,
+               SUM(cmp_spent / (datediff(end_date, start_date) + 1)) AS spent
+        FROM dated_campaigns, LATERAL campaign_days(start_date, end_date) GROUP BY ALL""")
+
+
 # ---------------------------------------------------------------- one document per user
 
 CAMPAIGN_FIELDS = ["cmp_name", "cmp_bgt", "cmp_spent", "cmp_clicks", "cmp_impr"]
@@ -140,3 +157,14 @@ SELECT json_extract_string("user", '$.username') AS username, json_extract_strin
             ORDER BY cmp_name, cmp_bgt, cmp_spent, cmp_clicks, cmp_impr) AS campaigns
 FROM campaigns WHERE json_valid("user") AND json_type("user") = 'OBJECT' GROUP BY ALL
 """
+
+_DAILY_SHARES = f"""
+WITH p AS (SELECT {_PARTS}, cmp_bgt, cmp_spent FROM campaigns),
+r AS (SELECT *, end_date - start_date + 1 AS n FROM p WHERE start_date <= end_date)
+SELECT CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day,
+       upper(currency) AS currency, cmp_bgt / n AS b, cmp_spent / n AS s
+FROM r
+"""
+CAMPAIGN_DAILY_BUDGET_SQL = f"""
+SELECT day, currency, COUNT(*) AS n_campaigns, SUM(b) AS budget, SUM(s) AS spent FROM ({_DAILY_SHARES}) GROUP BY day, currency
+"""

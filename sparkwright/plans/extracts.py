@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators import profile
-from sparkwright.session import read_table
+from sparkwright.session import fresh_dir, read_table
 from sparkwright.sources import sinks
 from sparkwright.sources.files import file_manifest
 
@@ -77,6 +77,38 @@ def extract_duplicate_rate(spark: SparkSession, root: str, threshold: float = 0.
     return profile.duplicate_rate(tagged_extracts(spark, root), ["side"], "value", threshold)
 
 
+RECORD_FIELDS = ["id", "date", "kind", "account", "amount", "note"]
+
+
+def record_changes(lines: DataFrame) -> DataFrame:
+    """Records that differ between the two sides, by id, with the names of the fields that changed.
+
+    A field has changed if some value of it occurs on one side only.  Values are
+    compared one by one, so an id with very many lines is spread over many tasks.
+    """
+    parts = F.split("value", r"\|", len(RECORD_FIELDS))
+    records = lines.where(F.size(parts) == len(RECORD_FIELDS)).select("side", F.get(parts, F.lit(0)).alias("record_id"), parts.alias("parts"))
+    values = records.select("side", "record_id", F.posexplode("parts").alias("field", "text")).where("field > 0") \
+        .groupBy("record_id", "field", "text").agg(
+            F.count_if(F.col("side") == PRIMARY).alias("p"), F.count_if(F.col("side") == SECONDARY).alias("s"))
+    one_sided = F.when((F.col("p") == 0) | (F.col("s") == 0), F.col("field"))
+    ids = values.groupBy("record_id").agg(
+        F.sum(F.when(F.col("field") == 1, F.col("p"))).alias("n_primary"), F.sum(F.when(F.col("field") == 1, F.col("s"))).alias("n_secondary"),
+        F.sort_array(F.collect_set(one_sided)).alias("changed"))
+    status = F.when(F.col("n_secondary") == 0, "only_primary").when(F.col("n_primary") == 0, "only_secondary").otherwise("changed")
+    names = F.transform("changed", lambda i: F.get(F.array(*map(F.lit, RECORD_FIELDS)), i))
+    return ids.where(F.size("changed") > 0).select("record_id", status.alias("status"), F.when(status == "changed", names).alias("changed_fields"),
+                                                   "n_primary", "n_secondary")
+
+
+def extract_record_changes(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Match the records of both extracts by id; lines with too few fields are published as a quarantine."""
+    lines = tagged_extracts(spark, root)
+    short = lines.where(F.size(F.split("value", r"\|", len(RECORD_FIELDS))) < len(RECORD_FIELDS))
+    sinks.write_parquet(short, f"{output_root or fresh_dir(spark, 'extract-changes')}/quarantine")
+    return record_changes(lines)
+
+
 # ---------------------------------------------------------------- command-line job
 
 def run_reconciliation(spark: SparkSession, primary_path: str, secondary_path: str, run_date: str,
@@ -90,7 +122,7 @@ def run_reconciliation(spark: SparkSession, primary_path: str, secondary_path: s
     result = summary(counts, run_date).collect()[0].asDict()
     missing = subtract_rows(p.select("value"), s.select("value"), ["value"])
     report = sinks.write_text(missing, f"{output_root}/missing_from_secondary_{run_date}", single_file=True)
-    manifest = file_manifest(p).unionByName(file_manifest(s))
+    manifest = file_manifest(spark, primary_path).unionByName(file_manifest(spark, secondary_path))
     man = sinks.write_csv(manifest, f"{output_root}/manifest_{run_date}", header=True)
     counts.unpersist()
     return {"summary": result, "report": report, "manifest": man}
@@ -120,3 +152,16 @@ SELECT side, CAST(SUM(c) AS BIGINT) AS n_rows, CAST(SUM(c - 1) AS BIGINT) AS n_r
        SUM(c - 1) / SUM(c) AS dup_rate, SUM(c - 1) / SUM(c) > 0.005 AS needs_action
 FROM (SELECT side, value, COUNT(*) c FROM extract_lines GROUP BY side, value) GROUP BY side
 """
+
+EXTRACT_RECORD_CHANGES_SQL = """
+WITH r AS (SELECT side, string_split(value, '|') AS f FROM extract_lines),
+v AS (SELECT side, f[1] AS id, [f[2], f[3], f[4], f[5], array_to_string(f[6:], '|')] AS x FROM r WHERE len(f) >= 6),
+i AS (SELECT id, COUNT(*) FILTER (WHERE side = 'primary') AS n_primary, COUNT(*) FILTER (WHERE side = 'secondary') AS n_secondary FROM v GROUP BY 1),
+e AS (SELECT side, id, unnest([1, 2, 3, 4, 5]) AS k, unnest(x) AS t FROM v),
+o AS (SELECT id, k, t FROM e GROUP BY ALL HAVING COUNT(DISTINCT side) = 1),
+c AS (SELECT id, list(DISTINCT k ORDER BY k) AS ks FROM o GROUP BY id)
+SELECT i.id AS record_id, CASE WHEN n_secondary = 0 THEN 'only_primary' WHEN n_primary = 0 THEN 'only_secondary' ELSE 'changed' END AS status,
+       CASE WHEN n_primary > 0 AND n_secondary > 0 THEN list_transform(ks, lambda k: ['date', 'kind', 'account', 'amount', 'note'][k]) END AS changed_fields,
+       n_primary, n_secondary
+FROM i JOIN c ON i.id = c.id
+"""

@@ -8,12 +8,14 @@ the map side and never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions import logs as L
+from sparkwright.functions.parsing import parse_iso_date
 from sparkwright.functions.sampling import key_uniform
-from sparkwright.session import read_table, spread_for_cpu
+from sparkwright.operators.ranking import group_row_number
+from sparkwright.session import fresh_dir, read_table, spread_for_cpu
 from sparkwright.sources import sinks
 from sparkwright.sources.files import read_lines
 
@@ -164,6 +166,91 @@ def response_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
                       F.col("q")[2].alias("p99"))
 
 
+def visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Group each host's requests into visits that a silence of more than ``gap_minutes`` separates.
+
+    Requests are first grouped within each hour, so those of a busy host are
+    spread over many tasks.  Only the hours' few stretches of requests are then put
+    in order per host and joined where the silence between them is short.
+    """
+    def after_silence(time: str, since: str, window) -> Column:
+        gap = F.col(time) - F.lag(since).over(window)
+        return F.coalesce(gap > F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.lit(True))
+
+    hits = requests.where(F.col("host").isNotNull() & F.col("time").isNotNull()).withColumn("hour", F.date_trunc("hour", "time"))
+    hour = Window.partitionBy("host", "hour").orderBy("time")
+    hits = hits.withColumn("new", after_silence("time", "time", hour).cast("int")) \
+        .withColumn("stretch", F.sum("new").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+    part = ["host", "hour", "stretch"]
+    read = hits.groupBy(*part, "endpoint").agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"),
+                                               F.sum("content_size").alias("bytes"))
+    by_host = Window.partitionBy("host").orderBy("first")
+    starts = read.groupBy(*part).agg(F.min("first").alias("first"), F.max("last").alias("last")) \
+        .withColumn("start", F.when(after_silence("first", "last", by_host), F.col("first"))) \
+        .select(*part, F.last("start", ignorenulls=True).over(by_host).alias("visit_start"))
+    return read.join(starts, part).groupBy("host", "visit_start").agg(
+        F.max("last").alias("visit_end"), F.sum("n").alias("n_requests"), F.count_distinct("endpoint").alias("n_endpoints"),
+        F.sum("bytes").alias("bytes"))
+
+
+def log_visits(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every client to the web server."""
+    return visits(access_log_etl(spark, root), gap_minutes)
+
+
+# ---------------------------------------------------------------- the log as pages and as larger files
+
+def store_pages(lines: DataFrame, path: str, page_size: int = 1000) -> None:
+    """Number all lines by file and line number, and store them in that order with their page.
+
+    The order comes from ranges of lines that are sorted side by side: counting
+    each range's lines gives its first number, so no task sorts the whole log.
+    """
+    numbered = group_row_number(lines, [], ["file_name", "line_no"], "position")
+    page = F.floor((F.col("position") - 1) / page_size) + 1
+    numbered.select("position", page.alias("page_no"), *lines.columns).sortWithinPartitions("position").write.parquet(path)
+
+
+def read_page(spark: SparkSession, path: str, page_no: int) -> DataFrame:
+    """One page of a stored log, counted from 1, or from -1 backwards for the last ones.
+
+    Files and row groups that hold other pages are skipped by their recorded ranges.
+    """
+    pages = spark.read.parquet(path)
+    if page_no < 0:
+        page_no += (pages.agg(F.max("page_no")).first()[0] or 0) + 1
+    return pages.where(F.col("page_no") == page_no).orderBy("position")
+
+
+def log_page_index(spark: SparkSession, root: str, page_size: int = 1000) -> DataFrame:
+    """Store the numbered log in pages, and return all of it."""
+    path = f"{fresh_dir(spark, 'log-pages')}/pages"
+    store_pages(access_lines(spark, root), path, page_size)
+    return spark.read.parquet(path)
+
+
+def merge_files(lines: DataFrame, output_root: str, max_lines: int = 5000) -> str:
+    """Rewrite the lines of many small files as files of up to ``max_lines`` lines each, in a folder per day.
+
+    The day is the real date at the end of a file's name, or null.  Every day's
+    lines are numbered and cut into equal files, so a day takes as few files as
+    it can.  Each run publishes a new folder, which it returns.
+    """
+    day = parse_iso_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.log\z", 1))
+    numbered = group_row_number(lines.withColumn("day", day), ["day"], ["file_name", "line_no"], "position")
+    placed = numbered.withColumn("file", F.floor((F.col("position") - 1) / max_lines)).repartition("day", "file")
+    return sinks.write_parquet(placed.sortWithinPartitions("day", "position").drop("file", "position"), output_root,
+                               partition_by=["day"], max_rows=max_lines)
+
+
+def log_file_merge(spark: SparkSession, root: str, max_lines: int = 5000, output_root: str | None = None) -> DataFrame:
+    """Merge the small log files into larger ones, and count the files and lines of each day."""
+    merged = spark.read.schema("file_name string, line_no bigint, value string, day date").parquet(
+        merge_files(access_lines(spark, root), output_root or fresh_dir(spark, "merged-logs"), max_lines))
+    return merged.select("day", "file_name", F.col("_metadata.file_path").alias("file")).groupBy("day").agg(
+        F.count_distinct("file_name").alias("n_source_files"), F.count("*").alias("n_lines"), F.count_distinct("file").alias("n_files"))
+
+
 # ---------------------------------------------------------------- batch job
 
 def run_access_log_etl(spark: SparkSession, input_path: str, output_root: str) -> dict:
@@ -253,3 +340,23 @@ SELECT CAST(date_trunc('hour', time) AS TIMESTAMP) AS hour, status, COUNT(*) AS
        CAST(SUM(content_size) AS BIGINT) AS bytes
 FROM clean WHERE time IS NOT NULL GROUP BY 1, 2
 """
+
+LOG_PAGE_INDEX_SQL = """
+SELECT position, CAST((position - 1) // 1000 + 1 AS BIGINT) AS page_no, file_name, line_no, value
+FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY file_name, line_no) AS position FROM access_log)
+"""
+
+LOG_FILE_MERGE_SQL = r"""
+SELECT try_strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.log$', 1), '%Y-%m-%d')::DATE AS day,
+       COUNT(DISTINCT file_name) AS n_source_files, COUNT(*) AS n_lines, CAST(CEIL(COUNT(*) / 5000) AS BIGINT) AS n_files
+FROM access_log GROUP BY 1
+"""
+
+LOG_VISITS_SQL = _CLEAN_CTE + """,
+r AS (SELECT *, COALESCE(time - LAG(time) OVER w > INTERVAL 30 MINUTE, true) AS new FROM clean
+      WHERE host IS NOT NULL AND time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY time)),
+v AS (SELECT *, SUM(CAST(new AS INTEGER)) OVER (PARTITION BY host ORDER BY time ROWS UNBOUNDED PRECEDING) AS k FROM r)
+SELECT host, MIN(time) AS visit_start, MAX(time) AS visit_end, COUNT(*) AS n_requests, COUNT(DISTINCT endpoint) AS n_endpoints,
+       CAST(SUM(content_size) AS BIGINT) AS bytes
+FROM v GROUP BY host, k
+"""

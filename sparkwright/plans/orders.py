@@ -1,19 +1,21 @@
 """Order and line-item reports built with the user-defined function surface.
 
 These jobs show caller-defined logic running at scale: SQL temporary
-functions evaluated inside generated code, a mergeable fold whose partial
-states are combined per partition before the shuffle, and a flat map over
-Arrow batches.
+and table functions evaluated inside generated code, and a mergeable fold whose
+partial states are combined per partition before the shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.functions.udfs import flat_map, fold_by_key, register_sql_function
+from sparkwright.functions.udfs import fold_by_key, register_sql_function
 from sparkwright.operators.relational import arg_max, sql_query
-from sparkwright.session import read_table
+from sparkwright.session import fresh_dir, read_table
+from sparkwright.sources import sinks
 
 
 def lineitem_charge_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -44,15 +46,12 @@ def customer_order_value_fold(spark: SparkSession, root: str) -> DataFrame:
     return out.select("o_custkey", F.col("result").alias("mean_order_value"))
 
 
-def _name_words(rec: dict):
-    for w in (rec["p_name"] or "").split():
-        yield (w,)
-
-
 def part_name_words(spark: SparkSession, root: str) -> DataFrame:
-    """How many part names use each word (space-separated), through a flat map."""
-    p = read_table(spark, root, "part").select("p_name")
-    return flat_map(p, _name_words, "word string").groupBy("word").agg(F.count("*").alias("n"))
+    """How many part names use each word; a name without words gives none."""
+    register_sql_function(spark, "words_of", "name STRING", "TABLE (word STRING)",
+                          r"SELECT w FROM explode(split(name, '\\s+')) AS t (w) WHERE w != ''")
+    return sql_query(spark, {"named_parts": read_table(spark, root, "part").select("p_name")}, """
+        SELECT word, COUNT(*) AS n FROM named_parts, LATERAL words_of(p_name) GROUP BY word""")
 
 
 def largest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +62,34 @@ def largest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return best.select("o_custkey", "o_orderkey", "o_totalprice", "o_orderdate")
 
 
+def store_by_order(spark: SparkSession, root: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store orders and their lines as tables split and sorted by order key, for joins without a shuffle."""
+    run, where = uuid.uuid4().hex[:12], fresh_dir(spark, "by-order")
+    return tuple(sinks.save_sorted(read_table(spark, root, name), f"{name}_by_order_{run}", key, f"{where}/{name}", buckets)
+                 for name, key in (("orders", "o_orderkey"), ("lineitem", "l_orderkey")))
+
+
+def line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's stated total beside the total of its lines; orders without lines and lines without an order count too."""
+    amount = F.col("l_extendedprice") * (1 - F.col("l_discount")) * (1 + F.col("l_tax"))
+    totals = lines.groupBy("l_orderkey").agg(F.count("*").alias("n_lines"), F.sum(amount.cast("double")).alias("lines_total"))
+    return orders.join(totals, F.col("o_orderkey") == F.col("l_orderkey"), "full").select(
+        F.coalesce("o_orderkey", "l_orderkey").alias("order_key"), F.col("o_orderkey").isNotNull().alias("in_orders"),
+        F.col("o_totalprice").cast("double").alias("stated_total"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "lines_total")
+
+
+def order_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Store both tables arranged by order, and put the total of each order's lines beside its stated total."""
+    return line_totals(*store_by_order(spark, root))
+
+
+ORDER_LINE_TOTALS_SQL = """
+WITH l AS (SELECT l_orderkey, COUNT(*) AS n, SUM(l_extendedprice * (1 - l_discount) * (1 + l_tax)) AS total FROM lineitem GROUP BY 1)
+SELECT COALESCE(o_orderkey, l_orderkey) AS order_key, o_orderkey IS NOT NULL AS in_orders, CAST(o_totalprice AS DOUBLE) AS stated_total,
+       COALESCE(n, 0) AS n_lines, CAST(total AS DOUBLE) AS lines_total
+FROM orders FULL JOIN l ON o_orderkey = l_orderkey
+"""
+
 LINEITEM_CHARGE_TOTALS_SQL = """
 SELECT l_returnflag, l_linestatus, COUNT(*) AS n_lines, SUM(COALESCE(l_tax, 0) + COALESCE(l_discount, 0)) AS total_charge,
        MAX(CASE WHEN l_tax IS NULL THEN l_discount WHEN l_discount IS NULL THEN l_tax ELSE GREATEST(l_tax, l_discount) END) AS max_rate

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.dates import is_weekend
@@ -159,3 +159,35 @@ def staff_payment_days(spark: SparkSession, root: str, staff_id: int = 2, start:
     spine = date_spine(days.select(lo.alias("start"), hi.alias("end")))
     own = p.where(F.col("staff_id") == staff_id)
     return spine.join(own, spine["day"] == F.to_date(own["payment_date"]), "left").select("day", *p.columns)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each month's newcomers pay again in the months after, and what they spend.
+
+    A cohort has a row for every month up to the latest payment, months without payments included.
+    """
+    months = read_table(spark, root, "payments").groupBy("customer_id", F.trunc("payment_date", "month").alias("month")) \
+        .agg(F.sum("amount").alias("amount"))
+    # a customer has one row per month by now, so no window is large
+    own = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    paid = own.groupBy("cohort_month", "month").agg(F.count("*").alias("n_customers"), F.sum("amount").alias("amount"))
+    sizes = paid.where(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("n_customers").alias("cohort_size"))
+    latest = months.agg(F.max("month")).scalar()
+    grid = sizes.select("*", F.explode(F.sequence("cohort_month", latest, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    n = F.coalesce("n_customers", F.lit(0))
+    return grid.join(paid, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_size", n.alias("n_customers"), (n / F.col("cohort_size")).alias("retention"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(15,2)").alias("amount"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (SELECT customer_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, amount FROM payments),
+c AS (SELECT customer_id, MIN(month) AS cohort_month FROM p GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT cohort_month, cohort_size,
+             CAST(unnest(generate_series(cohort_month, (SELECT MAX(month) FROM p), INTERVAL 1 MONTH)) AS DATE) AS month FROM s)
+SELECT g.cohort_month, g.month, cohort_size, COUNT(DISTINCT p.customer_id) AS n_customers,
+       COUNT(DISTINCT p.customer_id) / cohort_size AS retention, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(15,2)) AS amount
+FROM g LEFT JOIN (SELECT p.*, cohort_month FROM p JOIN c USING (customer_id)) p ON p.cohort_month = g.cohort_month AND p.month = g.month
+GROUP BY g.cohort_month, g.month, cohort_size
+"""

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.session import fresh_dir, read_table
-from sparkwright.sources import partitions
+from sparkwright.sources import catalog, partitions
 
 
 def pageview_totals(spark: SparkSession, root: str, months: Iterable[int] | None = None, project: str = "wp",
@@ -33,17 +33,20 @@ def pageview_totals(spark: SparkSession, root: str, months: Iterable[int] | None
     return rolled.where("g > 0 or title is not null").select(level.alias("level"), "project", "title", "views")
 
 
-def trips_per_year(spark: SparkSession, root: str, years: Iterable[int] = (2015, 2016)) -> DataFrame:
-    """Trips by year of pickup over the yearly tables of ``years``; a null pickup time is a year of its own."""
-    tables = [read_table(spark, root, f"trips_{int(y)}").select("pickup_datetime") for y in years]
-    return reduce(DataFrame.unionByName, tables).groupBy(F.year("pickup_datetime").alias("trip_year")) \
-        .agg(F.count("*").alias("trip_count"))
+def trips(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Trips of the yearly tables ``trips_<year>``, all or those of some years, with ``pickup_date``.
+
+    The date is the calendar day of the pickup time as stored, whatever the table's year.
+    """
+    database = f"trips_{zlib.crc32(root.encode()):08x}"
+    catalog.register_folder(spark, root, "trips_*", database)
+    chosen = catalog.read_shards(spark, database, "trips_", None if years is None else map(str, years))
+    return chosen.drop("_table_suffix").withColumn("pickup_date", F.to_date("pickup_datetime"))
 
 
-def trips(spark: SparkSession, root: str, years: Iterable[int] = (2015, 2016)) -> DataFrame:
-    """All trips of the yearly tables with ``pickup_date``, the calendar day of their pickup time as stored."""
-    tables = [read_table(spark, root, f"trips_{int(y)}") for y in years]
-    return reduce(DataFrame.unionByName, tables).withColumn("pickup_date", F.to_date("pickup_datetime"))
+def trips_per_year(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Trips by year of pickup over the yearly tables of ``years``; a null pickup time is a year of its own."""
+    return trips(spark, root, years).groupBy(F.year("pickup_datetime").alias("trip_year")).agg(F.count("*").alias("trip_count"))
 
 
 def trip_partition_load(spark: SparkSession, root: str, table: str | None = None, day: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.parsing import parse_compact_date
 from sparkwright.operators import profile
-from sparkwright.session import read_table
-from sparkwright.sources import partitions
+from sparkwright.session import fresh_dir, read_table
+from sparkwright.sources import partitions, sinks
 
 CHANGE_BANDS = ("green", "blue", "red", "alert")
 
@@ -62,6 +62,49 @@ def product_order_metrics(spark: SparkSession, root: str, k: int = 5) -> DataFra
                       F.try_divide(F.col("units").cast("double"), F.col("orders").cast("double")).alias("avg_per_order"))
 
 
+def channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, orders, revenue and orders per visit of each channel.
+
+    An order that shows in several hits counts once, with its largest revenue.
+    """
+    hits = sessions(spark, root)
+    visits = hits.groupBy("channelGrouping").agg(F.count_distinct("fullVisitorId", "visitId").alias("visits"))
+    orders = hits.where(F.col("transactionId").isNotNull()).groupBy("channelGrouping", "transactionId") \
+        .agg(F.max("transactionRevenue").alias("revenue")).groupBy("channelGrouping") \
+        .agg(F.count("*").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    return visits.join(orders, "channelGrouping", "left").select(
+        "channelGrouping", "visits", F.coalesce("orders", F.lit(0)).alias("orders"),
+        (F.coalesce("revenue", F.lit(0)) / 1_000_000).alias("revenue"), (F.coalesce("orders", F.lit(0)) / F.col("visits")).alias("order_rate"))
+
+
+FUNNEL = ["visit", "product view", "add to cart", "checkout", "purchase"]
+#: The shop's action code that belongs to each step after the first.
+FUNNEL_ACTIONS = ["2", "3", "5", "6"]
+
+
+def shop_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many visits of each channel reach each step towards a purchase, and their share of the step before.
+
+    A visit reaches a step with an action of that step or a later one, in any order.
+    """
+    action = F.array_position(F.array(*map(F.lit, FUNNEL_ACTIONS)), F.col("eCommerceAction_type"))
+    furthest = sessions(spark, root).groupBy("channelGrouping", "fullVisitorId", "visitId").agg(F.max(F.coalesce(action, F.lit(0))).alias("furthest"))
+    reached = furthest.groupBy("channelGrouping").agg(*[F.count_if(F.col("furthest") >= k).alias(f"s{k}") for k in range(len(FUNNEL))])
+    rows = [F.struct(F.lit(k).alias("step"), F.lit(name).alias("step_name"), F.col(f"s{k}").alias("visits"),
+                     (F.try_divide(f"s{k}", f"s{k - 1}") if k else F.lit(None).cast("double")).alias("step_rate"))
+            for k, name in enumerate(FUNNEL)]
+    return reached.select("channelGrouping", F.explode(F.array(*rows)).alias("r")).select("channelGrouping", "r.*")
+
+
+def session_cleanup_job(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Publish the export without repeated hits, and return the published rows once none is found to be repeated."""
+    path = sinks.write_parquet(sessions(spark, root).distinct(), output_root or fresh_dir(spark, "clean-sessions"))
+    clean = spark.read.parquet(path)
+    if not profile.duplicate_groups(clean).isEmpty():
+        raise RuntimeError(f"{path} holds repeated rows")
+    return clean
+
+
 def session_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical hits (all columns equal, null matching null) occurring more than once."""
     return profile.duplicate_groups(sessions(spark, root))
@@ -233,3 +276,23 @@ SELECT try_strptime(date, '%Y%m%d')::DATE AS key_date, COUNT(*) AS n_rows FROM s
 WHERE regexp_matches(date, '^[0-9]{8}$') AND try_strptime(date, '%Y%m%d')::DATE BETWEEN DATE '2024-03-28' AND DATE '2024-03-31'
 GROUP BY 1
 """
+
+CHANNEL_REVENUE_SQL = """
+WITH o AS (SELECT channelGrouping, transactionId, MAX(transactionRevenue) AS r FROM shop_sessions WHERE transactionId IS NOT NULL GROUP BY ALL),
+v AS (SELECT channelGrouping, COUNT(DISTINCT (fullVisitorId, visitId)) AS visits FROM shop_sessions GROUP BY 1)
+SELECT v.channelGrouping, visits, COUNT(transactionId) AS orders, COALESCE(SUM(r), 0) / 1000000 AS revenue, COUNT(transactionId) / visits AS order_rate
+FROM v LEFT JOIN o ON o.channelGrouping = v.channelGrouping GROUP BY v.channelGrouping, visits
+"""
+
+SHOP_FUNNEL_SQL = """
+WITH v AS (SELECT channelGrouping, fullVisitorId, visitId,
+                  MAX(CASE eCommerceAction_type WHEN '2' THEN 1 WHEN '3' THEN 2 WHEN '5' THEN 3 WHEN '6' THEN 4 ELSE 0 END) AS top
+           FROM shop_sessions GROUP BY ALL),
+s AS (SELECT unnest([0, 1, 2, 3, 4]) AS step, unnest(['visit', 'product view', 'add to cart', 'checkout', 'purchase']) AS step_name),
+c AS (SELECT channelGrouping, step, step_name, COUNT(*) FILTER (WHERE top >= step) AS visits FROM v, s GROUP BY ALL)
+SELECT channelGrouping, step, step_name, visits,
+       visits / NULLIF(LAG(visits) OVER (PARTITION BY channelGrouping ORDER BY step), 0) AS step_rate
+FROM c
+"""
+
+SESSION_CLEANUP_JOB_SQL = "SELECT DISTINCT * FROM shop_sessions"

@@ -62,6 +62,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared working folder and read it back.
+
+    What follows starts from files: a lost executor costs no more than its own
+    tasks, and nothing is kept in memory.
+    """
+    path = f"{fresh_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a short plan.
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.operators.relational import union_by_name
+
 #: How the Hive catalog and the in-memory one write a null partition value.
 NULL_PARTITION = ("__HIVE_DEFAULT_PARTITION__", "null")
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -48,25 +51,32 @@ def read_dated_table(spark: SparkSession, ingest_date: str | _dt.date, database:
     return spark.table(f"{identifier(database + '_' + d)}.{identifier(table)}")
 
 
-def read_shards(spark: SparkSession, database: str, pattern: str, suffix_column: str = "_table_suffix") -> DataFrame:
-    """Union every table of ``database`` whose name matches the regex ``pattern``; adds the matched suffix.
+def register_folder(spark: SparkSession, folder: str, pattern: str, database: str) -> None:
+    """Declare every Parquet table ``<folder>/<name>.parquet`` whose name matches a wildcard ``pattern`` in ``database``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in fs.globStatus(path):
+        location = found.getPath().toString()
+        register_external_table(spark, database, found.getPath().getName().removesuffix(".parquet"), location,
+                                spark.read.parquet(location).schema)
+
 
-    The table list is chosen from catalog metadata before any scan, so unmatched
-    shards are never read.
+def read_shards(spark: SparkSession, database: str, prefix: str, suffixes: Iterable[str] | None = None,
+                first: str | None = None, last: str | None = None, suffix_column: str = "_table_suffix") -> DataFrame:
+    """Rows of the tables ``<prefix>*`` of a database, with the rest of each table's name as ``suffix_column``.
+
+    ``suffixes`` lists the tables to read; ``first`` and ``last`` bound them, both
+    included, in order of their text.  Tables are chosen by name from the catalog,
+    so the others are never opened.  Columns missing from a table are null.
     """
-    rx = re.compile(pattern)
-    names = sorted(t.name for t in spark.catalog.listTables(database) if rx.fullmatch(t.name))
-    if not names:
-        raise ValueError(f"no table of {database} matches {pattern!r}")
-    frames = []
-    for name in names:
-        m = rx.fullmatch(name)
-        suffix = m.group(1) if m.groups() else name
-        frames.append(spark.table(f"{identifier(database)}.{identifier(name)}").withColumn(suffix_column, F.lit(suffix)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    wanted = None if suffixes is None else set(suffixes)
+    names = sorted(t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix))
+    chosen = [n for n in names if (s := n.removeprefix(prefix)) is not None and (wanted is None or s in wanted)
+              and (first is None or s >= first) and (last is None or s <= last)]
+    if not chosen:
+        raise ValueError(f"no table {prefix}* of {database} was chosen from {names}")
+    return union_by_name(*[spark.table(f"{identifier(database)}.{identifier(n)}").withColumn(suffix_column, F.lit(n.removeprefix(prefix)))
+                           for n in chosen])
 
 
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str | None]:

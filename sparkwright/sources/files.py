@@ -66,13 +66,19 @@ def exact_file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def file_manifest(df: DataFrame) -> DataFrame:
-    """One row per input file of a file-based DataFrame: path, byte size and row count."""
-    return (
-        df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("n_bytes"))
-        .groupBy("file_path")
-        .agg(F.max("n_bytes").alias("n_bytes"), F.count("*").alias("n_lines"))
-    )
+def file_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """One row per text file: path, byte size and number of lines.
+
+    Names come from the folder's listing: a scan passes over empty files.
+    """
+    def name(c: str) -> Column:  # listings and scans write the root of a local path differently
+        return F.regexp_replace(plain_path(F.col(c)), "^file:/+", "file:///").alias("file_path")
+
+    text = spark.read.text(path)
+    listed = spark.createDataFrame([(f,) for f in text.inputFiles()], "file string").select(name("file"))
+    read = text.groupBy(name("_metadata.file_path")).agg(F.max("_metadata.file_size").alias("n_bytes"), F.count("*").alias("n_lines"))
+    return listed.join(read, "file_path", "left").select(
+        "file_path", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_bytes", "n_lines")])
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False) -> DataFrame:

@@ -67,9 +67,11 @@ def publish(writer_of: Callable[[DataFrameWriter, str], None], df: DataFrame, ro
 
 
 def write_parquet(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                  compression: str = "gzip", run_id: str | None = None) -> str:
-    """Publish ``df`` as Parquet, optionally partitioned, with the given codec."""
+                  compression: str = "gzip", run_id: str | None = None, max_rows: int | None = None) -> str:
+    """Publish ``df`` as Parquet, optionally partitioned, with the given codec and at most ``max_rows`` per file."""
     def w(writer: DataFrameWriter, path: str) -> None:
+        if max_rows:
+            writer = writer.option("maxRecordsPerFile", max_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.option("compression", compression).parquet(path)
@@ -102,6 +104,19 @@ def write_text(df: DataFrame, root: str, single_file: bool = False, run_id: str
     return publish(w, out, root, run_id)
 
 
+def save_sorted(df: DataFrame, name: str, key: str, location: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, split by a hash of ``key`` and sorted by it; returns the table.
+
+    Tables stored with equally many ``buckets`` (by default the session's
+    number of shuffle partitions) join and group by the key without a shuffle.
+    Rows go to their bucket's task first, so a bucket is one sorted file.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("path", location).saveAsTable(name)
+    return spark.table(name)
+
+
 def save_table(df: DataFrame, name: str, location_root: str, fmt: str = "parquet",
                run_id: str | None = None) -> str:
     """Store ``df`` as catalog table ``name``, replacing an older definition.

@@ -18,6 +18,13 @@ def test_file_names_are_not_encoded(spark, tmp_path):
     assert {(r.file_name, r.line_no) for r in lines} == {(n, k) for n in ("a b.log", "c+d%20.log") for k in (1, 2)}
 
 
+def test_manifest_lists_empty_files(spark, tmp_path):
+    for name, text in (("a b.txt", "one\ntwo\n"), ("none.txt", "")):
+        (tmp_path / name).write_text(text)
+    got = {r.file_path.rsplit("/", 1)[1]: (r.n_bytes, r.n_lines) for r in files.file_manifest(spark, str(tmp_path)).collect()}
+    assert got == {"a b.txt": (8, 2), "none.txt": (0, 0)}
+
+
 def test_purge_leaves_the_null_partition(spark):
     rows = spark.createDataFrame([(1, "2024-03-30"), (2, "2024-03-31"), (3, None)], "id int, key_date string")
     partitions.load_days(rows, "text_dated_feed", "key_date")

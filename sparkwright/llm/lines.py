@@ -13,8 +13,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm import textbytes
@@ -22,6 +23,8 @@ from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
 MIN_CHARS, LIMIT = 20, 2
+#: Lines that share one segment before they must also share a rare stretch of text, and the length of such a stretch.
+CROWD, GRAM = 16, 4
 FIRST = -(1 << 63)
 
 
@@ -141,18 +144,19 @@ def _segments(docs: DataFrame, least: int, limit: int) -> DataFrame:
 
 
 def _line_table(docs: DataFrame, least: int, with_text: bool) -> DataFrame:
-    """doc_id, number and key of every long enough line, and its text if wanted."""
+    """Every long enough line: the id and hash of its document, its number there, its key, and its text if wanted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, k, line_key(line), line if with_text else None)
-                    for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+            rows = [(doc, digest, k, line_key(line), line if with_text else None)
+                    for doc, digest, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "digest", "text")))
                     for k, line in _long_lines(text, least)]
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.string())
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["doc_id", "line_no", "line", "content"])
+                                             names=["doc_id", "digest", "line_no", "line", "content"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, line bigint, content string")
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text") \
+        .mapInArrow(run, "doc_id bigint, digest bigint, line_no int, line bigint, content string")
 
 
 def _checked(pairs: DataFrame, docs: DataFrame, least: int, limit: int) -> DataFrame:
@@ -172,13 +176,34 @@ def _checked(pairs: DataFrame, docs: DataFrame, least: int, limit: int) -> DataF
                   .mapInArrow(check, "a bigint, b bigint, doc_a bigint, doc_b bigint"), "close-lines")
 
 
+def _rare_grams(lines: DataFrame, docs: DataFrame, least: int, limit: int) -> DataFrame:
+    """The ``GRAM * limit + 1`` stretches of each line that are rarest among ``lines``.
+
+    An edit touches at most ``GRAM`` stretches, and all lines rank them alike.
+    So two lines within ``limit`` edits have at least one of these in common.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, text in zip(batch.column("line").to_pylist(), batch.column("content").to_pylist()):
+                symbols = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+                found = np.unique(textbytes.window_hashes(symbols, GRAM)).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"line": np.full(len(found), line), "gram": found})
+
+    texts = _line_table(docs, least, True).join(lines, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
+    grams = staged(texts.mapInArrow(run, "line bigint, gram bigint"), "line-stretches")
+    counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram")
+    rank = F.row_number().over(Window.partitionBy("line").orderBy("n", "gram"))
+    return counted.withColumn("rank", rank).where(F.col("rank") <= GRAM * limit + 1).select("line", "gram")
+
+
 def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
     """Pairs (a, b) of different lines at most ``limit`` edits apart, enough to find every line that has an earlier close one.
 
     Lines that share a segment are first compared with the earliest of them
     only.  A line close to one from an earlier document is settled; just the
-    others are compared with all earlier lines of the segment.  So thousands of
-    variants of one line don't make all their pairs.
+    others are compared with all earlier lines of the segment, or, if the
+    segment is crowded, with those that also share one of their rarest
+    stretches.  So thousands of variants of one line don't make all their pairs.
     """
     segments = _segments(docs, least, limit).repartition("segment")
     earliest = segments.groupBy("segment").agg(
@@ -192,24 +217,42 @@ def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) ->
     close = _checked(leads, docs, least, limit)
     settled = close.where("doc_a < doc_b").select(F.col("b").alias("line")) \
         .union(close.where("doc_b < doc_a").select("a")).distinct()
-    later = met.join(settled, "line", "left_anti").select("segment", F.col("line").alias("b"), F.col("doc").alias("doc_b"), F.col("own").alias("own_b"))
-    earlier = met.select("segment", F.col("line").alias("a"), F.col("doc").alias("doc_a"), "own")
-    rest = later.join(earlier, "segment").where("a != b and doc_a <= doc_b and (own or own_b)").select("a", "b", "doc_a", "doc_b")
+    # the edits can touch every stretch of a line that is very short, so such lines are always compared in full
+    can_tell = least >= GRAM * (limit + 1)
+    crowded = staged(met.groupBy("segment").agg(F.count("*").alias("n")).where((F.col("n") > CROWD) & can_tell).select("segment"), "crowded-segments")
+    packed = met.join(crowded, "segment", "left_semi")
+    grams = staged(_rare_grams(packed.select("line").distinct(), docs, least, limit), "rare-stretches")
+    parts = staged(met.join(crowded, "segment", "left_anti").withColumn("gram", F.lit(0).cast("bigint"))
+                   .unionByName(packed.join(grams, "line")), "segment-parts")
+    later = parts.join(settled, "line", "left_anti").select("segment", "gram", F.col("line").alias("b"), F.col("doc").alias("doc_b"), F.col("own").alias("own_b"))
+    earlier = parts.select("segment", "gram", F.col("line").alias("a"), F.col("doc").alias("doc_a"), "own")
+    rest = later.join(earlier, ["segment", "gram"]).where("a != b and doc_a <= doc_b and (own or own_b)").select("a", "b", "doc_a", "doc_b")
     return close.union(_checked(rest.join(close, ["a", "b"], "left_anti"), docs, least, limit)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
-    """Lines (doc_id, line_no) for which an equal or close line stands earlier in the corpus.
+    """Lines (doc_id, digest, line_no) for which an equal or close line stands earlier in the corpus.
 
-    Earlier means a smaller doc_id, or a smaller line number in the same document.
+    Earlier means a smaller doc_id, or a smaller line number in the same
+    document.  Different texts that share a doc_id are told apart, and put in
+    order, by the hash of the text.
     """
     lines = staged(_line_table(docs, least, False).drop("content"), "lines")
-    first = staged(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
+    first = staged(lines.groupBy("line").agg(F.min(F.struct("doc_id", "digest", "line_no")).alias("first")), "first-lines")
     close = close_lines(docs, least, limit)
     both = close.union(close.select("b", "a")).toDF("line", "other")
     earlier = both.join(first.toDF("other", "first"), "other").groupBy("line").agg(F.min("first").alias("close"))
     known = first.join(earlier, "line", "left").select("line", F.least("first", "close").alias("first"))
-    return lines.join(known, "line").where(F.struct("doc_id", "line_no") > F.col("first")).select("doc_id", "line_no")
+    return lines.join(known, "line").where(F.struct("doc_id", "digest", "line_no") > F.col("first")).select("doc_id", "digest", "line_no")
+
+
+def without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers."""
+    def cut(text: str | None, numbers: np.ndarray) -> str | None:
+        taken = set() if numbers is None else set(numbers)
+        return text and "\n".join(line for k, line in enumerate(text.split("\n")) if k not in taken)
+
+    return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
@@ -217,15 +260,16 @@ def drop_repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LI
 
     Lines of fewer than ``least`` characters always stay, and so does every
     document, even when nothing of it is left.  ``n_chars`` is brought up to date;
-    all other columns, and null texts, stay as they are.
+    all other columns, and null texts, stay as they are.  Documents may share a
+    doc_id: each loses only lines of its own.  One without a doc_id loses none.
     """
-    gone = repeated_lines(docs, least, limit).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.join(gone, "doc_id", "left").select(*docs.columns, "_gone")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
-    cleaned = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
+    gone = repeated_lines(docs, least, limit).groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("_gone")) \
+        .withColumnRenamed("digest", "_digest")
+    joined = docs.withColumn("_digest", F.xxhash64("text")).join(gone, ["doc_id", "_digest"], "left").select(*docs.columns, "_gone")
+    changed, cut = F.col("_gone").isNotNull(), F.pandas_udf(without_lines, "string")
+    cleaned = joined.withColumn("text", F.when(changed, cut(F.when(changed, F.col("text")), "_gone")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
-                                     .otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType)))
+        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return cleaned.drop("_gone")
 
 

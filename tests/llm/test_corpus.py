@@ -129,6 +129,15 @@ def test_edit_distance_and_repeated_lines(spark):
     assert kept[2] == ("short", 5, "own") and kept[1][0] is None and kept[3][0] == line[1:].upper() and kept[0][0].count("\n") == 2
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    common, unique = "a first line that both of the texts have", "a first line found nowhere else in the table"
+    rows = [(5, f"{common}\nmore of one text that nobody repeats"), (5, f"{unique}\n{common}"), (9, common), (None, common)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = [r.text for r in got]
+    assert sum(t.count("nobody repeats") + t.count(unique) for t in texts) == 2
+    assert sorted(r.text for r in got if r.doc_id != 5) == ["", common] or [r.text for r in got if r.doc_id is None] == [common]
+
+
 def test_every_close_line_is_found_among_many_variants(spark, tmp_path):
     rng = random.Random(8)
     base = "a line of words that many documents share"

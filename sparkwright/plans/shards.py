@@ -13,16 +13,21 @@ from sparkwright.session import fresh_dir, read_table
 from sparkwright.sources import catalog, partitions
 
 
+def store_months(views: DataFrame, path: str) -> str:
+    """Store page views with one folder per month, once for all later reports; returns ``path``."""
+    views.write.partitionBy("month").parquet(path)
+    return path
+
+
 def pageview_totals(spark: SparkSession, root: str, months: Iterable[int] | None = None, project: str = "wp",
-                    pattern: str = "Red.*t") -> DataFrame:
+                    pattern: str = "Red.*t", stored: str | None = None) -> DataFrame:
     """Views in all, per project, and per title of one project that matches a pattern.
 
-    The table is stored with one folder per month, and only the folders of the
-    chosen ``months`` are read.  One rollup gives all three levels.
+    ``stored`` is a folder that ``store_months`` has filled; without one the table
+    is stored first.  Only the folders of the chosen ``months`` are read, and one
+    rollup gives all three levels.
     """
-    path = f"{fresh_dir(spark, 'page-views')}/by-month"
-    read_table(spark, root, "page_views").write.partitionBy("month").parquet(path)
-    views = spark.read.parquet(path)
+    views = spark.read.parquet(stored or store_months(read_table(spark, root, "page_views"), f"{fresh_dir(spark, 'page-views')}/by-month"))
     if months is not None:
         views = views.where(F.col("month").isin(*months))
     # Only titles that are asked for keep their name, so the rollup stays small.

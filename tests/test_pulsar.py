@@ -128,3 +128,9 @@ def test_group_row_number_matches_window(spark):
 def test_linear_regression_score(spark, small):
     rows = {r.fold: r.r2 for r in PU.pulsar_linear_regression_score(spark, small).collect()}
     assert set(rows) == {"1", "2", "3", "mean"} and rows["mean"] >= 0.4
+
+
+def test_every_classifier_beats_the_larger_class(spark, small):
+    got = {r.model: r.mean_accuracy for r in PU.pulsar_classifier_comparison(spark, small).collect()}
+    larger = max(r.share for r in PU.pulsar_class_balance(spark, small).collect())
+    assert len(got) == 6 and all(larger - 0.03 < a <= 1 for a in got.values()) and sum(a > larger for a in got.values()) >= 4

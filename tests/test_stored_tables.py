@@ -87,3 +87,10 @@ def test_merged_log_files_hold_every_line(spark, tiny, scratch_dir):
         for day in {r.day for r in sizes}:
             counts = [r["count"] for r in sizes if r.day == day]
             assert len(counts) == math.ceil(sum(counts) / 30)
+
+
+def test_stored_months_are_read_alone(spark, tiny, scratch_dir):
+    stored = shards.store_months(spark.read.parquet(f"{tiny}/page_views.parquet"), f"{scratch_dir}/months")
+    one = shards.pageview_totals(spark, tiny, [201111], stored=stored)
+    assert rows_of_spark(one) == rows_of_spark(shards.pageview_totals(spark, tiny, [201111]))
+    assert "PartitionFilters: [isnotnull(month" in plan(one) and one.where("level = 'all'").first().views > 0

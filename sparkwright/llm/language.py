@@ -33,7 +33,8 @@ def dictionaries(docs: DataFrame, size: int = 1 << 16, per_document: int = 2048,
     known = docs.where("lang is not null and trim(text) != ''").select("lang", middle.alias("part"))
     hashed = known.withColumn("_order", F.xxhash64("part"))
     # A first cut by hash value keeps the window small however many documents a language has.
-    share = hashed.groupBy("lang").agg(F.count("*").alias("_n"))
+    # Copies share one hash value, so only distinct parts tell how many lie below a value.
+    share = hashed.groupBy("lang").agg(F.count_distinct("_order").alias("_n"))
     near = hashed.join(F.broadcast(share), "lang").where(
         (F.col("_order") / F.lit(2.0 ** 64) + 0.5) * F.col("_n") < 8.0 * wanted)
     first = near.dropDuplicates(["lang", "_order"]).withColumn(

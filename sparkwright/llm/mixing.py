@@ -217,19 +217,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return staged(cells.sparkSession.createDataFrame(fitted, schema), "cells")
 
 
-def mix(docs: DataFrame, keep: float = 0.5, powers: tuple[float, float, float] = (0.5, 0.7, 0.3), topics: int = 8,
+#: How far the default targets even out the shares of sources, languages and topics.
+POWERS = (0.5, 0.7, 0.3)
+
+
+def mix(docs: DataFrame, keep: float = 0.5, powers: tuple[float, float, float] | None = None, topics: int = 8,
         seed: int = 11) -> DataFrame:
     """Add a sampling decision to documents: ``_topic``, ``_tokens``, ``_probability`` and ``_kept``.
 
     The target shares temper the present ones by ``powers`` (1 keeps them, 0
-    makes all equal) for source, language and topic, and ``keep`` of all tokens
-    stay, or fewer if some value has too few for its target.  Documents without words carry no tokens and are kept with
+    makes all equal) for source, language and topic.  With ``powers`` of the
+    caller's, fewer than ``keep`` of all tokens stay if some value has too few for
+    its target.  By default the targets are ``POWERS``, moved towards the present
+    shares until ``keep`` of all tokens can stay.  Documents without words carry no tokens and are kept with
     probability ``keep``.  A null source or language is a value of its own.
     """
     described = with_topics(docs, topics)
     cells = staged(described.where("_tokens > 0").groupBy(*MARGINALS).agg(F.sum("_tokens").alias("tokens")), "cells")
-    targets = {c: staged(tempered_targets(cells, c, p), "targets") for c, p in zip(MARGINALS, powers)}
-    fitted = rake(cells, targets, keep=keep).select(
+    for strength in (1.0,) if powers else (1.0, 0.75, 0.5, 0.25, 0.0):
+        wanted = [1 - strength * (1 - p) for p in powers or POWERS]
+        targets = {c: staged(tempered_targets(cells, c, p), "targets") for c, p in zip(MARGINALS, wanted)}
+        fitted = rake(cells, targets, keep=keep)
+        if (fitted.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0] or keep) >= 0.98 * keep:
+            break
+    fitted = fitted.select(
         *[F.col(c).alias(f"_cell_{c}") for c in MARGINALS], F.col("probability").alias("_fitted"))
     same = [described[c].eqNullSafe(fitted[f"_cell_{c}"]) for c in MARGINALS]
     probability = F.when(F.col("_tokens") > 0, F.col("_fitted")).otherwise(keep)

@@ -269,6 +269,20 @@ def test_topics_are_learned_from_distinct_texts(spark):
     assert len(set(topics[:42])) == 1 and len(set(topics)) == 8
 
 
+def test_default_targets_leave_half_of_the_tokens(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    mixed = mixing.mix(docs).toPandas()
+    expected = (mixed._tokens * mixed._probability).sum() / mixed._tokens.sum()
+    assert expected == pytest.approx(0.5, rel=0.03) and mixed._kept.mean() > 0.3
+
+
+def test_languages_made_of_copies_are_learned(spark):
+    own = {lang: [f"{lang}{k}word" for k in range(40)] for lang in ("aa", "bb", "cc", "dd", "ee", "ff")}
+    docs = spark.createDataFrame([(i * 3000 + k, " ".join(w[k % 2:]), lang) for i, (lang, w) in enumerate(own.items()) for k in range(3000)],
+                                 "doc_id bigint, text string, lang string")
+    assert set(language.dictionaries(docs)) == set(own)
+
+
 def test_sample_meets_its_targets_where_cells_run_out(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 300), ("b", "x", 30), ("b", "y", 200)], "s string, l string, tokens bigint")
     targets = {"s": spark.createDataFrame([("a", .6), ("b", .4)], "s string, target double"),

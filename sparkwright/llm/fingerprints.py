@@ -9,6 +9,9 @@ the edited terms, so the share of equal parts tells how alike two texts are.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,6 @@ from sparkwright.session import read_table
 SPLITS = (1, 4, 16, 64, 256, 1024)
 PARTS = 16
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-_PRESENT = 0
 
 
 def term_hashes(text: Column) -> Column:
@@ -70,6 +72,41 @@ def likeness(a: Column, b: Column, terms: Column) -> Column:
         .when(F.size(used) == 0, F.lit(0.0)).otherwise(equal)
 
 
+def in_lexicon(terms: DataFrame, buckets: int = 1 << 14) -> Callable[[Column], Column]:
+    """A function that keeps those hashes of an array that occur in the lexicon ``terms``.
+
+    The lexicon becomes a constant of the query: small buckets, found by the rest of a
+    hash, so a lookup is exact and no term has to leave its document's row.
+    """
+    rest = lambda t: F.pmod(t, F.lit(buckets)).cast("int")
+    listed = [[] for _ in range(buckets)]
+    for row in terms.groupBy(rest(F.col("term")).alias("bucket")).agg(F.sort_array(F.collect_set("term")).alias("terms")).toLocalIterator():
+        listed[row.bucket] = row.terms
+    table = F.from_json(F.lit(json.dumps(listed)), "array<array<bigint>>")
+    return lambda hashes: F.filter(hashes, lambda t: F.array_contains(F.get(table, rest(t)), t))
+
+
+def neighbour_blocks(docs: DataFrame, per_block: int = 4096, max_cuts: int = 1024) -> Column:
+    """Number of the block of neighbouring doc_ids that a document belongs to, rising with doc_id.
+
+    Quantiles of the ids cut the corpus into parts of like size, whatever gaps the ids have;
+    where ``max_cuts`` parts are too few, each is divided evenly by id.  Null ids come first.
+    """
+    n = docs.count()
+    parts = min(max(n // per_block, 1), max_cuts)
+    within = max(1, n // (parts * per_block))
+    found = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(parts + 1)], 20 * max_cuts)).first()[0]
+    cuts = sorted(set(found or [0]))
+    edges = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    part = F.greatest(F.size(F.filter(edges, lambda cut: cut <= F.col("doc_id"))), F.lit(1))
+    # Differences of doubles can't overflow, and rounding keeps their order.
+    low = F.get(edges, part - 1).cast("double")
+    high = F.coalesce(F.get(edges, part).cast("double"), low + 1)
+    inside = F.floor((F.col("doc_id").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * within)
+    inside = F.greatest(F.least(inside, F.lit(within - 1)), F.lit(0))
+    return F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(part * within + inside).cast("bigint")
+
+
 def with_followers(docs: DataFrame, per_block: int = 4096) -> DataFrame:
     """Spread documents over blocks of neighbouring doc_ids: columns doc_id, text, block, guest.
 
@@ -77,13 +114,12 @@ def with_followers(docs: DataFrame, per_block: int = 4096) -> DataFrame:
     before (that of the first block at the end of the last), so that every
     document has its follower in its own block and no order of all rows is needed.
     """
-    least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((most or 0) - (least or 0) + 1) * per_block // max(n, 1))
-    blocks = docs.select("doc_id", "text", F.floor((F.col("doc_id") - F.lit(least or 0)) / F.lit(width)).cast("bigint").alias("block"))
-    last = blocks.agg(F.max("block")).first()[0]
+    blocks = docs.select("doc_id", "text", neighbour_blocks(docs, per_block).alias("block"))
     firsts = blocks.groupBy("block").agg(F.min_by(F.struct("doc_id", "text"), F.struct("doc_id", F.xxhash64("text"))).alias("first"))
-    guests = firsts.select("first.doc_id", "first.text",
-                           F.coalesce(F.lag("block").over(Window.orderBy("block")), F.lit(last)).alias("block"))
+    # Block numbers alone pass through one task: one for thousands of documents.
+    before = blocks.select("block").distinct().select("block", F.coalesce(
+        F.lag("block").over(Window.orderBy("block")), F.max("block").over(Window.partitionBy())).alias("host"))
+    guests = firsts.join(before, "block").select("first.doc_id", "first.text", F.col("host").alias("block"))
     return blocks.withColumn("guest", F.lit(False)).union(guests.withColumn("guest", F.lit(True)))
 
 
@@ -94,31 +130,22 @@ def document_fingerprints(docs: DataFrame, terms: DataFrame) -> DataFrame:
     as many characters or all it has.  Null counts as empty; documents that
     share a doc_id follow one another.
     """
-    by_block = Window.partitionBy("block").orderBy("guest", "doc_id", "tie")
+    in_order = Window.partitionBy("block").orderBy("guest", "doc_id", "tie")
+    known = in_lexicon(terms)
     blocks = with_followers(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).withColumn("tie", F.xxhash64("text"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring("next", F.lit(1), quarter))
-    texts = blocks.withColumn("next", F.lead("text", 1, "").over(by_block)).withColumn("place", F.row_number().over(by_block)) \
-        .withColumn("n_chars", F.char_length("text").cast("bigint")).withColumn("edited", edited).drop("next")
-    hashed = texts.select("block", "place", "guest", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    keys = ["block", "guest", "doc_id", "tie", "n_chars"]
+    texts = blocks.withColumn("next", F.lead("text", 1, "").over(in_order)) \
+        .withColumn("n_chars", F.char_length("text").cast("bigint")).select(*keys, "text", edited.alias("edited"))
+    hashed = texts.select(*keys, F.sha2("edited", 256).alias("edited_sha256"),
                           term_hashes(F.col("text")).alias("own"), term_hashes(F.col("edited")).alias("changed"))
-    keys = ["block", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
-    # The marker row keeps documents without any lexicon term.
-    tagged = F.concat(F.transform("own", lambda t: F.struct(F.lit(1).alias("kind"), t.alias("term"))),
-                      F.transform("changed", lambda t: F.struct(F.lit(2).alias("kind"), t.alias("term"))),
-                      F.array(F.struct(F.lit(0).alias("kind"), F.lit(_PRESENT).cast("bigint").alias("term"))))
-    # Hashed before the rows are spread out, or it would be done again for every term.
-    whole = hashed.select(*keys, F.hash(F.sort_array("own")).alias("all_own"),
-                          F.hash(F.sort_array("changed")).alias("all_changed"), tagged.alias("tagged"))
-    rows = whole.select(*keys, "all_own", "all_changed", F.inline("tagged"))
-    marked = terms.union(terms.sparkSession.range(1).select(F.lit(_PRESENT).cast("bigint"))).distinct()
-    pick = lambda kind: F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("term"))))
-    found = rows.join(F.broadcast(marked), "term").groupBy(*keys, "all_own", "all_changed") \
-        .agg(pick(1).alias("own"), pick(2).alias("changed"))
-    printed = found.select(*keys, F.size("own").alias("terms"), F.size("changed").alias("changed_terms"),
-                           fingerprint(F.col("own"), F.col("all_own")).alias("print"),
-                           fingerprint(F.col("changed"), F.col("all_changed")).alias("edited_print"))
-    in_order = Window.partitionBy("block").orderBy("place")
+    keys.append("edited_sha256")
+    found = hashed.select(*keys, "own", "changed", F.sort_array(known(F.col("own"))).alias("own_known"),
+                          F.sort_array(known(F.col("changed"))).alias("changed_known"))
+    printed = found.select(*keys, F.size("own_known").alias("terms"), F.size("changed_known").alias("changed_terms"),
+                           fingerprint(F.col("own_known"), F.hash(F.sort_array("own"))).alias("print"),
+                           fingerprint(F.col("changed_known"), F.hash(F.sort_array("changed"))).alias("edited_print"))
     beside = printed.withColumn("next_print", F.lead("print").over(in_order)).withColumn("next_terms", F.lead("terms").over(in_order))
     text = lambda c: F.array_join(F.transform(c, lambda h: F.lower(F.hex(h.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))), ".")
     return beside.where("not guest").select(

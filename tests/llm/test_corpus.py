@@ -233,6 +233,21 @@ def test_fingerprints_of_edits(spark, texts):
     assert got[6].fingerprint == got[25].fingerprint and 0 <= got[6].near_next <= got[6].near_edited <= 1
 
 
+def test_followers_of_spread_and_crowded_ids(spark):
+    ids = [-9 * 10**18, *range(1000, 1040), 10**9, 9 * 10**18]
+    docs = spark.createDataFrame([(i, f"text of {i}") for i in ids], "doc_id bigint, text string")
+    for cuts in (2, 1024):
+        rows = docs.withColumn("block", fingerprints.neighbour_blocks(docs, 4, cuts)).orderBy("doc_id").collect()
+        numbers = [r.block for r in rows]
+        assert numbers == sorted(numbers) and len(set(numbers)) > 1
+    blocks = {}
+    for r in fingerprints.with_followers(docs, 4).collect():
+        blocks.setdefault(r.block, []).append((r.guest, r.doc_id))
+    assert max(map(len, blocks.values())) <= 10
+    pairs = {(a[1], b[1]) for rows in blocks.values() for a, b in zip(sorted(rows), sorted(rows)[1:])}
+    assert pairs == set(zip(ids, ids[1:] + ids[:1]))
+
+
 def test_fingerprints_of_a_text_that_much_of_the_corpus_repeats(spark):
     hot = " ".join(f"common{k}" for k in range(80))
     docs = table(spark, [hot] * 20 + [" ".join(f"own{i}x{k}" for k in range(30)) for i in range(30)])

@@ -96,57 +96,77 @@ class Chain:
         return np.array(path[::-1])
 
 
-def _marginals(scores: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities of each line, and expected counts of label pairs (forward and backward sums)."""
-    n = len(scores)
-    potential, move = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transition)
-    ahead, behind = np.empty((n, 2)), np.ones((n, 2))
-    ahead[0] = potential[0] / potential[0].sum()
-    for i in range(1, n):
-        row = (ahead[i - 1] @ move) * potential[i]
-        ahead[i] = row / row.sum()
-    for i in range(n - 2, -1, -1):
-        row = move @ (potential[i + 1] * behind[i + 1])
-        behind[i] = row / row.sum()
+def expectations(scores: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities of each line, and expected counts of label pairs (forward and backward sums).
+
+    ``scores`` holds sequences of one length: sequence, line, label.
+    """
+    potential, move = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(transition)
+    ahead, behind = potential.copy(), np.ones_like(potential)
+    for i in range(scores.shape[1]):
+        if i:
+            ahead[:, i] *= ahead[:, i - 1] @ move
+        ahead[:, i] /= ahead[:, i].sum(axis=1, keepdims=True)
+    for i in range(scores.shape[1] - 2, -1, -1):
+        behind[:, i] = (potential[:, i + 1] * behind[:, i + 1]) @ move.T
+        behind[:, i] /= behind[:, i].sum(axis=1, keepdims=True)
     single = ahead * behind
-    single /= single.sum(axis=1, keepdims=True)
-    pairs = ahead[:-1, :, None] * move * (potential[1:] * behind[1:])[:, None, :]
-    return single, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    single /= single.sum(axis=2, keepdims=True)
+    pairs = ahead[:, :-1, :, None] * move * (potential[:, 1:] * behind[:, 1:])[:, :, None, :]
+    return single, (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
 
 
-def fit(sample: DataFrame, rounds: int = 40, rate: float = 0.5, decay: float = 1e-3) -> Chain:
+def spliced(kinds: list[list[np.ndarray]], run: int, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Training sequences of ``length`` lines in which labels change, and their labels.
+
+    ``kinds`` lists the line features of bad and of good documents.  They are cut into runs
+    of ``run`` lines on average, and runs of both kinds take turns.  The kind with fewer
+    runs is gone through again, so both weigh about the same.
+    """
+    random = np.random.default_rng(seed)
+    runs: list[list[np.ndarray]] = []
+    for docs in kinds:
+        pieces = [piece for found in docs for piece in np.split(found, np.flatnonzero(random.random(len(found) - 1) < 1 / run) + 1)]
+        runs.append([pieces[i] for i in random.permutation(len(pieces))])
+    turns = [(label, runs[label][i % len(runs[label])]) for i in range(max(map(len, runs))) for label in (BOILERPLATE, CONTENT)]
+    found = np.concatenate([piece for _, piece in turns])
+    labels = np.concatenate([np.full(len(piece), label) for label, piece in turns])
+    whole = -(-len(found) // length) * length
+    return np.resize(found, (whole // length, length, FEATURES)), np.resize(labels, (whole // length, length))
+
+
+def fit(sample: DataFrame, rounds: int = 100, rate: float = 0.5, decay: float = 1e-3, run: int = 4, length: int = 32) -> Chain:
     """Fit the field on a bounded sample with ``text`` and ``label`` (1 good, 0 bad).
 
-    No line has a label of its own.  Lines of good documents count as content, and
-    those of bad ones as boilerplate, unless the same line look is typical
-    of the other kind: the weights settle that, since both kinds weigh the same.
-    Adaptive gradient steps on the regularised likelihood.
+    No line has a label of its own: lines of good documents count as content, those of
+    bad ones as boilerplate.  A look that both kinds share gets little weight, and its
+    neighbours decide.  The field learns from spliced sequences, in which good
+    and bad runs take turns, so it can tell both in one text.  Adaptive gradient steps on
+    the regularised likelihood.  Without lines of both kinds, every line counts as content.
     """
     rows = arrow.with_columns(sample.select("doc_id", "text", "label"), lambda texts: [
         [line_features(t)[0].astype(np.int16).tobytes() for t in texts]], "found binary").select("doc_id", "found", "label")
-    docs = [(np.frombuffer(r.found, np.int16).reshape(-1, FEATURES).astype(np.int64), r.label)
-            for r in rows.orderBy("doc_id").toLocalIterator() if r.found]
+    kinds: list[list[np.ndarray]] = [[], []]
+    for r in rows.orderBy("doc_id", "found").toLocalIterator():
+        if r.found:
+            kinds[r.label].append(np.frombuffer(r.found, np.int16).reshape(-1, FEATURES).astype(np.int64))
     emission, transition = np.zeros((FEATURES * BINS, 2)), np.zeros((2, 2))
-    total = [sum(len(f) for f, k in docs if k == label) for label in (0, 1)]
-    if not all(total):
+    if not all(kinds):
         emission[:, CONTENT] = 1e-3
         return Chain(emission, transition)
+    found, labels = spliced(kinds, run, length)
+    truth = np.eye(2)[labels]
+    moves = np.einsum("sia,sib->ab", truth[:, :-1], truth[:, 1:])
     speed = [np.full(emission.shape, 1e-8), np.full(transition.shape, 1e-8)]
     for _ in range(rounds):
-        slopes = [-decay * emission, -decay * transition]
-        for found, label in docs:
-            single, pairs = _marginals(emission[found].sum(axis=1), transition)
-            weight = 0.5 / total[label]
-            gap = -single
-            gap[:, label] += 1
-            np.add.at(slopes[0], found, weight * gap[:, None, :])
-            target = np.zeros((2, 2))
-            target[label, label] = len(found) - 1
-            slopes[1] += weight * (target - pairs)
-        for weights, slope, seen in zip((emission, transition), slopes, speed):
-            seen += slope ** 2
-            weights += rate * slope / np.sqrt(seen)
-    return Chain(emission, np.clip(transition, -3, 3))
+        single, pairs = expectations(emission[found].sum(axis=2), transition)
+        gap = (truth - single).reshape(-1, 2) / labels.size
+        seen = found.reshape(-1, FEATURES)
+        pull = np.stack([np.bincount(seen.ravel(), np.repeat(gap[:, k], FEATURES), FEATURES * BINS) for k in (0, 1)], axis=1)
+        for weights, slope, total in zip((emission, transition), (pull - decay * emission, (moves - pairs) / labels.size - decay * transition), speed):
+            total += slope ** 2
+            weights += rate * slope / np.sqrt(total)
+    return Chain(emission, transition)
 
 
 def judge(docs: DataFrame, chain: Chain, min_content: float = 0.5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -266,6 +267,33 @@ def test_classifiers_on_held_out_rows(spark, small):
     assert np.mean([r.kept == bool(r.quality) for r in good]) > 0.95
 
 
+def test_line_labels_against_all_labellings():
+    draw = np.random.default_rng(3)
+    chain = boilerplate.Chain(draw.normal(size=(boilerplate.FEATURES * boilerplate.BINS, 2)), draw.normal(size=(2, 2)))
+    for n in range(1, 8):
+        found = draw.integers(0, boilerplate.BINS, (n, boilerplate.FEATURES)) + np.arange(boilerplate.FEATURES) * boilerplate.BINS
+        scores = chain.emission[found].sum(axis=1)
+        every = np.array(list(itertools.product((0, 1), repeat=n)))
+        total = scores[np.arange(n), every].sum(axis=1) + chain.transition[every[:, :-1], every[:, 1:]].sum(axis=1)
+        assert chain.labels(found).tolist() == every[total.argmax()].tolist()
+        weight = np.exp(total - total.max()) / np.exp(total - total.max()).sum()
+        single, pairs = boilerplate.expectations(scores[None], chain.transition)
+        assert np.allclose(single[0, :, 1], weight @ every)
+        assert np.isclose(pairs[1, 0], (weight @ (every[:, :-1] > every[:, 1:])).sum())
+
+
+def test_prose_between_menus_is_told_apart(spark):
+    # Made-up prose and menu lines.
+    rng = random.Random(5)
+    told = [f"The {prose(rng, 1)} was seen by many people who came in spring, and {prose(rng, 3)} followed." for _ in range(40)]
+    menus = [" | ".join(prose(rng, 5).title().split()) for _ in range(40)]
+    texts = ["\n".join(kind[i:i + 5]) for kind in (menus, told) for i in range(0, 35, 5)]
+    sample = spark.createDataFrame([(i, t, int(i >= 7)) for i, t in enumerate(texts)], "doc_id bigint, text string, label int")
+    mixed = table(spark, ["\n".join([told[38], menus[37], menus[38], told[39], told[37], menus[39]]), texts[0], texts[-1]])
+    got = boilerplate.judge(mixed, boilerplate.fit(sample)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [[1, 0, 0, 1, 1, 0], [0] * 5, [1] * 5]
+
+
 def test_mixture_meets_its_targets(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 50), ("b", "x", 30), ("b", "y", 20), (None, "x", 10)], "s string, l string, tokens bigint")
     targets = {"s": spark.createDataFrame([("a", .5), ("b", .4), (None, .1)], "s string, target double"),

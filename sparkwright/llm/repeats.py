@@ -141,7 +141,15 @@ def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, wid
     return out
 
 
-def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
+def anchor_batches(anchor: np.ndarray, size: np.ndarray, most: int) -> list[slice]:
+    """Cut rows sorted by anchor into batches of about ``most`` bytes, never within an anchor."""
+    starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.zeros(0, np.int64)
+    batch = (np.cumsum(size) - size)[starts] // most
+    edges = starts[np.flatnonzero(np.diff(batch, prepend=-1))].tolist()
+    return [slice(a, b) for a, b in zip(edges, [*edges[1:], len(anchor)])]
+
+
+def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20, batch_bytes: int = 1 << 19) -> DataFrame:
     """Remove every byte covered by a ``width``-byte string that also starts in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, spans (start and end of each removed run) and kept (the
@@ -152,7 +160,8 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
     Whole copies of an earlier document are found by digest and left out of the search.
     The others are dealt into blocks of about ``block_bytes``.  A block sends each anchor and each
     piece of text once, however many of its documents hold it, so a passage that a third of
-    the corpus shares costs one row per block.
+    the corpus shares costs one row per block.  Sorting takes a few hundred bytes of memory for
+    each byte of text, so a task sorts ``batch_bytes`` at a time, but an anchor's texts together.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -220,14 +229,16 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """First documents of all windows of each stretch, for its block."""
-        distinct = rows.groupby(["anchor", "stretch"], sort=False)
+        distinct = rows.groupby(["anchor", "stretch"])
         member = distinct.ngroup().to_numpy()
         least = distinct["doc"].min().reset_index()
-        texts = list(least["stretch"])
-        found = first_documents(texts, least["anchor"].to_numpy().view(np.uint64), least["doc"].to_numpy(), width)
-        ends = np.cumsum([8 * (len(t) - width + 1) for t in texts]).tolist()
-        listed = found.tobytes()
-        firsts = [listed[a:b] for a, b in zip([0, *ends], ends)]
+        firsts: list[bytes] = []
+        for part in anchor_batches(least["anchor"].to_numpy(), least["stretch"].str.len().to_numpy(np.int64), batch_bytes):
+            some = least.iloc[part]
+            texts = list(some["stretch"])
+            found = first_documents(texts, some["anchor"].to_numpy().view(np.uint64), some["doc"].to_numpy(), width).tobytes()
+            ends = np.cumsum([8 * (len(t) - width + 1) for t in texts]).tolist()
+            firsts += [found[a:b] for a, b in zip([0, *ends], ends)]
         return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [firsts[i] for i in member.tolist()]})
 
     def strip(key: tuple, rows: pd.DataFrame, wanted: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:

@@ -102,7 +102,7 @@ def test_repeated_passages_against_brute_force(spark, texts):
         data = (t or "").encode()
         gone = {q for p in range(len(data) - 49) if first[data[p:p + 50]] < i for q in range(p, p + 50)}
         expected[i] = bytes(c for q, c in enumerate(data) if q not in gone)
-    got = {r.doc_id: bytes(r.kept) for r in repeats.strip_repeats(table(spark, texts), block_bytes=2000).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in repeats.strip_repeats(table(spark, texts), block_bytes=2000, batch_bytes=300).collect()}
     assert got == expected
 
 
@@ -267,6 +267,13 @@ def test_classifiers_on_held_out_rows(spark, small):
     assert np.mean([r.kept == bool(r.quality) for r in good]) > 0.95
 
 
+def test_batches_keep_the_texts_of_an_anchor_together():
+    anchor, size = np.array([1, 1, 2, 5, 5, 5, 7, 8]), np.array([60, 60, 10, 300, 5, 5, 20, 20])
+    parts = repeats.anchor_batches(anchor, size, 100)
+    assert [anchor[p].tolist() for p in parts] == [[1, 1], [2, 5, 5, 5], [7, 8]]
+    assert repeats.anchor_batches(anchor[:0], size[:0], 100) == []
+
+
 def test_line_labels_against_all_labellings():
     draw = np.random.default_rng(3)
     chain = boilerplate.Chain(draw.normal(size=(boilerplate.FEATURES * boilerplate.BINS, 2)), draw.normal(size=(2, 2)))

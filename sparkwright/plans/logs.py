@@ -15,7 +15,7 @@ from sparkwright.functions import logs as L
 from sparkwright.functions.parsing import parse_iso_date
 from sparkwright.functions.sampling import key_uniform
 from sparkwright.operators.ranking import group_row_number
-from sparkwright.session import fresh_dir, read_table, spread_for_cpu
+from sparkwright.session import fresh_dir, read_table, spread_for_cpu, stored
 from sparkwright.sources import sinks
 from sparkwright.sources.files import read_lines
 
@@ -166,27 +166,30 @@ def response_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
                       F.col("q")[2].alias("p99"))
 
 
+#: Requests that one task groups into visits.
+TASK_REQUESTS = 250_000
+
+
 def visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Group each host's requests into visits that a silence of more than ``gap_minutes`` separates.
 
-    Requests are first grouped within each hour, so those of a busy host are
-    spread over many tasks.  Only the hours' few stretches of requests are then put
-    in order per host and joined where the silence between them is short.
+    Requests of a host within one slot of that length always belong together, so
+    they are added up before any are put in order.  Only the slots' first and last
+    times are then ordered per host and joined where the silence between them is short.
+    A longer log is dealt to more tasks, not to larger ones.
     """
-    def after_silence(time: str, since: str, window) -> Column:
-        gap = F.col(time) - F.lag(since).over(window)
-        return F.coalesce(gap > F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.lit(True))
-
-    hits = requests.where(F.col("host").isNotNull() & F.col("time").isNotNull()).withColumn("hour", F.date_trunc("hour", "time"))
-    hour = Window.partitionBy("host", "hour").orderBy("time")
-    hits = hits.withColumn("new", after_silence("time", "time", hour).cast("int")) \
-        .withColumn("stretch", F.sum("new").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
-    part = ["host", "hour", "stretch"]
-    read = hits.groupBy(*part, "endpoint").agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"),
-                                               F.sum("content_size").alias("bytes"))
-    by_host = Window.partitionBy("host").orderBy("first")
-    starts = read.groupBy(*part).agg(F.min("first").alias("first"), F.max("last").alias("last")) \
-        .withColumn("start", F.when(after_silence("first", "last", by_host), F.col("first"))) \
+    gap = int(gap_minutes)
+    slot = F.window("time", f"{gap} minutes" if gap > 0 else "1 microsecond")["start"]
+    hits = stored(requests.where(F.col("host").isNotNull() & F.col("time").isNotNull())
+                  .select("host", slot.alias("slot"), "time", "endpoint", "content_size"), "visit-requests")
+    part = ["host", "slot"]
+    tasks = max(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")), hits.count() // TASK_REQUESTS + 1)
+    dealt = hits.repartition(tasks, *part)
+    read = dealt.groupBy(*part, "endpoint").agg(F.max("time").alias("last"), F.count("*").alias("n"), F.sum("content_size").alias("bytes"))
+    by_host = Window.partitionBy("host").orderBy("slot")
+    silence = F.col("first") - F.lag("last").over(by_host)
+    starts = dealt.groupBy(*part).agg(F.min("time").alias("first"), F.max("time").alias("last")) \
+        .withColumn("start", F.when(F.coalesce(silence > F.expr(f"INTERVAL {gap} MINUTES"), F.lit(True)), F.col("first"))) \
         .select(*part, F.last("start", ignorenulls=True).over(by_host).alias("visit_start"))
     return read.join(starts, part).groupBy("host", "visit_start").agg(
         F.max("last").alias("visit_end"), F.sum("n").alias("n_requests"), F.count_distinct("endpoint").alias("n_endpoints"),

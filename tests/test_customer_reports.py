@@ -43,3 +43,15 @@ def test_changed_fields(spark):
              ("secondary", "5|d|k|b|5|x")]
     got = {r.record_id: tuple(r)[1:] for r in extracts.record_changes(spark.createDataFrame(lines, "side string, value string")).collect()}
     assert got == {"1": ("changed", ["amount", "note"], 1, 1), "3": ("only_secondary", None, 0, 1), "5": ("changed", ["account"], 2, 1)}
+
+
+def test_visits_deal_a_longer_log_to_more_tasks(spark, monkeypatch):
+    """Requests of one host are spread by half hours, a bounded number to a task, and visits across them stay whole."""
+    start = dt.datetime(2024, 3, 1, 8, 0)
+    rows = [("a", start + dt.timedelta(minutes=m), f"/{m % 7}", 1) for m in [*range(0, 120, 10), 141, 171]]
+    requests = spark.createDataFrame(rows, "host string, time timestamp_ntz, endpoint string, content_size bigint")
+    monkeypatch.setattr(logs, "TASK_REQUESTS", 1)
+    got = logs.visits(requests)
+    assert [(r.visit_start, r.visit_end, r.n_requests, r.n_endpoints) for r in got.orderBy("visit_start").collect()] == [
+        (start, start + dt.timedelta(minutes=110), 12, 7), (start + dt.timedelta(minutes=141), start + dt.timedelta(minutes=171), 2, 2)]
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()

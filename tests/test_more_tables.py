@@ -88,3 +88,9 @@ def test_every_campaign_row_is_in_a_document_or_in_quarantine(spark, scratch_dir
     assert spark.read.text(out["documents"]).count() == 3
     left = spark.read.parquet(out["quarantine"])
     assert left.columns == rows.columns and sorted(r.cmp_spent for r in left.collect()) == list(range(5, len(users)))
+
+
+def test_gram_matrix_pairs_are_not_shuffled(spark, tiny):
+    """Vectors are shuffled once into blocks; what follows grows with the pairs and stays within tasks."""
+    from sparkwright.plans.embeddings import embedding_gram_matrix
+    assert "hashpartitioning" not in embedding_gram_matrix(spark, tiny)._jdf.queryExecution().toString()

@@ -3,10 +3,9 @@
 Models come from ``pyspark.ml`` where MLlib has them.  Two learners MLlib
 lacks are composed from DataFrame operations:
 
-* ``knn_predict`` – exact k-nearest-neighbour voting.  Training rows are
-  placed in an equal-frequency grid over a few features; each test row looks
-  only at nearby cells and widens its search in later rounds until the k-th
-  neighbour found is provably closer than any row outside the searched cells.
+* ``knn_predict`` – exact k-nearest-neighbour voting.  Training rows are cut
+  into cells of similar size; each test row searches its own cell and then
+  only those cells that can hold a nearer row.
 * ``adaboost_fit`` – discrete two-class boosting of decision stumps.  Each
   round is one grouped aggregate of row weights per (feature, bin, label),
   from which the best stump is read; weights are a function of the stumps so
@@ -19,6 +18,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -183,84 +184,96 @@ def adaboost_predict(df: DataFrame, stumps: list[Stump]) -> DataFrame:
 
 # ---------------------------------------------------------------- exact k nearest neighbours
 
+def median_cuts(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Halve the points ``depth`` times at the median of their widest feature: feature and cut of each node ``n``, whose halves are ``2n`` and ``2n + 1``."""
+    feature, cut = np.zeros(1 << depth, np.int64), np.full(1 << depth, np.inf)
+    parts = {1: points}
+    for node in range(1, 1 << depth):
+        part = parts.pop(node)
+        if len(part) > 1:
+            feature[node] = part.var(axis=0).argmax()
+            cut[node] = np.median(part[:, feature[node]])
+        above = part[:, feature[node]] > cut[node]
+        parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
+    return feature, cut
+
+
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str, k: int = 5,
-                grid_features: int = 3, cell_target: int = 160) -> DataFrame:
+                cell_target: int = 1000) -> DataFrame:
     """Majority label of the ``k`` nearest training rows (Euclidean; ties by lower id) for each test row.
 
-    Exact: the grid uses the features with the largest spread (they dominate
-    the distance), and a test row is settled only when its k-th candidate is
-    strictly closer than the nearest face of the searched cell block, so no
-    training row outside the block can be nearer.  All other rows, also those
-    whose block holds no training row at all, search a block twice as wide in the
-    next round; the last block is the whole grid, so every test row is settled
-    unless there are no training rows.
+    Exact: training rows are cut into cells of about ``cell_target`` rows.  The k-th
+    distance within its own cell bounds a test row's search, and every cell whose
+    bounding box lies within that distance is searched too.  Only each cell's nearest
+    rows leave its task.  The cuts come from a sample of at most about 100,000 rows;
+    they decide how fast the search is, not what it finds.
     """
-    n_train = train.count()
-    g = min(grid_features, len(features))
-    spread = train.agg(*[F.var_pop(F.col(f)).alias(f) for f in features]).collect()[0].asDict()
-    dims = sorted(features, key=lambda f: -(spread[f] or 0.0))[:g]
-    bins = max(1, int(round((max(n_train, 1) / cell_target) ** (1.0 / g))))
-    probs = [i / bins for i in range(1, bins)]
-    raw = train.approxQuantile(dims, probs, 0.001) if probs else [[] for _ in dims]
-    edges = [sorted(set(e)) for e in raw]
-
-    def cell(c: str, e: list[float]) -> Column:
-        # number of edges strictly below the value
-        expr = F.lit(0)
-        for v in e:
-            expr = expr + F.when(F.col(c) > F.lit(v), 1).otherwise(0)
-        return expr
-
     fx = [f"_x{i}" for i in range(len(features))]
-    tr = train.select(F.col(id_col).alias("_tid"), F.col(label).cast("int").alias("_lab"),
-                      *[F.col(f).cast("double").alias(f"_t{i}") for i, f in enumerate(features)],
-                      *[cell(d, e).alias(f"_c{i}") for i, (d, e) in enumerate(zip(dims, edges))])
-    tr = cut_lineage(tr)
-    te = test.select(F.col(id_col).alias("_qid"), *[F.col(f).cast("double").alias(x) for f, x in zip(features, fx)],
-                     *[cell(d, e).alias(f"_q{i}") for i, (d, e) in enumerate(zip(dims, edges))],
-                     *[F.col(d).cast("double").alias(f"_g{i}") for i, d in enumerate(dims)])
-    te = cut_lineage(te)
-    edge_arr = [F.array(*[F.lit(float(v)) for v in e]) if e else F.array().cast("array<double>") for e in edges]
-    sq = None
-    for i in range(len(features)):
-        term = F.pow(F.col(fx[i]) - F.col(f"_t{i}"), 2)
-        sq = term if sq is None else sq + term
-    settled = None
-    pending = te
-    radius = 1
-    while True:
-        probe = pending
-        for i in range(g):
-            probe = probe.withColumn(f"_p{i}", F.explode(F.sequence(
-                F.greatest(F.lit(0), F.col(f"_q{i}") - radius), F.least(F.lit(len(edges[i])), F.col(f"_q{i}") + radius))))
-        pairs = probe.join(tr, [probe[f"_p{i}"] == tr[f"_c{i}"] for i in range(g)])
-        pairs = pairs.select("_qid", *[f"_q{i}" for i in range(g)], *[f"_g{i}" for i in range(g)],
-                             "_tid", "_lab", F.sqrt(sq).alias("_d"))
-        w = Window.partitionBy("_qid").orderBy("_d", "_tid")
-        top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-        agg = top.groupBy("_qid", *[f"_q{i}" for i in range(g)], *[f"_g{i}" for i in range(g)]).agg(
-            F.count("*").alias("_m"), F.max("_d").alias("_kth"), F.sum("_lab").alias("_pos"))
-        safe = F.lit(float("inf"))
-        covers = F.lit(True)
-        for i in range(g):
-            nb = len(edges[i])
-            lo_idx = F.col(f"_q{i}") - radius
-            hi_idx = F.col(f"_q{i}") + radius
-            x = F.col(f"_g{i}")
-            lo_face = F.when(lo_idx >= 1, x - F.get(edge_arr[i], lo_idx - 1))
-            hi_face = F.when(hi_idx <= nb - 1, F.get(edge_arr[i], hi_idx) - x)
-            safe = F.least(safe, F.coalesce(lo_face, F.lit(float("inf"))), F.coalesce(hi_face, F.lit(float("inf"))))
-            covers = covers & (lo_idx <= 0) & (hi_idx >= nb)
-        agg = agg.withColumn("_ok", (F.col("_m") >= min(k, n_train)) & ((F.col("_kth") < safe) | covers))
-        agg = cut_lineage(agg.select("_qid", "_m", "_pos", "_ok"))
-        done = agg.where("_ok").select(F.col("_qid").alias(id_col),
-                                       F.when(F.col("_pos") * 2 > F.col("_m"), 1).otherwise(0).alias("pred"))
-        settled = done if settled is None else settled.unionByName(done)
-        pending = cut_lineage(pending.join(agg.where("_ok").select("_qid"), "_qid", "left_anti"))
-        if pending.isEmpty() or not n_train:
-            break
-        radius *= 2
-    return settled
+    values = [F.col(f).cast("double").alias(x) for f, x in zip(features, fx)]
+    n_train = train.count()
+    drawn = train.where(key_uniform(7, id_col) < min(1.0, 100_000 / max(n_train, 1))).select(*values)
+    feature, cut = median_cuts(drawn.toPandas().to_numpy("float64").reshape(-1, len(fx)),
+                               max(0, math.ceil(math.log2(max(n_train, 1) / cell_target))))
+
+    @F.pandas_udf("bigint")
+    def cell(*columns: pd.Series) -> pd.Series:
+        x = np.column_stack(columns)
+        node = np.ones(len(x), np.int64)
+        for _ in range(len(cut).bit_length() - 1):
+            node = 2 * node + (x[np.arange(len(x)), feature[node]] > cut[node])
+        return pd.Series(node)
+
+    # of equal training rows only the first k can be among the nearest
+    copies = Window.partitionBy(*fx).orderBy("_tid")
+    tr = train.select(F.col(id_col).alias("_tid"), F.col(label).cast("int").alias("_lab"), *values) \
+        .withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    tr = cut_lineage(tr.withColumn("_cell", cell(*fx)))
+    te = test.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_qid"), *values).withColumn("_cell", cell(*fx))
+    boxes = tr.groupBy("_cell").agg(*[F.min(x) for x in fx], *[F.max(x) for x in fx]).toPandas().to_numpy("float64")
+    cells, low, high = boxes[:, 0].astype("int64"), boxes[:, 1:len(fx) + 1], boxes[:, len(fx) + 1:]
+
+    def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Euclidean distance of each row of ``x`` to each row of ``y``."""
+        total = np.zeros((len(x), len(y)))
+        for i in range(x.shape[1]):
+            total += (x[:, i, None] - y[None, :, i]) ** 2
+        return np.nan_to_num(np.sqrt(total), nan=np.inf, posinf=np.inf)
+
+    def kth(d: np.ndarray) -> np.ndarray:
+        return np.partition(d, k - 1, axis=1)[:, k - 1] if d.shape[1] >= k else np.full(len(d), np.inf)
+
+    def reach(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        """Each test row once for every cell that may hold one of its nearest rows."""
+        x, y, found = queries[fx].to_numpy(), rows[fx].to_numpy(), [queries[:0].assign(_within=0.0)]
+        for at in range(0, len(x), 256):
+            some = x[at:at + 256]
+            within = kth(distances(some, y)) * (1 + 1e-9)
+            gap = np.zeros((len(some), len(cells)))
+            for i in range(len(fx)):
+                gap += np.maximum(np.maximum(low[:, i] - some[:, i, None], some[:, i, None] - high[:, i]), 0) ** 2
+            q, c = np.nonzero(~(np.sqrt(gap) > within[:, None]))
+            found.append(queries.iloc[at + q].assign(_cell=cells[c], _within=within[q]))
+        return pd.concat(found)
+
+    def nearest(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        """The nearest rows of one cell, and those as near as the last of them."""
+        x, y, found = queries[fx].to_numpy(), rows[fx].to_numpy(), []
+        for at in range(0, len(x), 256):
+            d = distances(x[at:at + 256], y)
+            q, t = np.nonzero(d <= np.minimum(kth(d), queries["_within"].to_numpy()[at:at + 256])[:, None])
+            found.append(pd.DataFrame({"_qid": queries["_qid"].to_numpy()[at + q], "_tid": rows["_tid"].to_numpy()[t],
+                                       "_lab": rows["_lab"].to_numpy()[t], "_d": d[q, t]}))
+        return pd.concat(found) if found else pd.DataFrame({"_qid": [], "_tid": [], "_lab": [], "_d": []})
+
+    kinds = {c: t for c, t in te.dtypes} | dict(tr.dtypes)
+    by_cell = tr.groupBy("_cell")
+    probes = te.groupBy("_cell").cogroup(by_cell).applyInPandas(
+        reach, ", ".join(f"{c} {kinds[c]}" for c in te.columns) + ", _within double")
+    near = probes.groupBy("_cell").cogroup(by_cell).applyInPandas(
+        nearest, f"_qid {kinds['_qid']}, _tid {kinds['_tid']}, _lab int, _d double")
+    rank = F.row_number().over(Window.partitionBy("_qid").orderBy("_d", "_tid"))
+    return near.withColumn("_r", rank).where(F.col("_r") <= k).groupBy(F.col("_qid").alias(id_col)).agg(
+        F.when(F.sum("_lab") * 2 > F.count("*"), 1).otherwise(0).alias("pred"))
 
 
 # ---------------------------------------------------------------- metrics

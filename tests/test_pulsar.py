@@ -134,3 +134,21 @@ def test_every_classifier_beats_the_larger_class(spark, small):
     got = {r.model: r.mean_accuracy for r in PU.pulsar_classifier_comparison(spark, small).collect()}
     larger = max(r.share for r in PU.pulsar_class_balance(spark, small).collect())
     assert len(got) == 6 and all(larger - 0.03 < a <= 1 for a in got.values()) and sum(a > larger for a in got.values()) >= 4
+
+
+def test_knn_shuffles_only_near_rows(spark):
+    """Of each cell searched, only the nearest training rows are ranked, equal rows and ties included."""
+    import numpy as np
+    from sparkwright.operators import ml
+    draw = np.random.default_rng(3)
+    x = np.vstack([draw.integers(0, 40, (1500, 2)), np.full((300, 2), 7)]).astype(float)
+    rows = [(i, float(a), float(b), int(a + i) % 2) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y int")
+    pred = ml.knn_predict(df.where("id % 4 > 0"), df.where("id % 4 = 0"), ["a", "b"], "y", "id", cell_target=50)
+    train = np.array([r for r in rows if r[0] % 4])
+    for r in pred.collect():
+        d = np.hypot(train[:, 1] - x[r.id, 0], train[:, 2] - x[r.id, 1])
+        assert r.pred == int(train[np.lexsort((train[:, 0], np.round(d, 9)))[:5], 3].sum() > 2)
+    assert pred.count() == 450
+    plan = pred._jdf.queryExecution().toString()
+    assert "Join" not in plan and "CoGroup" in plan

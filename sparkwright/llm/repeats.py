@@ -108,11 +108,18 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, group:
     return order
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Ascending places of the values that occur more than once."""
+    order = np.argsort(values)
+    equal = values[order[1:]] == values[order[:-1]]
+    return np.sort(order[np.r_[False, equal] | np.r_[equal, False]]) if len(values) else order
+
+
 def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, width: int) -> np.ndarray:
     """For each window of each text, text after text, the smallest ``doc`` that has the same window.
 
     ``anchor`` is the one anchor of all windows of a text.  Only windows with equal
-    anchors at equal places need comparing.
+    anchors at equal places need comparing, and of them only those whose hash occurs twice.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     length = np.array([len(t) for t in texts])
@@ -120,6 +127,11 @@ def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, wid
     base = np.repeat(np.cumsum(length) - length, windows)
     inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     owner = np.repeat(np.arange(len(texts)), windows)
+    out = doc[owner].astype(np.int64)
+    twice = repeated(textbytes.window_hashes(data, width)[base + inner])
+    if not len(twice):
+        return out
+    base, inner, owner = base[twice], inner[twice], owner[twice]
     grams = textbytes.window_hashes(data, ANCHOR)
     found = np.flatnonzero(grams == np.repeat(anchor, length)[:len(grams)])
     place = found[np.searchsorted(found, base + inner)] - base - inner
@@ -135,9 +147,7 @@ def first_documents(texts: list[bytes], anchor: np.ndarray, doc: np.ndarray, wid
     for at in range(0, len(near), 1 << 18):
         part = near[at:at + (1 << 18)]
         fresh[part] = (strings[start[part]] != strings[start[part - 1]]).any(axis=1)
-    least = np.minimum.reduceat(ids, np.flatnonzero(fresh))[np.cumsum(fresh) - 1] if len(ids) else ids
-    out = np.empty(len(least), np.int64)
-    out[by_key[order]] = least
+    out[twice[by_key[order]]] = np.minimum.reduceat(ids, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
     return out
 
 
@@ -227,8 +237,12 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20,
                              "anchor": np.array([a for a, _ in keys], np.uint64).view(np.int64),
                              "stretch": [s for _, s in keys], "doc": ids[[places[p][0][0] for p in keys]]})
 
+    def own(doc: int, windows: int) -> bytes:
+        """The answer for a stretch that stands in no document before ``doc``."""
+        return doc.to_bytes(8, "little", signed=True) * windows
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """First documents of all windows of each stretch, for its block."""
+        """First documents of all windows of each stretch, for its block; left out where the block's own is the first throughout."""
         distinct = rows.groupby(["anchor", "stretch"])
         member = distinct.ngroup().to_numpy()
         least = distinct["doc"].min().reset_index()
@@ -239,7 +253,8 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20,
             found = first_documents(texts, some["anchor"].to_numpy().view(np.uint64), some["doc"].to_numpy(), width).tobytes()
             ends = np.cumsum([8 * (len(t) - width + 1) for t in texts]).tolist()
             firsts += [found[a:b] for a, b in zip([0, *ends], ends)]
-        return pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [firsts[i] for i in member.tolist()]})
+        answers = pd.DataFrame({"block": rows["block"], "number": rows["number"], "firsts": [firsts[i] for i in member.tolist()]})
+        return answers[[f != own(d, len(f) // 8) for f, d in zip(answers["firsts"], rows["doc"].to_numpy().astype(np.int64).tolist())]]
 
     def strip(key: tuple, rows: pd.DataFrame, wanted: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:
         keys, places = pieces(rows, wanted)
@@ -248,8 +263,11 @@ def strip_repeats(docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20,
         # Of each document: the stretches in it, as (first window, first documents of its windows).
         inside: list[list[tuple[int, bytes]]] = [[] for _ in ids]
         for number, piece in enumerate(keys):
-            for k, a in places[piece]:
-                inside[k].append((a, found[number]))
+            here = places[piece]
+            if number in found or len(here) > 1:
+                answer = found.get(number) or own(int(ids[here[0][0]].astype(np.int64)), len(piece[1]) - width + 1)
+                for k, a in here:
+                    inside[k].append((a, answer))
         whole = copied(rows, wanted)
         spans, kept = [], []
         for k, text in enumerate(rows["text"]):

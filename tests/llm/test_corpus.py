@@ -274,6 +274,19 @@ def test_batches_keep_the_texts_of_an_anchor_together():
     assert repeats.anchor_batches(anchor[:0], size[:0], 100) == []
 
 
+def test_only_windows_that_occur_twice_are_sorted(monkeypatch):
+    """Made-up texts: one phrase in 400 different surroundings costs little more than the phrase."""
+    draw = np.random.default_rng(5)
+    phrase = bytes(draw.integers(97, 123, 60, np.uint8))
+    texts = [bytes(draw.integers(97, 123, 40, np.uint8)) + phrase for _ in range(400)]
+    anchor = np.full(400, textbytes.window_hashes(np.frombuffer(phrase, np.uint8), repeats.ANCHOR)[20])
+    sort, sorted_ = repeats.suffix_order, []
+    monkeypatch.setattr(repeats, "suffix_order", lambda data, prefix, start, *rest: sorted_.append(len(start)) or sort(data, prefix, start, *rest))
+    found = repeats.first_documents([t[35:] for t in texts], anchor, np.arange(400) + 7, 50).reshape(400, -1)
+    assert (found[:, 5:] == 7).all() and (found[:, 0] == np.arange(400) + 7).all()
+    assert sum(sorted_) < 400 * 13
+
+
 def test_line_labels_against_all_labellings():
     draw = np.random.default_rng(3)
     chain = boilerplate.Chain(draw.normal(size=(boilerplate.FEATURES * boilerplate.BINS, 2)), draw.normal(size=(2, 2)))

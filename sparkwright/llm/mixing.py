@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,13 +85,22 @@ def first_centres(vectors: DataFrame, topics: int) -> np.ndarray:
     return centres
 
 
+def with_words(docs: DataFrame) -> DataFrame:
+    """Add each text's ``_digest``, ``_places`` and ``_weights`` (its vector) and ``_tokens`` (its number of words), stored."""
+    def compute(texts: list[bytes]) -> list:
+        return [[hashlib.blake2b(t, digest_size=16).digest() for t in texts], *zip(*map(topic_words, texts))] if texts else [[]] * 4
+
+    return staged(arrow.with_columns(docs, compute, "_digest binary, _places binary, _weights binary, _tokens bigint"), "words")
+
+
 def topic_centres(docs: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
     """Cluster all distinct texts into topics by spherical k-means; each round sums the vectors of every cluster."""
-    def compute(texts: list[bytes]) -> list:
-        return [[hashlib.blake2b(t, digest_size=16).digest() for t in texts], *list(zip(*map(topic_words, texts)))[:2]] \
-            if texts else [[], [], []]
+    return vector_centres(with_words(docs.select("text")), topics, rounds)
 
-    vectors = staged(arrow.with_columns(docs.select("text"), compute, "digest binary, places binary, weights binary")
+
+def vector_centres(described: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
+    """Topic centres of texts whose words are counted already."""
+    vectors = staged(described.select(*[F.col(f"_{c}").alias(c) for c in ("digest", "places", "weights")])
                      .where("octet_length(places) > 0").groupBy("digest")
                      .agg(F.min(F.struct("places", "weights")).alias("v")).select("digest", "v.*"), "topic-vectors")
     centres = first_centres(vectors, topics)
@@ -123,16 +133,19 @@ def topic_centres(docs: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
 
 def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Add each document's ``_topic`` (its nearest cluster) and ``_tokens`` (its number of words)."""
-    centres = docs.sparkSession.sparkContext.broadcast(topic_centres(docs, topics))
-
-    def compute(texts: list[bytes]) -> list:
-        found = [topic_words(t) for t in texts]
-        topic = np.zeros(len(texts), np.int64)
-        if filled := [k for k, (_, _, n) in enumerate(found) if n]:
-            topic[filled] = likeness(centres.value, *([found[k][i] for k in filled] for i in (0, 1)))[0].argmax(axis=1)
-        return [topic, [n for _, _, n in found]]
-
-    return arrow.with_columns(docs, compute, "_topic int, _tokens bigint")
+    described = with_words(docs)
+    centres = docs.sparkSession.sparkContext.broadcast(vector_centres(described, topics))
+
+    @F.pandas_udf("int")
+    def nearest(places: pd.Series, weights: pd.Series) -> pd.Series:
+        topic = np.zeros(len(places), np.int32)
+        filled = np.flatnonzero(places.str.len() > 0)
+        if len(filled):
+            topic[filled] = likeness(centres.value, places.iloc[filled].tolist(), weights.iloc[filled].tolist())[0].argmax(axis=1)
+        return pd.Series(topic)
+
+    own = [described[f"`{c}`"] for c in docs.columns if c.lower() not in ("_topic", "_tokens")]
+    return described.select(*own, nearest("_places", "_weights").alias("_topic"), "_tokens")
 
 
 def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:

@@ -332,6 +332,13 @@ def test_topics_are_learned_from_distinct_texts(spark):
     assert len(set(topics[:42])) == 1 and len(set(topics)) == 8
 
 
+def test_topics_come_from_stored_word_counts(spark):
+    docs = table(spark, ["red green blue", "red green", None, "one two three four"])
+    found = mixing.with_topics(docs, 2)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert [r._tokens for r in found.orderBy("doc_id").collect()] == [3, 2, 0, 4]
+
+
 def test_default_targets_leave_half_of_the_tokens(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     mixed = mixing.mix(docs).toPandas()

@@ -9,28 +9,29 @@ lacks are composed from DataFrame operations:
 * ``adaboost_fit`` – discrete two-class boosting of decision stumps.  Each
   round is one grouped aggregate of row weights per (feature, bin, label),
   from which the best stump is read; weights are a function of the stumps so
-  far, and the weighted table is checkpointed every few rounds so plans stay
-  short however many rounds run.
+  far, looked up by bin, so every round costs the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.sampling import key_uniform
 from sparkwright.operators.ranking import group_row_number
-from sparkwright.session import cut_lineage
+from sparkwright.session import cut_lineage, stored
 
 
 def complete_rows(df: DataFrame, features: list[str], label: str) -> DataFrame:
@@ -102,19 +103,16 @@ class Stump:
     alpha: float
 
 
+#: Size of the binned rows that one task of a boosting round goes through.
+TASK_BYTES = 4 << 20
+
+
 def _bin_edges(df: DataFrame, features: list[str], bins: int) -> dict[str, list[float]]:
     probs = [i / bins for i in range(1, bins)]
     qs = df.approxQuantile(features, probs, 1.0 / (4 * bins))
     return {f: sorted(set(v for v in q if v is not None and not math.isnan(v))) for f, q in zip(features, qs)}
 
 
-def _bin_col(feature: str, edges: list[float]) -> Column:
-    expr = F.lit(len(edges))
-    for i in range(len(edges) - 1, -1, -1):
-        expr = F.when(F.col(feature) <= F.lit(edges[i]), F.lit(i)).otherwise(expr)
-    return expr
-
-
 def _stump_vote(stumps: list[Stump]) -> Column:
     vote = F.lit(0.0)
     for s in stumps:
@@ -123,54 +121,60 @@ def _stump_vote(stumps: list[Stump]) -> Column:
     return vote
 
 
-def adaboost_fit(train: DataFrame, features: list[str], label: str, rounds: int = 50, bins: int = 64,
-                 checkpoint_every: int = 10) -> list[Stump]:
-    """Discrete AdaBoost (two classes, labels 0/1) over depth-1 stumps on binned thresholds."""
+def adaboost_fit(train: DataFrame, features: list[str], label: str, rounds: int = 50, bins: int = 64) -> list[Stump]:
+    """Discrete AdaBoost (two classes, labels 0/1) over depth-1 stumps on binned thresholds.
+
+    All stumps of a feature together are a table of votes by bin.  So a row's weight
+    takes one look-up per feature in any round, and the stored rows stay as they are.
+    """
     edges = _bin_edges(train, features, bins)
-    y = F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-    base = train.select(*features, y.alias("_y"), *[_bin_col(f, edges[f]).alias(f"_b_{f}") for f in features],
-                        F.lit(0.0).alias("_m"))
-    base = cut_lineage(base)
-    n = base.count()
+    width = max(map(len, edges.values())) + 1
+    size = len(features) * width
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Place of every row's bins in a table by feature and bin, which class 1 has to itself after the others."""
+        for batch in batches:
+            found = [np.searchsorted(edges[f], x.to_numpy(zero_copy_only=False)) + i * width for i, (f, x) in enumerate(zip(features, batch.columns))]
+            at = np.stack(found) + size * batch.column(len(features)).to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([at.astype("<i4").tobytes()])], names=["places"])
+
+    y = F.when(F.col(label) == 1, 1).otherwise(0).alias("_y")
+    binned = stored(train.select(*[F.col(f).cast("double") for f in features], y).mapInArrow(places, "places binary"), "binned-rows")
+    n_bytes = binned.agg(F.sum(F.octet_length("places"))).first()[0] or 0
+    # one plan for all rounds; a task with few rows would mostly wait for its start
+    blocks = binned.coalesce(1 + n_bytes // TASK_BYTES).rdd
+    votes = np.zeros(size)
     stumps: list[Stump] = []
-    pending: list[Stump] = []
-    for r in range(rounds):
-        # weight of a row: exp(-y * margin), with margin from all stumps so far
-        w = F.exp(-F.col("_y") * (F.col("_m") + _stump_vote(pending))) / F.lit(float(n))
-        weighted = base.select(*[f"_b_{f}" for f in features], "_y", w.alias("_w"))
-        long = weighted.select("_y", "_w", F.explode(F.array(*[
-            F.struct(F.lit(f).alias("f"), F.col(f"_b_{f}").alias("b")) for f in features])).alias("s"))
-        table = long.groupBy("s.f", "s.b").agg(
-            F.sum(F.when(F.col("_y") > 0, F.col("_w")).otherwise(0.0)).alias("pos"),
-            F.sum(F.when(F.col("_y") < 0, F.col("_w")).otherwise(0.0)).alias("neg")).collect()
+    for _ in range(rounds):
+        signed = np.concatenate([votes, -votes])
+
+        def weigh(total: np.ndarray, block: Row) -> np.ndarray:
+            at = np.frombuffer(block.places, "<i4").reshape(len(features), -1)
+            weight = np.exp(signed[at].sum(axis=0))
+            return total + np.bincount(at.ravel(), np.tile(weight, len(features)), 2 * size)
+
+        table = blocks.treeAggregate(np.zeros(2 * size), weigh, np.add)
+        neg, pos = table.reshape(2, len(features), width)
         best = None
-        for f in features:
-            rows = sorted((t for t in table if t["f"] == f), key=lambda t: t["b"])
-            tp = sum(t["pos"] for t in rows)
-            tn = sum(t["neg"] for t in rows)
-            cp = cn = 0.0
-            for i, t in enumerate(rows[:-1]):
-                cp += t["pos"]
-                cn += t["neg"]
+        for i in range(len(features)):
+            tp, tn = pos[i].sum(), neg[i].sum()
+            cp, cn = np.cumsum(pos[i]), np.cumsum(neg[i])
+            # the last bin that has rows can't be cut off from later ones
+            for b in np.flatnonzero(pos[i] + neg[i])[:-1].tolist():
                 # left predicts +1: errors are left negatives and right positives
-                err_plus = (cn + (tp - cp)) / (tp + tn)
-                err_minus = 1.0 - err_plus
-                b = t["b"]
-                thr = edges[f][b] if b < len(edges[f]) else float("inf")
-                for err, left in ((err_plus, 1), (err_minus, -1)):
+                err_plus = float((cn[b] + (tp - cp[b])) / (tp + tn))
+                for err, left in ((err_plus, 1), (1.0 - err_plus, -1)):
                     if best is None or err < best[0] - 1e-15:
-                        best = (err, f, thr, left)
+                        best = (err, i, b, left)
         if best is None:
             break
         err = min(max(best[0], 1e-10), 1 - 1e-10)
         if err >= 0.5:
             break
-        stump = Stump(best[1], best[2], best[3], 0.5 * math.log((1 - err) / err))
+        _, i, b, left = best
+        stump = Stump(features[i], edges[features[i]][b], left, 0.5 * math.log((1 - err) / err))
         stumps.append(stump)
-        pending.append(stump)
-        if len(pending) >= checkpoint_every:
-            base = cut_lineage(base.withColumn("_m", F.col("_m") + _stump_vote(pending)))
-            pending = []
+        votes[i * width:(i + 1) * width] += stump.alpha * np.where(np.arange(width) <= b, left, -left)
     return stumps
 
 

@@ -146,33 +146,34 @@ def pulsar_linear_regression_score(spark: SparkSession, root: str, folds: int =
     return spark.createDataFrame(rows, "fold string, r2 double")
 
 
-def _fold_accuracies(data: DataFrame, k: int) -> dict[str, float]:
-    train = data.where(F.col("fold") != k)
-    test = data.where(F.col("fold") == k)
-    fitted = {
-        "logistic_regression": ml.scored(ml.fit_logistic(train, LABEL), test),
-        "gaussian_naive_bayes": ml.scored(ml.fit_naive_bayes(train, LABEL), test),
-        "decision_tree": ml.scored(ml.fit_tree(train, LABEL), test),
-        "random_forest": ml.scored(ml.fit_forest(train, LABEL), test),
-        "adaboost_stumps": ml.adaboost_predict(test, ml.adaboost_fit(train, FEATURES, LABEL, 50)),
-        "knn_5": test.select(ID, LABEL).join(ml.knn_predict(train, test, FEATURES, LABEL, ID, 5), ID),
-    }
-    return {name: ml.accuracy(pred, LABEL) for name, pred in fitted.items()}
+#: Each compared classifier: its predictions for test rows after training on others.
+CLASSIFIERS = {
+    "logistic_regression": lambda train, test: ml.scored(ml.fit_logistic(train, LABEL), test),
+    "gaussian_naive_bayes": lambda train, test: ml.scored(ml.fit_naive_bayes(train, LABEL), test),
+    "decision_tree": lambda train, test: ml.scored(ml.fit_tree(train, LABEL), test),
+    "random_forest": lambda train, test: ml.scored(ml.fit_forest(train, LABEL), test),
+    "adaboost_stumps": lambda train, test: ml.adaboost_predict(test, ml.adaboost_fit(train, FEATURES, LABEL, 50)),
+    "knn_5": lambda train, test: test.select(ID, LABEL).join(ml.knn_predict(train, test, FEATURES, LABEL, ID, 5), ID),
+}
 
 
 def pulsar_classifier_comparison(spark: SparkSession, root: str, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Mean stratified 3-fold cross-validated accuracy of six classifiers.
 
-    The folds are independent, so their jobs are submitted from parallel
-    threads and share the cluster.
+    Classifiers and folds are independent, and most of their jobs are short, so
+    all are submitted from parallel threads and share the cluster.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     c = ml.complete_rows(candidates(spark, root), FEATURES, LABEL).withColumn(LABEL, F.col(LABEL).cast("int"))
     data = cut_lineage(ml.assemble(ml.stratified_folds(c, ID, LABEL, folds, seed), FEATURES))
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        per_fold = list(pool.map(lambda k: _fold_accuracies(data, k), range(folds)))
-    rows = [(name, sum(f[name] for f in per_fold) / folds) for name in per_fold[0]]
+
+    def fold_accuracy(name: str, k: int) -> float:
+        return ml.accuracy(CLASSIFIERS[name](data.where(F.col("fold") != k), data.where(F.col("fold") == k)), LABEL)
+
+    with ThreadPoolExecutor(max_workers=folds * len(CLASSIFIERS)) as pool:
+        found = {name: [pool.submit(fold_accuracy, name, k) for k in range(folds)] for name in CLASSIFIERS}
+        rows = [(name, sum(f.result() for f in per_fold) / folds) for name, per_fold in found.items()]
     return spark.createDataFrame(rows, "model string, mean_accuracy double")
 
 

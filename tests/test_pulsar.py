@@ -152,3 +152,29 @@ def test_knn_shuffles_only_near_rows(spark):
     assert pred.count() == 450
     plan = pred._jdf.queryExecution().toString()
     assert "Join" not in plan and "CoGroup" in plan
+
+
+def test_boosting_takes_one_job_a_round_and_finds_the_best_stumps(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(900, 2)).round(2)
+    y = (x[:, 0] ** 2 + x[:, 1] + draw.normal(size=900) / 2 > 1).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, y int").repartition(3)
+
+    def fitted(rounds):
+        context = spark.sparkContext
+        context.setJobGroup(f"boosting-{rounds}", "boosting")
+        try:
+            return ml.adaboost_fit(df, ["a", "b"], "y", rounds, bins=16), len(context.statusTracker().getJobIdsForGroup(f"boosting-{rounds}"))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    (_, few), (stumps, many) = fitted(2), fitted(12)
+    assert len(stumps) == 12 and many - few == 10
+    edges, weight, sign = ml._bin_edges(df, ["a", "b"], 16), np.ones(900), 2 * y - 1
+    for s in stumps:
+        errors = [weight[np.where(x[:, i] <= t, side, -side) != sign].sum() / weight.sum()
+                  for i, f in enumerate("ab") for t in edges[f] for side in (1, -1)]
+        vote = np.where(x[:, "ab".index(s.feature)] <= s.threshold, s.left, -s.left)
+        error = weight[vote != sign].sum() / weight.sum()
+        assert math.isclose(error, min(errors), rel_tol=1e-9) and math.isclose(s.alpha, 0.5 * math.log((1 - error) / error), rel_tol=1e-9)
+        weight = weight * np.exp(-s.alpha * sign * vote)

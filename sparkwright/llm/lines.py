@@ -1,15 +1,13 @@
 """Remove near-repeated lines from a corpus: an edit-distance join over line segments.
 
-A line within ``limit`` edits of another, when that one is cut into ``limit + 1``
-segments, must contain one of them unchanged and nearly in place.  Segments
-of every distinct line are therefore joined by length, position and hash with
-the few substrings of longer or equal lines that can match them, and the pairs
-found are checked with a banded bit-parallel edit distance.
+Of ``limit + 1`` segments of a line, ``limit`` edits leave one unchanged and
+nearly in place.  So lines are grouped by the hashes of their segments.  The
+lines of a small group are all compared with each other; larger groups are
+split first.  A banded bit-parallel edit distance checks the pairs found.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,19 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm import textbytes
+from sparkwright.llm import crowds, textbytes
 from sparkwright.llm.staging import staged
 from sparkwright.session import read_table
 
 MIN_CHARS, LIMIT = 20, 2
-#: Lines that share one segment before they must also share a rare stretch of text, and the length of such a stretch.
-CROWD, GRAM = 16, 4
-FIRST = -(1 << 63)
-
-
-def line_key(line: str) -> int:
-    """64-bit key of a line's text."""
-    return int.from_bytes(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+#: Lines whose lengths fall in the same span of this many characters are cut at the same places.
+SPAN = 16
+#: Documents looked at together, and the most wanted lines that are sent to every task.
+ROWS, MOST = 500, 4_000_000
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -87,147 +81,114 @@ def _long_lines(text: str | None, least: int) -> list[tuple[int, str]]:
     return [(k, line) for k, line in enumerate((text or "").split("\n")) if len(line) >= least]
 
 
-def segment_rows(batch_lines: list[str], limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the substrings with which lines may match: (line number, hash, whether it is a segment of the line itself)."""
-    sizes = np.array([len(t) for t in batch_lines], np.int64)
-    symbols = np.frombuffer("".join(batch_lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+def segment_hashes(lines: list[str], least: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of segments (line number, hash), such that lines at most ``limit`` edits apart have one in common.
+
+    Lines are cut for the shortest length of their span of lengths, and also for
+    that of the span below if it is within reach.  Segments in the first half
+    are placed from the start, others from the end.  Up to ``i`` edits before
+    the ``i``-th can move it, so it is read at ``i + 1`` places.
+    """
+    sizes = np.array([len(t) for t in lines], np.int64)
+    symbols = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     prefix, base = textbytes.prefix_hashes(symbols), np.cumsum(sizes) - sizes
-    owner, found, own = [], [], []
-    every = np.arange(len(sizes))
-    parts = limit + 1
-    for gap in range(limit + 1):
-        length = sizes - gap
-        short, longer = length // parts, length % parts
-        for i in range(parts):
-            start = i * short + np.maximum(0, i - (parts - longer))
-            size = short + (i >= parts - longer)
-            low = np.maximum(-i, gap - (limit - i))
-            high = min(i, gap + (limit - i))
-            for shift in range(low, high + 1):
-                at = start + shift
-                fits = (at >= 0) & (at + size <= sizes)
-                spans = textbytes.span_hashes(prefix, (base + at)[fits], (base + at + size)[fits])
-                tagged = textbytes.mix(spans ^ (length[fits].astype(np.uint64) * np.uint64(2 * parts) + np.uint64(i)))
-                owner.append(every[fits])
-                found.append(tagged)
-                own.append(np.full(len(tagged), not gap and not shift))
-    return np.concatenate(owner), np.concatenate(found), np.concatenate(own)
-
-
-def _segments(docs: DataFrame, least: int, limit: int) -> DataFrame:
-    """Substring hashes of every distinct line, with the smallest doc_id that has the line (a null comes first)."""
+    owner, found, reach = [], [], max(SPAN, limit)
+    for below in (False, True):
+        span = (sizes - limit * below) // reach
+        every = np.flatnonzero((span < sizes // reach) & (span >= least // reach)) if below else np.arange(len(sizes))
+        span, size, start = span[every], sizes[every], base[every]
+        shortest = np.maximum(span * reach, least)
+        part = shortest // (limit + 1)
+        for i in range(limit + 1):
+            moves = min(i, limit - i)
+            width = np.maximum((shortest - limit * part if i == limit // 2 else part) - moves, 0)
+            for move in range(moves + 1):
+                at = np.minimum(i * part + move, size - width) if i <= limit // 2 else size - (limit - i) * part - move - width
+                at = start + np.maximum(at, 0)
+                tag = (span * (limit + 1) + i).astype(np.uint64)
+                owner.append(every)
+                found.append(textbytes.mix(textbytes.span_hashes(prefix, at, at + width) ^ tag))
+    return np.concatenate(owner), np.concatenate(found)
+
+
+def _line_table(docs: DataFrame, least: int, limit: int) -> DataFrame:
+    """Every long enough line: its document's id and hash, its number there, its key and, at least once for each text, its segments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept: dict[int, tuple[str, int]] = {}
-            size = 0
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                doc = FIRST if doc is None else doc
-                for _, line in _long_lines(text, least):
-                    key = line_key(line)
-                    size += len(line) * (key not in kept)
-                    kept[key] = (line, min(doc, kept[key][1]) if key in kept else doc)
-                if size > textbytes.PIECE:
-                    yield rows(kept)
-                    kept, size = {}, 0
-            if kept:
-                yield rows(kept)
-
-    def rows(kept: dict[int, tuple[str, int]]) -> pa.RecordBatch:
-        owner, found, own = segment_rows([line for line, _ in kept.values()], limit)
-        keys = np.fromiter(kept, np.int64, len(kept))
-        first = np.array([doc for _, doc in kept.values()], np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys[owner]), pa.array(own), pa.array(first[owner])],
-                                          names=["segment", "line", "own", "doc"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "segment bigint, line bigint, own boolean, doc bigint") \
-        .groupBy("segment", "line", "own").agg(F.min("doc").alias("doc"))
-
-
-def _line_table(docs: DataFrame, least: int, with_text: bool) -> DataFrame:
-    """Every long enough line: the id and hash of its document, its number there, its key, and its text if wanted."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc, digest, k, line_key(line), line if with_text else None)
-                    for doc, digest, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "digest", "text")))
-                    for k, line in _long_lines(text, least)]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["doc_id", "digest", "line_no", "line", "content"])
+            seen: set[int] = set()
+            for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                rows, new, texts = [], [], []
+                for doc, digest, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "digest", "text"))):
+                    for number, line in _long_lines(text, least):
+                        key = textbytes.text_key(line)
+                        if key not in seen:
+                            seen.add(key)
+                            new.append(len(rows))
+                            texts.append(line)
+                        rows.append((doc, digest, number, key))
+                if not rows:
+                    continue
+                owner, found = segment_hashes(texts, least, limit) if texts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+                ends = np.zeros(len(rows) + 1, np.int32)
+                ends[np.array(new, np.int64) + 1] = np.bincount(owner, minlength=len(new))
+                segments = pa.array(found[np.argsort(owner, kind="stable")].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), segments)],
+                    names=["doc_id", "digest", "line_no", "line", "segments"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text") \
-        .mapInArrow(run, "doc_id bigint, digest bigint, line_no int, line bigint, content string")
-
+        .mapInArrow(run, "doc_id bigint, digest bigint, line_no int, line bigint, segments array<bigint>")
 
-def _checked(pairs: DataFrame, docs: DataFrame, least: int, limit: int) -> DataFrame:
-    """The pairs (a, b, doc_a, doc_b) whose lines are at most ``limit`` edits apart."""
-    pairs = staged(pairs.where("a != b").distinct(), "line-pairs")
-    listed = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = staged(_line_table(docs, least, True).join(listed, "line", "left_semi")
-                   .groupBy("line").agg(F.min("content").alias("content")), "line-texts")
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(docs: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
+    """The text (content) and first place (first) of each wanted line."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = [within(x, y, limit) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
-            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(close, pa.bool_()))
-
-    return staged(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-                  .select("a", "b", "doc_a", "doc_b", "x", "y")
-                  .mapInArrow(check, "a bigint, b bigint, doc_a bigint, doc_b bigint"), "close-lines")
+            for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                rows = [(doc, digest, number, textbytes.text_key(line), line)
+                        for doc, digest, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "digest", "text")))
+                        for number, line in _long_lines(text, least)]
+                if rows:
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                                     names=["doc_id", "digest", "line_no", "line", "content"])
+
+    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text") \
+        .mapInArrow(run, "doc_id bigint, digest bigint, line_no int, line bigint, content string")
+    return lines.join(F.broadcast(wanted) if wanted.count() <= MOST else wanted, "line", "left_semi") \
+        .groupBy("line").agg(F.min(F.struct("doc_id", "digest", "line_no")).alias("first"), F.min("content").alias("content"))
 
 
-def _rare_grams(lines: DataFrame, docs: DataFrame, least: int, limit: int) -> DataFrame:
-    """The ``GRAM * limit + 1`` stretches of each line that are rarest among ``lines``.
+def close_lines(lines: DataFrame, docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
+    """Each line that has an earlier one at most ``limit`` edits away, with the first place of such lines: line, close.
 
-    An edit touches at most ``GRAM`` stretches, and all lines rank them alike.
-    So two lines within ``limit`` edits have at least one of these in common.
+    ``lines`` is the line table of ``docs``.  Groups with the same lines count
+    once.  Large groups are split if ``limit`` is 2 or less; with more edits,
+    all their lines are compared.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    same = Window.partitionBy("segment")
+    shared = lines.select("line", F.explode("segments").alias("segment")).repartition("segment").distinct() \
+        .select("line", F.count("*").over(same).alias("n"), F.bit_xor("line").over(same).alias("crowd"))
+    shared = staged(shared.where("n > 1").distinct(), "shared-segments")
+    texts = staged(_contents(docs, staged(shared.select("line").distinct(), "wanted-lines"), least), "line-texts")
+
+    large = (F.col("n") > crowds.FEW) & F.lit(limit <= 2)
+    few = shared.where(~large).select("crowd", "line")
+    pairs = few.toDF("crowd", "a").join(few.toDF("crowd", "b"), "crowd").where("a < b").select("a", "b") \
+        .union(crowds.close_in_crowds(shared.where(large).join(texts, "line").select("crowd", "line", "first", "content")))
+    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for line, text in zip(batch.column("line").to_pylist(), batch.column("content").to_pylist()):
-                symbols = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-                found = np.unique(textbytes.window_hashes(symbols, GRAM)).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"line": np.full(len(found), line), "gram": found})
-
-    texts = _line_table(docs, least, True).join(lines, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
-    grams = staged(texts.mapInArrow(run, "line bigint, gram bigint"), "line-stretches")
-    counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    rank = F.row_number().over(Window.partitionBy("line").orderBy("n", "gram"))
-    return counted.withColumn("rank", rank).where(F.col("rank") <= GRAM * limit + 1).select("line", "gram")
-
-
-def close_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
-    """Pairs (a, b) of different lines at most ``limit`` edits apart, enough to find every line that has an earlier close one.
-
-    Lines that share a segment are first compared with the earliest of them
-    only.  A line close to one from an earlier document is settled; just the
-    others are compared with all earlier lines of the segment, or, if the
-    segment is crowded, with those that also share one of their rarest
-    stretches.  So thousands of variants of one line don't make all their pairs.
-    """
-    segments = _segments(docs, least, limit).repartition("segment")
-    earliest = segments.groupBy("segment").agg(
-        F.min("line").alias("low"), F.max("line").alias("high"), F.min_by("line", "doc").alias("lead"), F.min("doc").alias("lead_doc"),
-        F.min_by("line", F.when(F.col("own"), F.col("doc"))).alias("own_lead"), F.min(F.when(F.col("own"), F.col("doc"))).alias("own_doc")) \
-        .where("low != high and own_doc is not null").drop("low", "high")
-    met = staged(segments.join(earliest, "segment"), "shared-segments")
-
-    leads = met.selectExpr("own_lead as a", "line as b", "own_doc as doc_a", "doc as doc_b") \
-        .union(met.where("own").selectExpr("lead", "line", "lead_doc", "doc"))
-    close = _checked(leads, docs, least, limit)
-    settled = close.where("doc_a < doc_b").select(F.col("b").alias("line")) \
-        .union(close.where("doc_b < doc_a").select("a")).distinct()
-    # the edits can touch every stretch of a line that is very short, so such lines are always compared in full
-    can_tell = least >= GRAM * (limit + 1)
-    crowded = staged(met.groupBy("segment").agg(F.count("*").alias("n")).where((F.col("n") > CROWD) & can_tell).select("segment"), "crowded-segments")
-    packed = met.join(crowded, "segment", "left_semi")
-    grams = staged(_rare_grams(packed.select("line").distinct(), docs, least, limit), "rare-stretches")
-    parts = staged(met.join(crowded, "segment", "left_anti").withColumn("gram", F.lit(0).cast("bigint"))
-                   .unionByName(packed.join(grams, "line")), "segment-parts")
-    later = parts.join(settled, "line", "left_anti").select("segment", "gram", F.col("line").alias("b"), F.col("doc").alias("doc_b"), F.col("own").alias("own_b"))
-    earlier = parts.select("segment", "gram", F.col("line").alias("a"), F.col("doc").alias("doc_a"), "own")
-    rest = later.join(earlier, ["segment", "gram"]).where("a != b and doc_a <= doc_b and (own or own_b)").select("a", "b", "doc_a", "doc_b")
-    return close.union(_checked(rest.join(close, ["a", "b"], "left_anti"), docs, least, limit)).select("a", "b")
+            close = [within(x, y, limit) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            yield batch.select(["line", "close"]).filter(pa.array(close, pa.bool_()))
+
+    later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
+    kind = texts.schema["first"].dataType.simpleString()
+    return pairs.join(texts.toDF("a", "first_a", "x"), "a").join(texts.toDF("b", "first_b", "y"), "b") \
+        .select(later.alias("line"), F.least("first_a", "first_b").alias("close"), "x", "y") \
+        .mapInArrow(check, f"line bigint, close {kind}").groupBy("line").agg(F.min("close").alias("close"))
 
 
 def repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
@@ -237,13 +198,12 @@ def repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT)
     document.  Different texts that share a doc_id are told apart, and put in
     order, by the hash of the text.
     """
-    lines = staged(_line_table(docs, least, False).drop("content"), "lines")
-    first = staged(lines.groupBy("line").agg(F.min(F.struct("doc_id", "digest", "line_no")).alias("first")), "first-lines")
-    close = close_lines(docs, least, limit)
-    both = close.union(close.select("b", "a")).toDF("line", "other")
-    earlier = both.join(first.toDF("other", "first"), "other").groupBy("line").agg(F.min("first").alias("close"))
-    known = first.join(earlier, "line", "left").select("line", F.least("first", "close").alias("first"))
-    return lines.join(known, "line").where(F.struct("doc_id", "digest", "line_no") > F.col("first")).select("doc_id", "digest", "line_no")
+    lines = staged(_line_table(docs, least, limit), "lines")
+    close = staged(close_lines(lines, docs, least, limit), "close-lines")
+    places = lines.select("line", F.struct("doc_id", "digest", "line_no").alias("place"))
+    first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    known = first.join(close, "line", "left").where("n > 1 or close is not null").select("line", F.least("first", "close").alias("first"))
+    return places.join(known, "line").where("place > first").select("place.*")
 
 
 def without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -255,6 +215,15 @@ def without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
 
 
+def _cut(docs: DataFrame, least: int, limit: int) -> DataFrame:
+    """The documents without their repeated lines, and the numbers of those (_gone; null if there are none)."""
+    gone = repeated_lines(docs, least, limit).groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("_gone")) \
+        .withColumnRenamed("digest", "_digest")
+    joined = docs.withColumn("_digest", F.xxhash64("text")).join(gone, ["doc_id", "_digest"], "left").select(*docs.columns, "_gone")
+    changed, cut = F.col("_gone").isNotNull(), F.pandas_udf(without_lines, "string")
+    return joined.withColumn("text", F.when(changed, cut(F.when(changed, F.col("text")), "_gone")).otherwise(F.col("text")))
+
+
 def drop_repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LIMIT) -> DataFrame:
     """The documents without lines that repeat, or nearly repeat, an earlier line of the corpus.
 
@@ -263,21 +232,16 @@ def drop_repeated_lines(docs: DataFrame, least: int = MIN_CHARS, limit: int = LI
     all other columns, and null texts, stay as they are.  Documents may share a
     doc_id: each loses only lines of its own.  One without a doc_id loses none.
     """
-    gone = repeated_lines(docs, least, limit).groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("_gone")) \
-        .withColumnRenamed("digest", "_digest")
-    joined = docs.withColumn("_digest", F.xxhash64("text")).join(gone, ["doc_id", "_digest"], "left").select(*docs.columns, "_gone")
-    changed, cut = F.col("_gone").isNotNull(), F.pandas_udf(without_lines, "string")
-    cleaned = joined.withColumn("text", F.when(changed, cut(F.when(changed, F.col("text")), "_gone")).otherwise(F.col("text")))
+    cleaned = _cut(docs, least, limit)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNotNull(), length).otherwise(F.col("n_chars")))
     return cleaned.drop("_gone")
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its repeated lines removed: doc_id, n_lines, n_removed, text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    lines = F.split("text", "\n")
-    # Only long enough lines can go, so their number before and after tells how many went.
-    long_lines = F.size(F.filter(lines, lambda line: F.char_length(line) >= MIN_CHARS))
-    marked = drop_repeated_lines(docs.withColumn("n_lines", F.size(lines)).withColumn("before", long_lines))
-    return marked.select("doc_id", "n_lines", (F.col("before") - long_lines).alias("n_removed"), "text")
+    cleaned = _cut(docs.withColumn("n_lines", F.size(F.split("text", "\n"))), MIN_CHARS, LIMIT)
+    removed = F.when(F.col("text").isNotNull(), F.coalesce(F.size("_gone"), F.lit(0)))
+    return cleaned.select("doc_id", "n_lines", removed.alias("n_removed"), "text")

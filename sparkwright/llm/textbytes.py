@@ -8,6 +8,8 @@ time and go through long texts in pieces, so memory stays bounded.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -59,6 +61,11 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((prefix[width:] - prefix[:-width]) * powers(INVERSE, len(prefix))[:len(prefix) - width])
 
 
+def text_key(text: str) -> int:
+    """64-bit key of a text."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 

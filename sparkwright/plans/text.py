top_phrases: count groups of phrases first, then only phrases that can be frequent

Symptom: Counting phrases spilled to disk, because each task held every phrase it met, and most phrases occur once.
Evidence: On 0.51 GB of documents, 765 MB spilled and 2,285 MB were shuffled; the task that held most took 570 MB.
Fix: Phrases are counted in 262,144 hash groups first. Only groups large enough to hold one of the wanted phrases are then counted phrase by phrase, so the texts are read twice. Results are the same.
Effect: at 1 GB of input CPU 1505 -> 970 s, shuffle 3.58 -> 0.04 GB, spill 3.73 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 139 -> 54 s, peak JVM execution memory of a task 872 -> 42 MB; at 6 GB of input CPU 9358 -> 5145 s, shuffle 21.05 -> 0.17 GB, spill 22.32 -> 0.00 GB, read 5.87 -> 11.74 GB, longest task 219 -> 75 s, peak JVM execution memory of a task 872 -> 42 MB; with hot keys, at 1 GB of input CPU 333 -> 361 s, shuffle 0.70 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 369 -> 42 MB.

@@ -1,8 +1,9 @@
 """Prose corpora: token counts and frequent phrases.
 
-Tokenising is a native regular-expression projection; counting is one grouped
+Tokenising is a native regular-expression projection; counting is a grouped
 aggregate with map-side combining, so very frequent tokens are summed inside
-each task before any shuffle.
+each task before any shuffle.  Phrases are mostly rare, so only those that can
+be among the most frequent are counted one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import ngrams, tokens, words
+from sparkwright.operators.frequent import most_frequent
 from sparkwright.session import read_table, spread_for_cpu
 from sparkwright.sources import sinks
 
@@ -35,10 +37,8 @@ def top_phrases(spark: SparkSession, root: str, n: int = 3, k: int = 100) -> Dat
     """The ``k`` most frequent ``n``-word phrases (lower-cased words; phrases stay within a document)."""
     docs = spread_for_cpu(read_table(spark, root, "documents").select("text"))
     phrases = docs.select(F.explode(ngrams(words(F.col("text"), lower=True), n)).alias("phrase"))
-    counts = phrases.groupBy("phrase").agg(F.count("*").alias("n_occurrences"))
     order = [F.col("n_occurrences").desc(), F.col("phrase").asc()]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "phrase", "n_occurrences")
+    return most_frequent(phrases, k).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "phrase", "n_occurrences")
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_root: str, column: str = "text") -> str:

parse_access_log: search each field once, and do not retry damaged requests

Symptom: Splitting log lines into fields took far more CPU than seven searches need.
Evidence: The plan searched for the quoted request once for each of its three parts, then searched again for each part, and read the other fields twice to leave out empty ones. Lines without a closing quote were tried at every length. 2.0 million lines (0.04 GB) took 1,197 task seconds per GB: 1,132 in the JVM, 28 in garbage collection.
Fix: Each field is one plain expression that is computed once, and the request pattern matches the same text without trying every split. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 60 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4138 -> 1970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 130 -> 63 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 837 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 79 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,8 +16,10 @@ from sparkwright.functions.parsing import clf_local_time, nonempty
 HOST_PATTERN = r"^(\S+)\s"
 # Bracketed dd/Mon/yyyy:HH:mm:ss followed by a space, a sign and four digits.
 TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})]"
-# Quoted request: method, endpoint and an optional protocol.
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
+# Quoted request: method, endpoint and an optional protocol.  It matches what
+# "(\S+)\s(\S+)\s*(\S*)" matches, but an endpoint is either a whole run of characters
+# or ends at a quote, so a line without a closing quote is not tried at every length.
+REQUEST_PATTERN = r"\"(\S++)\s(\S++(?=\s+\S*\")|\S+(?=\"))\s*(\S*)\""
 # First three-digit number with white space on both sides.
 STATUS_PATTERN = r"\s(\d{3})\s"
 # Digits ending the line after white space.
@@ -30,30 +32,17 @@ def _extract(value: Column, pattern: str, group: int) -> Column:
     return nonempty(F.regexp_extract(value, pattern, group))
 
 
-def _request_parts(value: Column) -> Column:
-    """Struct of method, endpoint and protocol.
-
-    The long line is searched once for the quoted request; the three groups
-    are then read from that short match (bound as a lambda argument so it is
-    computed once).
-    """
-    whole = F.regexp_extract(value, REQUEST_PATTERN, 0)
-    return F.get(F.transform(F.array(whole), lambda r: F.struct(
-        _extract(r, REQUEST_PATTERN, 1).alias("method"),
-        _extract(r, REQUEST_PATTERN, 2).alias("endpoint"),
-        _extract(r, REQUEST_PATTERN, 3).alias("protocol"),
-    )), 0)
+def _request_parts(value: Column) -> list[Column]:
+    """Method, endpoint and protocol of the quoted request, as aliased columns."""
+    return [_extract(value, REQUEST_PATTERN, i).alias(name) for i, name in enumerate(("method", "endpoint", "protocol"), 1)]
 
 
 def log_fields(value: Column) -> list[Column]:
     """The seven parsed fields of a raw log line, as aliased columns."""
-    req = _request_parts(value)
     return [
         _extract(value, HOST_PATTERN, 1).alias("host"),
         _extract(value, TIME_PATTERN, 1).alias("ts_text"),
-        req.getField("method").alias("method"),
-        req.getField("endpoint").alias("endpoint"),
-        req.getField("protocol").alias("protocol"),
+        *_request_parts(value),
         _extract(value, STATUS_PATTERN, 1).try_cast("int").alias("status"),
         _extract(value, SIZE_PATTERN, 1).try_cast("bigint").alias("content_size"),
     ]

@@ -27,8 +27,8 @@ def strip_space(c: Column) -> Column:
 
 
 def nonempty(c: Column) -> Column:
-    """Null for an empty string, the value otherwise."""
-    return F.when(c != F.lit(""), c)
+    """Null for an empty string, the value otherwise; ``c`` is computed once."""
+    return F.nullif(c, F.lit(""))
 
 
 def parse_int(text: Column, type_: str = "int", trim: bool = True) -> Column:

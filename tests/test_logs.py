@@ -1,4 +1,6 @@
+import itertools
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,21 @@ def test_damaged_lines_never_fail(spark):
     assert bad == {1: (False, True), 4: (True, True), 5: (True, True), 6: (True, True)}
 
 
+def test_request_parts_are_the_groups_of_the_quoted_request(spark):
+    # made-up lines: every text of up to seven quotes, spaces and letters, and some longer ones
+    values = ["".join(c) for n in range(8) for c in itertools.product('" a', repeat=n)]
+    values += ['x "GET /a"b HTTP/1.0" 200 1', 'x "GET /a\t \tHTTP/1.0"" 200 1', 'x "GET /a" "b c d"', '"GET /' + "a" * 3000 + " HTTP/1.0", None]
+    quoted = re.compile(r'"(\S+)\s(\S+)\s*(\S*)"', re.ASCII)
+    for r in G.parse_lines(_lines(spark, values)).collect():
+        found = quoted.search(values[r.line_no - 1] or "")
+        assert (r.method, r.endpoint, r.protocol) == (tuple(g or None for g in found.groups()) if found else (None,) * 3)
+
+
+def test_each_field_is_searched_for_once(spark):
+    plan = G.parse_lines(_lines(spark, ["junk"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract(") == 7
+
+
 def test_approx_hosts_within_bounds(spark, small):
     exact = {r.day: r.n_hosts for r in G.daily_traffic_summary(spark, small).collect()}
     for r in G.approx_distinct_hosts(spark, small).collect():

incomplete_log_rows: leave out complete lines before parsing

Symptom: Listing the lines with a missing field took almost twice the CPU of parsing the whole log.
Evidence: The test for missing fields ran below the parsing step, so it parsed every line itself, and the lines it kept were parsed again. 2.0 million lines (0.04 GB) took 2,132 task seconds per GB: 2,078 in the JVM, 32 in garbage collection.
Fix: One search shows that a line in the usual form has all seven fields. Only the other lines are parsed and tested as before. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1602 -> 465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 149 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8805 -> 2009 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 322 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1569 -> 461 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 143 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,6 +24,10 @@ REQUEST_PATTERN = r"\"(\S++)\s(\S++(?=\s+\S*\")|\S+(?=\"))\s*(\S*)\""
 STATUS_PATTERN = r"\s(\d{3})\s"
 # Digits ending the line after white space.
 SIZE_PATTERN = r"\s(\d+)\z"
+# A whole line in the usual form.  No quote stands before or inside the request and the size
+# fits a bigint, so each of the seven fields is found.  Other lines may have them all too.
+COMPLETE_PATTERN = (r"^[^\s\"]+ [^\s\"]+ [^\s\"]+ " + TIME_PATTERN
+                    + r" \"[^\s\"]+ [^\s\"]+ [^\s\"]+\" \d{3} \d{1,18}\z")
 
 FIELDS = ["host", "ts_text", "method", "endpoint", "protocol", "status", "content_size"]
 
@@ -48,6 +52,11 @@ def log_fields(value: Column) -> list[Column]:
     ]
 
 
+def surely_complete(value: Column) -> Column:
+    """Whether one search shows that no field of the line is missing; false where only parsing can tell."""
+    return F.coalesce(value.rlike(COMPLETE_PATTERN), F.lit(False))
+
+
 def has_status(value: Column) -> Column:
     return F.coalesce(value.rlike(STATUS_PATTERN), F.lit(False))
 

@@ -60,9 +60,10 @@ def null_audit(parsed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- named queries
 
-def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw line split into host, time text, request parts, status and size."""
-    return parse_lines(spread_for_cpu(access_lines(spark, root)))
+def parse_access_log(spark: SparkSession, root: str, keep: Column | None = None) -> DataFrame:
+    """Every raw line, or those that meet ``keep``, split into host, time text, request parts, status and size."""
+    lines = spread_for_cpu(access_lines(spark, root))
+    return parse_lines(lines if keep is None else lines.where(keep))
 
 
 def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +77,13 @@ def log_line_search(spark: SparkSession, root: str, text: str = ".gif") -> DataF
 
 
 def incomplete_log_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed lines with at least one missing field, and the names of the missing ones."""
+    """Parsed lines with at least one missing field, and the names of the missing ones.
+
+    Most lines are complete, which one search shows; only the others are parsed.
+    """
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in L.FIELDS]))
-    return parse_access_log(spark, root).withColumn("missing_fields", missing).where(F.size("missing_fields") > 0)
+    parsed = parse_access_log(spark, root, ~L.surely_complete(F.col("value")))
+    return parsed.withColumn("missing_fields", missing).where(F.size("missing_fields") > 0)
 
 
 def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:

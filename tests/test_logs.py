@@ -68,6 +68,25 @@ def test_each_field_is_searched_for_once(spark):
     assert plan.count("regexp_extract(") == 7
 
 
+def test_incomplete_rows_are_those_with_a_missing_field(spark, scratch_dir):
+    # made-up log lines: a complete one, and the same with one part changed at a time
+    parts = ["h.x", " ", "-", " ", "-", " ", "[05/Mar/2024:10:11:12 -0400]", " ", '"GET /a HTTP/1.0"', " ", "200", " ", "12"]
+    swaps = ["", " ", "  ", "\t", "\n", '"', 'a"b', "-", "007", '"a b c"', '"GET /a"', '"GET /a "', '"GET /a "x"', '"GET /a b c"', "9" * 18, "9" * 19, "٣٣٣"]
+    values = ["".join(parts), None] + ["".join([*parts[:i], x, *parts[i + 1:]]) for i in range(len(parts)) for x in swaps]
+    _lines(spark, values).write.parquet(f"{scratch_dir}/access_log.parquet")
+    parsed = {r.line_no: r for r in G.parse_access_log(spark, scratch_dir).collect()}
+    missing = {n: [c for c in G.L.FIELDS if r[c] is None] for n, r in parsed.items()}
+    rows = G.incomplete_log_rows(spark, scratch_dir).collect()
+    assert {r.line_no: r.missing_fields for r in rows} == {n: m for n, m in missing.items() if m}
+    assert all(tuple(r)[:-1] == tuple(parsed[r.line_no]) for r in rows)
+
+
+def test_complete_lines_are_left_out_before_parsing(spark, small):
+    plan = G.incomplete_log_rows(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(x for x in plan.splitlines() if "Filter" in x and "regexp_extract(" in x)
+    assert "RLIKE" in condition and condition.index("RLIKE") < condition.index("regexp_extract(")
+
+
 def test_approx_hosts_within_bounds(spark, small):
     exact = {r.day: r.n_hosts for r in G.daily_traffic_summary(spark, small).collect()}
     for r in G.approx_distinct_hosts(spark, small).collect():
